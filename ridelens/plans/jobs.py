@@ -102,6 +102,15 @@ def load_trips(spark: SparkSession, arrivals: DataFrame, root: str) -> int:
     return write_counters(read_trip_store(spark, layout.trips), layout.hour_counters, layout.zone_counters)
 
 
+def append_delivered(arrivals: DataFrame, store: str) -> None:
+    """Append a batch of delivered trips, with calendar columns, to the trip store.
+
+    Only new files are written; no deduplication, so a trip delivered again is
+    stored again.
+    """
+    write_trip_store(delivered_as_trips(arrivals), store, mode="append")
+
+
 def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
     """Replace the trip store, both counters and the five reports with ``trips``.
 

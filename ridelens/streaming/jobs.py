@@ -24,12 +24,20 @@ from ridelens.sources.store import write_reports
 COUNTER_ROWS = ("counter", "city", "date", "hour", "zone", "trip_count")
 
 
-def read_arrival_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered trips from the Parquet files landing in ``source``, with calendar columns.
+def read_arrival_stream(
+    spark: SparkSession,
+    source: str,
+    max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
+) -> DataFrame:
+    """Delivered trips from the Parquet files landing in folder ``source``, with calendar columns.
 
-    Files are taken oldest first; ``max_files_per_trigger`` bounds a micro-batch.
+    Files are taken oldest first; ``file_pattern`` (a glob on file names) selects the
+    delivery files and ``max_files_per_trigger`` bounds a micro-batch.
     """
     reader = spark.readStream.schema(S.ARRIVALS)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return with_calendar(reader.parquet(source))
@@ -57,11 +65,12 @@ def stream_trips_by_hour(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the (city, date, hour) counter table at ``table`` current."""
-    counts = read_arrival_stream(spark, source, max_files_per_trigger).groupBy(*S.HOUR_KEYS).agg(trip_count())
+    counts = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern).groupBy(*S.HOUR_KEYS).agg(trip_count())
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
     return _run(writer, checkpoint, available_now, processing_time)
 
@@ -72,11 +81,12 @@ def stream_trips_by_zone(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep the (city, zone) departure counter table at ``table`` current."""
-    arrivals = read_arrival_stream(spark, source, max_files_per_trigger)
+    arrivals = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern)
     counts = arrivals.groupBy("city", F.col("zone_start").alias("zone")).agg(trip_count())
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
     return _run(writer, checkpoint, available_now, processing_time)
@@ -89,11 +99,12 @@ def stream_counters(
     zone_table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Keep both counter tables current from a single read of the trip stream."""
-    rows = counter_rows(read_arrival_stream(spark, source, max_files_per_trigger))
+    rows = counter_rows(read_arrival_stream(spark, source, max_files_per_trigger, file_pattern))
 
     def write(batch: DataFrame, _epoch: int) -> None:
         batch.persist()
@@ -117,6 +128,7 @@ def stream_reports(
     report_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -125,7 +137,7 @@ def stream_reports(
     The state holds the same grouping-sets aggregate the batch report job uses, with
     exact distance sums, so the streamed reports equal the batch ones.
     """
-    rollup = report_rollup(read_arrival_stream(spark, source, max_files_per_trigger))
+    rollup = report_rollup(read_arrival_stream(spark, source, max_files_per_trigger, file_pattern))
 
     def write(batch: DataFrame, _epoch: int) -> None:
         batch.persist()
@@ -144,6 +156,7 @@ def stream_ingest_trips(
     store: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
@@ -153,7 +166,7 @@ def stream_ingest_trips(
     store only see committed files, so every arrival is stored exactly once even
     across a restart.
     """
-    rows = read_arrival_stream(spark, source, max_files_per_trigger).select(*S.STREAMED_TRIPS.fieldNames())
+    rows = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern).select(*S.STREAMED_TRIPS.fieldNames())
     writer = rows.writeStream.format("parquet").outputMode("append").option("path", store)
     return _run(writer, checkpoint, available_now, processing_time)
 
