@@ -123,7 +123,10 @@ def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
         F.coalesce(F.col("date"), F.lit("")).alias("date_key"),
         _page_numbers(F.col("limit")).alias("rn"),
     )
-    return wanted.join(pages, ["by_city", "by_date", "city_key", "date_key", "rn"]).select(
+    # Spark's size estimate ignores the explode's fan-out, so the exploded side must never be
+    # broadcast on it: a sort-merge join on (group, row number) also spreads a hot city's
+    # requests over many tasks.
+    return wanted.hint("merge").join(pages, ["by_city", "by_date", "city_key", "date_key", "rn"]).select(
         "request_id", F.col("rn").cast("int").alias("row_no"), "trip_id"
     )
 
@@ -165,7 +168,8 @@ def _zone_answers(requests: DataFrame, trips: DataFrame) -> DataFrame:
     wanted = asked.crossJoin(F.broadcast(n_zones)).select(
         "request_id", "endpoint", _page_numbers(F.least(F.col("limit"), F.col("_n_zones"))).alias("rn")
     )
-    return wanted.join(ranked, "rn").drop("rn")
+    # As for the listing, the exploded requests are joined by sort-merge, never broadcast.
+    return wanted.hint("merge").join(ranked, "rn").drop("rn")
 
 
 def answer_stats_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
