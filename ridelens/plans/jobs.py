@@ -2,15 +2,14 @@
 
 A deployment keeps everything under one root folder::
 
-    <root>/trips                 trip store, laid out by city and date
-    <root>/counters/by_hour      (city, date, hour) counter table
-    <root>/counters/by_zone      (city, zone) counter table
-    <root>/reports/<name>        the five dashboard reports (JSON)
-    <root>/quarantine            documents that could not be imported
-
-Each job reads its input once. Small intermediate results are checkpointed to
-the shared checkpoint folder, which cuts their lineage before they are written
-several times.
+    <root>/trips                         trip store, laid out by city and date
+    <root>/counters/counter=by_hour      (city, date, hour) counter table
+    <root>/counters/counter=by_zone      (city, zone) counter table
+    <root>/reports/report=<name>         the five dashboard reports (JSON)
+    <root>/quarantine                    documents that could not be imported
+
+Each job reads its input once: the reports and both counters are each one
+grouping-sets aggregate written in one pass, one folder per table.
 """
 
 from __future__ import annotations
@@ -27,8 +26,11 @@ from ridelens.operators.counters import BY_HOUR, BY_ZONE, counter_rows
 from ridelens.operators.reports import all_reports, daily_counts
 from ridelens.sources.documents import accepted_trips, parse_trip_documents
 from ridelens.sources.store import (
+    counter_path,
     read_stored_report,
+    read_stored_reports,
     read_trip_store,
+    write_counter_tables,
     write_reports,
     write_trip_store,
 )
@@ -44,13 +46,17 @@ class StoreLayout:
     def trips(self) -> str:
         return f"{self.root.rstrip('/')}/trips"
 
+    @property
+    def counters(self) -> str:
+        return f"{self.root.rstrip('/')}/counters"
+
     @property
     def hour_counters(self) -> str:
-        return f"{self.root.rstrip('/')}/counters/by_hour"
+        return counter_path(self.counters, BY_HOUR)
 
     @property
     def zone_counters(self) -> str:
-        return f"{self.root.rstrip('/')}/counters/by_zone"
+        return counter_path(self.counters, BY_ZONE)
 
     @property
     def reports(self) -> str:
@@ -69,26 +75,18 @@ def delivered_as_trips(arrivals: DataFrame) -> DataFrame:
 def materialize_reports(trips: DataFrame, report_root: str, format: str = "json") -> int:
     """Compute the five reports from one scan of ``trips`` and overwrite the stored ones.
 
-    Returns the total trip count (the sum of the daily report), which needs no
-    second scan.
+    Returns the total trip count, the sum of the stored daily report (no second scan).
     """
-    rows = all_reports(trips).checkpoint()
-    write_reports(rows, report_root, format)
-    total = rows.where(F.col("report") == "daily").agg(F.sum("trip_count")).first()[0]
-    return int(total or 0)
+    write_reports(all_reports(trips), report_root, format)
+    daily = read_stored_reports(trips.sparkSession, report_root, format).where(F.col("report") == "daily")
+    return int(daily.agg(F.sum("trip_count")).first()[0] or 0)
 
 
-def write_counters(trips: DataFrame, hour_table: str, zone_table: str) -> int:
-    """Overwrite both counter tables from one scan of ``trips``; returns the row count."""
-    rows = counter_rows(trips).checkpoint()
-    rows.where(F.col("counter") == BY_HOUR).select(*S.HOUR_COUNTERS.fieldNames()).write.mode("overwrite").parquet(
-        hour_table
-    )
-    rows.where(F.col("counter") == BY_ZONE).select(*S.ZONE_COUNTERS.fieldNames()).write.mode("overwrite").parquet(
-        zone_table
-    )
-    total = rows.where(F.col("counter") == BY_HOUR).agg(F.sum("trip_count")).first()[0]
-    return int(total or 0)
+def write_counters(trips: DataFrame, counters_root: str) -> int:
+    """Overwrite both counter tables from one scan of ``trips``; returns the counted rows."""
+    write_counter_tables(counter_rows(trips), counters_root)
+    hours = trips.sparkSession.read.schema(S.HOUR_COUNTERS).parquet(counter_path(counters_root, BY_HOUR))
+    return int(hours.agg(F.sum("trip_count")).first()[0] or 0)
 
 
 def load_trips(spark: SparkSession, arrivals: DataFrame, root: str) -> int:
@@ -99,7 +97,7 @@ def load_trips(spark: SparkSession, arrivals: DataFrame, root: str) -> int:
     """
     layout = StoreLayout(root)
     write_trip_store(delivered_as_trips(arrivals), layout.trips, mode="overwrite")
-    return write_counters(read_trip_store(spark, layout.trips), layout.hour_counters, layout.zone_counters)
+    return write_counters(read_trip_store(spark, layout.trips), layout.counters)
 
 
 def append_delivered(arrivals: DataFrame, store: str) -> None:
@@ -120,7 +118,7 @@ def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
     layout = StoreLayout(root)
     write_trip_store(trips, layout.trips, mode="overwrite")
     stored = read_trip_store(spark, layout.trips)
-    write_counters(stored, layout.hour_counters, layout.zone_counters)
+    write_counters(stored, layout.counters)
     materialize_reports(stored, layout.reports)
     tables = {
         "trips": read_trip_store(spark, layout.trips),
@@ -128,7 +126,7 @@ def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
         "trips_by_zone": spark.read.schema(S.ZONE_COUNTERS).parquet(layout.zone_counters),
     }
     for name in S.REPORT_NAMES:
-        tables[name] = spark.read.schema(S.REPORT_SCHEMAS[name]).json(f"{layout.reports}/{name}")
+        tables[name] = read_stored_report(spark, layout.reports, name)
     counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
               for n, df in tables.items()]
     out = counts[0]

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ridelens import schema as S
 from ridelens.plans.ingest import LOAD_TRIPS_SQL, MATERIALIZE_REPORTS_SQL
-from ridelens.sources.store import read_stored_reports
+from ridelens.sources.store import read_counter_rows, read_stored_reports
 from ridelens.sources.workspace import run_dir
 from ridelens.streaming import jobs as streaming
 
@@ -50,9 +50,9 @@ STREAM_TRIPS_BY_ZONE_SQL = f"SELECT city, zone, count(*) AS trip_count FROM ({_A
 
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-counters")
-    hours, zones = f"{root}/by_hour", f"{root}/by_zone"
-    streaming.stream_counters(spark, data_dir, hours, zones, f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
-    return streaming.read_counter_rows(spark, hours, zones)
+    counters = f"{root}/counters"
+    streaming.stream_counters(spark, data_dir, counters, f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
+    return read_counter_rows(spark, counters)
 
 
 STREAM_COUNTERS_SQL = f"""

@@ -111,5 +111,15 @@ REPORT_ROWS = _schema(
     ("trip_count", LongType()),
 )
 
+# Both counter tables in one long table, tagged by counter; unused keys are null.
+COUNTER_ROWS = _schema(
+    ("counter", StringType()),
+    ("city", StringType()),
+    ("date", StringType()),
+    ("hour", IntegerType()),
+    ("zone", StringType()),
+    ("trip_count", LongType()),
+)
+
 # Commit log of a versioned counter table: one row per committed version.
 COUNTER_LOG = _schema(("version", LongType()))

@@ -20,8 +20,8 @@ BAD_TRIP_ID = "bad_trip_id"
 BAD_TIMESTAMP = "bad_timestamp"
 
 # Accepted wall-clock texts: {"$date": "2025-06-23T18:37:03.979Z"} and "2025-06-23 18:37:03".
-ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)Z$"
-PLAIN_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # A decimal number written as text, with a point and never a comma.
 DECIMAL_TEXT_PATTERN = r"^[+-]?\d+(\.\d+)?$"
 EPOCH = "1970-01-01 00:00:00"
@@ -34,15 +34,9 @@ def _kind(value: Column) -> Column:
 
 
 def _wall_clock(text: Column, pattern: str) -> Column:
-    # Read the digits as local wall-clock time: no zone, no shift; invalid dates give null.
-    parts = [F.regexp_extract(text, pattern, i) for i in range(1, 7)]
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp_ntz(
-            parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"),
-            parts[3].cast("int"), parts[4].cast("int"), parts[5].cast("decimal(16,6)"),
-        ),
-    )
+    # The pattern fixes the layout; the cast then reads the digits as wall-clock time with no
+    # zone and no shift, and gives null for a day that does not exist.
+    return F.when(text.rlike(pattern), F.regexp_replace(text, "Z$", "").try_cast("timestamp_ntz"))
 
 
 def _timestamp(ts: Column) -> Column:

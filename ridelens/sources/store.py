@@ -84,48 +84,61 @@ def lookup_trips(spark: SparkSession, path: str, city: str | None = None, date:
     return store.select(*S.TRIP_COLUMNS)
 
 
-# --- Stored reports -----------------------------------------------------------------------
+# --- Stored reports and counter tables ---------------------------------------------------
 
 
 def report_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+    """Folder of one stored report inside the report table at ``root``."""
+    return f"{root.rstrip('/')}/report={name}"
 
 
 def write_reports(rows: DataFrame, root: str, format: str = "json") -> None:
-    """Overwrite the five stored reports from their long form.
+    """Overwrite the five stored reports from their long form, in one write.
 
-    JSON keeps null fields, so a null group key is stored as a key, not dropped.
+    The report table is partitioned by ``report``, so each report is its own folder
+    and is read alone. JSON keeps null fields, so a null group key is stored as a key.
     """
-    for name in S.REPORT_NAMES:
-        (
-            report_from_rows(rows, name)
-            .write.mode("overwrite")
-            .format(format)
-            .option("ignoreNullFields", "false")
-            .save(report_path(root, name))
-        )
+    (
+        rows.select(*S.REPORT_ROWS.fieldNames())
+        .write.mode("overwrite")
+        .partitionBy("report")
+        .format(format)
+        .option("ignoreNullFields", "false")
+        .save(root)
+    )
+
+
+def _report_table(spark: SparkSession, root: str, format: str) -> DataFrame:
+    return spark.read.schema(S.REPORT_ROWS).format(format).load(root)
 
 
 def read_stored_report(spark: SparkSession, root: str, name: str, format: str = "json") -> DataFrame | None:
-    """A stored report in its served order, or ``None`` when it was never written."""
+    """A stored report in its served order, or ``None`` when no report was ever written."""
     try:
-        stored = spark.read.schema(S.REPORT_SCHEMAS[name]).format(format).load(report_path(root, name))
-        stored.schema  # resolves the path
+        table = _report_table(spark, root, format)
     except AnalysisException:
         return None
-    return order_report(stored.select(*REPORT_COLUMNS[name]), name)
+    return order_report(table.where(F.col("report") == name).select(*REPORT_COLUMNS[name]), name)
 
 
 def read_stored_reports(spark: SparkSession, root: str, format: str = "json") -> DataFrame:
     """All five stored reports in long form, tagged by report."""
-    parts = []
-    for name in S.REPORT_NAMES:
-        stored = spark.read.schema(S.REPORT_SCHEMAS[name]).format(format).load(report_path(root, name))
-        parts.append(stored.withColumn("report", F.lit(name)))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out.select(*S.REPORT_ROWS.fieldNames())
+    return _report_table(spark, root, format).select(*S.REPORT_ROWS.fieldNames())
+
+
+def counter_path(root: str, counter: str) -> str:
+    """Folder of one counter table ('by_hour' or 'by_zone') inside the counters at ``root``."""
+    return f"{root.rstrip('/')}/counter={counter}"
+
+
+def write_counter_tables(rows: DataFrame, root: str) -> None:
+    """Overwrite both counter tables from their tagged rows (see ``counter_rows``), in one write."""
+    rows.select(*S.COUNTER_ROWS.fieldNames()).write.mode("overwrite").partitionBy("counter").parquet(root)
+
+
+def read_counter_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Both counter tables as one long table tagged by ``counter``."""
+    return spark.read.schema(S.COUNTER_ROWS).parquet(root).select(*S.COUNTER_ROWS.fieldNames())
 
 
 # --- Versioned counter tables ---------------------------------------------------------------

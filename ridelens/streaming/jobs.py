@@ -17,11 +17,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelens import schema as S
 from ridelens.functions.calendar import with_calendar
 from ridelens.functions.measures import trip_count
-from ridelens.operators.counters import BY_HOUR, BY_ZONE, counter_rows
+from ridelens.operators.counters import counter_rows
 from ridelens.operators.reports import report_rollup, report_rows
-from ridelens.sources.store import write_reports
-
-COUNTER_ROWS = ("counter", "city", "date", "hour", "zone", "trip_count")
+from ridelens.sources.store import write_counter_tables, write_reports
 
 
 def read_arrival_stream(
@@ -95,28 +93,22 @@ def stream_trips_by_zone(
 def stream_counters(
     spark: SparkSession,
     source: str,
-    hour_table: str,
-    zone_table: str,
+    counters_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     file_pattern: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep both counter tables current from a single read of the trip stream."""
+    """Keep both counter tables under ``counters_root`` current from one read of the stream.
+
+    Both come from the same grouping-sets state and are replaced by one write per
+    micro-batch.
+    """
     rows = counter_rows(read_arrival_stream(spark, source, max_files_per_trigger, file_pattern))
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.persist()
-        try:
-            batch.where(F.col("counter") == BY_HOUR).select(*S.HOUR_COUNTERS.fieldNames()).write.mode(
-                "overwrite"
-            ).parquet(hour_table)
-            batch.where(F.col("counter") == BY_ZONE).select(*S.ZONE_COUNTERS.fieldNames()).write.mode(
-                "overwrite"
-            ).parquet(zone_table)
-        finally:
-            batch.unpersist()
+        write_counter_tables(batch, counters_root)
 
     writer = rows.writeStream.outputMode("complete").foreachBatch(write)
     return _run(writer, checkpoint, available_now, processing_time)
@@ -140,11 +132,7 @@ def stream_reports(
     rollup = report_rollup(read_arrival_stream(spark, source, max_files_per_trigger, file_pattern))
 
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.persist()
-        try:
-            write_reports(report_rows(batch), report_root)
-        finally:
-            batch.unpersist()
+        write_reports(report_rows(batch), report_root)
 
     writer = rollup.writeStream.outputMode("complete").foreachBatch(write)
     return _run(writer, checkpoint, available_now, processing_time)
@@ -171,13 +159,6 @@ def stream_ingest_trips(
     return _run(writer, checkpoint, available_now, processing_time)
 
 
-def read_counter_rows(spark: SparkSession, hour_table: str, zone_table: str) -> DataFrame:
-    """Both counter tables as one long table tagged by ``counter``."""
-    hours = spark.read.schema(S.HOUR_COUNTERS).parquet(hour_table).withColumn("counter", F.lit(BY_HOUR))
-    zones = spark.read.schema(S.ZONE_COUNTERS).parquet(zone_table).withColumn("counter", F.lit(BY_ZONE))
-    return hours.unionByName(zones, allowMissingColumns=True).select(*COUNTER_ROWS)
-
-
 def read_streamed_store(spark: SparkSession, store: str) -> DataFrame:
     """The committed rows of a store written by :func:`stream_ingest_trips`."""
     return spark.read.schema(S.STREAMED_TRIPS).parquet(store)

@@ -11,7 +11,7 @@ import pytest
 from ridelens import schema as S
 from ridelens.operators import counters, reports
 from ridelens.plans.jobs import delivered_as_trips
-from ridelens.sources.store import read_stored_reports
+from ridelens.sources.store import read_counter_rows, read_stored_reports
 from ridelens.sources.tables import read_arrivals, table_path
 from ridelens.streaming import jobs as streaming
 from tests.compare import assert_same_rows, spark_rows
@@ -72,13 +72,13 @@ def test_zone_counter_survives_restart(spark, small_dir, arrivals_file, landing,
 
 
 def test_both_counters_from_one_stream(spark, small_dir, arrivals_file, landing, scratch):
-    hours, zones, ckpt = f"{scratch}/h", f"{scratch}/z", f"{scratch}/ckpt"
+    root, ckpt = f"{scratch}/counters", f"{scratch}/ckpt"
     _run_in_two_parts(
-        lambda n: streaming.stream_counters(spark, landing, hours, zones, ckpt, max_files_per_trigger=n),
+        lambda n: streaming.stream_counters(spark, landing, root, ckpt, max_files_per_trigger=n),
         arrivals_file, landing,
     )
     batch = counters.counter_rows(delivered_as_trips(_arrivals(spark, small_dir)))
-    assert_same_rows(spark_rows(streaming.read_counter_rows(spark, hours, zones)), spark_rows(batch))
+    assert_same_rows(spark_rows(read_counter_rows(spark, root)), spark_rows(batch))
 
 
 def test_ingest_stores_each_arrival_once(spark, small_dir, arrivals_file, landing, scratch):
