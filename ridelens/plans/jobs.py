@@ -21,9 +21,18 @@ from pyspark.sql import functions as F
 
 from ridelens import schema as S
 from ridelens.functions.calendar import with_calendar
-from ridelens.functions.params import optional_text
+from ridelens.functions.params import check_limit, optional_text
 from ridelens.operators.counters import BY_HOUR, BY_ZONE, counter_rows
-from ridelens.operators.reports import all_reports, daily_counts
+from ridelens.operators.reports import (
+    DEFAULT_TOP_ZONES,
+    all_reports,
+    city_stats,
+    daily_counts,
+    hourly_counts,
+    top_zones,
+    weekday_counts,
+)
+from ridelens.schema import REPORT_SCHEMAS
 from ridelens.sources.documents import accepted_trips, parse_trip_documents
 from ridelens.sources.store import (
     counter_path,
@@ -135,17 +144,55 @@ def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
     return out
 
 
-def serve_daily_report(spark: SparkSession, report_root: str, trips: DataFrame, city: str | None = None) -> DataFrame:
-    """The daily report as the API serves it.
-
-    With no city and a stored report that exists and is not empty, the stored rows
-    in date order; otherwise the live count over ``trips`` for the city.
+# Reports whose endpoint accepts a city filter; the others are always over all trips.
+CITY_FILTERED_REPORTS = ("daily", "rush_hours")
+
+
+def _live_report(trips: DataFrame, name: str, city: str | None, limit: int | None) -> DataFrame:
+    if name == "daily":
+        return daily_counts(trips, city)
+    if name == "rush_hours":
+        return hourly_counts(trips, city)
+    if name == "avg_distance":
+        # The live city endpoint ranks by trip count and rounds half to even.
+        return city_stats(trips, order_by="trip_count", half_even=True)
+    if name == "top_zones":
+        return top_zones(trips, DEFAULT_TOP_ZONES if limit is None else limit)
+    return weekday_counts(trips)
+
+
+def serve_report(
+    spark: SparkSession,
+    report_root: str,
+    name: str,
+    trips: DataFrame,
+    city: str | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """A report as the API serves it: the stored rows when they exist, are not empty and
+    no city is asked for; otherwise the live result over ``trips``.
+
+    Only the daily and hourly reports take a city; ``limit`` applies to the zone
+    ranking (10 by default, ``ValueError`` when negative). A stored report is a
+    snapshot: rows added to ``trips`` after it was written do not change it.
     """
-    if optional_text(city) is None:
-        stored = read_stored_report(spark, report_root, "daily")
+    if name not in REPORT_SCHEMAS:
+        raise ValueError(f"unknown report {name!r}")
+    city = optional_text(city)
+    if city is not None and name not in CITY_FILTERED_REPORTS:
+        raise ValueError(f"report {name!r} takes no city")
+    if limit is not None:
+        limit = check_limit(limit)
+    if city is None:
+        stored = read_stored_report(spark, report_root, name)
         if stored is not None and not stored.isEmpty():
-            return stored
-    return daily_counts(trips, city)
+            return stored if name != "top_zones" else stored.limit(DEFAULT_TOP_ZONES if limit is None else limit)
+    return _live_report(trips, name, city, limit)
+
+
+def serve_daily_report(spark: SparkSession, report_root: str, trips: DataFrame, city: str | None = None) -> DataFrame:
+    """The daily report as the API serves it (see :func:`serve_report`)."""
+    return serve_report(spark, report_root, "daily", trips, city)
 
 
 def import_documents(documents: DataFrame, store: str, quarantine: str) -> DataFrame:

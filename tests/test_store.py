@@ -149,3 +149,25 @@ def test_import_job_writes_store_and_quarantine(spark, scratch):
     assert [r.trip_id for r in store.read_trip_store(spark, f"{scratch}/trips").collect()] == ["a"]
     q = spark.read.schema(S.QUARANTINE).parquet(f"{scratch}/quarantine").collect()
     assert [(r.doc_id, r.reason, r.body) for r in q] == [("2", "not_json_object", "[1, 2]")]
+
+
+def test_every_report_is_served_stored_or_live(spark, mixed, scratch):
+    root = f"{scratch}/reports"
+    golden = trips(spark, GOLDEN)
+    jobs.materialize_reports(mixed, root)
+    for name in S.REPORT_NAMES:
+        stored = store.read_stored_report(spark, root, name)
+        served = jobs.serve_report(spark, root, name, golden)
+        if name == "top_zones":
+            assert served.collect() == stored.limit(10).collect()
+        else:
+            assert served.collect() == stored.collect()
+    zones = store.read_stored_report(spark, root, "top_zones")
+    assert jobs.serve_report(spark, root, "top_zones", golden, limit=2).collect() == zones.limit(2).collect()
+    assert jobs.serve_report(spark, root, "rush_hours", golden, "Lyon").collect() == reports.hourly_counts(golden, "Lyon").collect()
+    with pytest.raises(ValueError):
+        jobs.serve_report(spark, root, "avg_distance", golden, "Lyon")
+    with pytest.raises(ValueError):
+        jobs.serve_report(spark, root, "top_zones", golden, limit=-1)
+    live = jobs.serve_report(spark, f"{scratch}/none", "avg_distance", golden)
+    assert live.collect() == reports.city_stats(golden, order_by="trip_count", half_even=True).collect()
