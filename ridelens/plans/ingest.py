@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens import schema as S
 from ridelens.operators import counters as counter_ops
+from ridelens.operators import quality
 from ridelens.plans import jobs
 from ridelens.plans.dashboard import DAILY_COUNTS_SQL, DEFAULT_CITY, DEFAULT_DATE, trips_of
 from ridelens.sources import documents
@@ -187,3 +188,35 @@ SELECT coalesce(s.city, c.city) AS city, coalesce(s.zone, c.zone) AS zone,
 FROM zone_counters s FULL OUTER JOIN counted c ON s.city = c.city AND s.zone = c.zone
 WHERE coalesce(s.trip_count, 0) <> coalesce(c.n, 0)
 """
+
+
+def delivery_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery batch: arrivals, redeliveries, trips already stored, late event times."""
+    return quality.delivery_batch_quality(_arrivals(spark, data_dir), trips_of(spark, data_dir))
+
+
+DELIVERY_BATCH_QUALITY_SQL = """
+WITH flagged AS (
+  SELECT a.*, row_number() OVER (PARTITION BY trip_id ORDER BY arrival_id) > 1 AS redelivered,
+         trip_id IN (SELECT trip_id FROM trips) AS stored
+  FROM trip_arrivals a
+)
+SELECT batch_id, count(*) AS arrivals,
+       count(*) FILTER (WHERE redelivered) AS redelivered,
+       count(*) FILTER (WHERE stored) AS already_stored,
+       count(*) FILTER (WHERE "timestamp" < arrived_at - INTERVAL 1 DAY) AS late,
+       count(*) FILTER (WHERE "timestamp" < arrived_at - INTERVAL 365 DAY) AS very_late,
+       count(*) FILTER (WHERE "timestamp" IS NULL) AS no_time
+FROM flagged GROUP BY batch_id ORDER BY batch_id
+"""
+
+
+def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip ids stored more than once in the trip store, with their number of copies."""
+    return quality.duplicate_trips(trips_of(spark, data_dir))
+
+
+DUPLICATE_TRIPS_SQL = """
+SELECT trip_id, count(*) AS copies, first(city ORDER BY city NULLS LAST) AS city
+FROM trips GROUP BY trip_id HAVING count(*) > 1
+"""

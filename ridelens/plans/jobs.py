@@ -14,6 +14,7 @@ grouping-sets aggregate written in one pass, one folder per table.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ from ridelens.sources.store import (
     write_trip_store,
 )
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoreLayout:
@@ -88,7 +91,9 @@ def materialize_reports(trips: DataFrame, report_root: str, format: str = "json"
     """
     write_reports(all_reports(trips), report_root, format)
     daily = read_stored_reports(trips.sparkSession, report_root, format).where(F.col("report") == "daily")
-    return int(daily.agg(F.sum("trip_count")).first()[0] or 0)
+    total = int(daily.agg(F.sum("trip_count")).first()[0] or 0)
+    log.info("stored the five reports over %d trips in %s", total, report_root)
+    return total
 
 
 def write_counters(trips: DataFrame, counters_root: str) -> int:
@@ -106,7 +111,9 @@ def load_trips(spark: SparkSession, arrivals: DataFrame, root: str) -> int:
     """
     layout = StoreLayout(root)
     write_trip_store(delivered_as_trips(arrivals), layout.trips, mode="overwrite")
-    return write_counters(read_trip_store(spark, layout.trips), layout.counters)
+    loaded = write_counters(read_trip_store(spark, layout.trips), layout.counters)
+    log.info("loaded %d trips into %s and rebuilt both counters", loaded, layout.trips)
+    return loaded
 
 
 def append_delivered(arrivals: DataFrame, store: str) -> None:
@@ -213,4 +220,5 @@ def import_documents(documents: DataFrame, store: str, quarantine: str) -> DataF
         ).collect()
     finally:
         parsed.unpersist()
+    log.info("imported %d documents, quarantined %d", summary[0]["imported"], summary[0]["quarantined"])
     return documents.sparkSession.createDataFrame(summary)
