@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.calendar import with_calendar
 from ridelens.functions.measures import trip_count
+from ridelens.operators.rollup import tagged_rollup
 from ridelens.schema import HOUR_KEYS, ZONE_KEYS
 
 BY_HOUR = "by_hour"
 BY_ZONE = "by_zone"
+# Keys of the two counter tables, in the rollup's key columns.
+COUNTER_KEYS = {BY_HOUR: HOUR_KEYS, BY_ZONE: ZONE_KEYS}
 
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:
@@ -27,12 +30,8 @@ def counter_rows(trips: DataFrame) -> DataFrame:
     """Both counters from one scan (batch or stream), as one grouping-sets aggregate tagged
     by ``counter``: 'by_hour' rows have a null zone, 'by_zone' rows null date and hour.
     """
-    keyed = trips.select("city", "date", "hour", F.col("zone_start").alias("zone"))
-    sets = [[F.col(c) for c in HOUR_KEYS], [F.col(c) for c in ZONE_KEYS]]
-    rolled = keyed.groupingSets(sets, "city", "date", "hour", "zone").agg(trip_count(), F.grouping_id().alias("_gid"))
-    # grouping_id() over (city, date, hour, zone): 0b0001 leaves out zone, 0b0110 date and hour.
-    counter = F.when(F.col("_gid") == 0b0001, F.lit(BY_HOUR)).when(F.col("_gid") == 0b0110, F.lit(BY_ZONE))
-    return rolled.select(counter.alias("counter"), "city", "date", "hour", "zone", "trip_count")
+    rolled = tagged_rollup(trips, COUNTER_KEYS, "counter", trip_count())
+    return rolled.select("counter", "city", "date", "hour", "zone", "trip_count")
 
 
 def arrivals_by_hour(arrivals: DataFrame) -> DataFrame:

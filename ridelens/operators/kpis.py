@@ -117,11 +117,18 @@ def kpi_summary(trips: DataFrame, city: str | None = None) -> DataFrame:
     """The five headline figures in one row.
 
     ``total_trips``, ``city_count``, ``mean_distance`` and ``top_city`` are over all
-    trips; only ``peak_hour`` follows the city choice. Everything rolls up from one
-    small (city, hour) aggregate, so ``trips`` is scanned once.
+    trips; only ``peak_hour`` follows the city choice.
+    """
+    return kpi_summary_from(city_hour_groups(trips), city)
+
+
+def kpi_summary_from(city_hour: DataFrame, city: str | None = None) -> DataFrame:
+    """:func:`kpi_summary` from the small (city, hour) aggregate of :func:`city_hour_groups`.
+
+    Materialize that aggregate first (it has one row per city and hour) and ``trips``
+    is scanned once for all five figures.
     """
     city = optional_text(city)
-    city_hour = city_hour_groups(trips)
     summary = _summary(_city_level(city_hour))
     chosen = city_hour if city is None else city_hour.where(F.col("city") == F.lit(city))
     peak = _peak(chosen.groupBy("hour").agg(F.sum("trip_count").alias("trip_count")))
@@ -153,7 +160,11 @@ def dashboard_kpis_by_city(trips: DataFrame) -> DataFrame:
     One row with ``selected_city`` null for all cities, and one per non-null,
     non-empty city value. Only ``peak_hour`` differs between rows.
     """
-    city_hour = city_hour_groups(trips)
+    return dashboard_kpis_from(city_hour_groups(trips))
+
+
+def dashboard_kpis_from(city_hour: DataFrame) -> DataFrame:
+    """:func:`dashboard_kpis_by_city` from the (city, hour) aggregate of :func:`city_hour_groups`."""
     summary = _summary(_city_level(city_hour)).select(
         "total_trips", "city_count", "mean_distance", F.col("_top.city").alias("top_city")
     )

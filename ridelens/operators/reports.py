@@ -7,14 +7,13 @@ exactly; a null key is a group of its own and every row counts.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.measures import distance_count, distance_total, rounded_mean, trip_count
 from ridelens.functions.params import check_limit
 from ridelens.operators.filters import filter_trips
+from ridelens.operators.rollup import KEY_COLUMNS, tagged_rollup
 from ridelens.schema import REPORT_ROWS
 
 DEFAULT_RECENT_DAYS = 30
@@ -130,7 +129,6 @@ REPORT_KEYS = {
     "top_zones": ("zone",),
     "by_day_of_week": ("city", "day_of_week"),
 }
-ROLLUP_COLUMNS = ("date", "hour", "city", "zone", "day_of_week")
 
 # Row order of each report when served, as (column, descending) pairs.
 REPORT_ORDER = {
@@ -156,33 +154,16 @@ REPORT_COLUMNS = {
 }
 
 
-def _grouping_id(keys: tuple[str, ...]) -> int:
-    # grouping_id() sets one bit per rollup column left out of the set, first column highest.
-    n = len(ROLLUP_COLUMNS)
-    return sum(1 << (n - 1 - i) for i, c in enumerate(ROLLUP_COLUMNS) if c not in keys)
-
-
 def report_rollup(trips: DataFrame) -> DataFrame:
-    """All five reports' groups from one scan, as one grouping-sets aggregate.
-
-    Each row is expanded once per report inside the scan's stage and aggregated
-    there, so a task ships at most a few hundred partial rows however large the
-    input. Works on batch and streaming frames alike. Columns: the rollup keys,
-    ``report``, ``trip_count``, ``distance_total`` and ``distance_n``.
+    """All five reports' groups from one scan (see :func:`tagged_rollup`), tagged by ``report``,
+    with ``trip_count``, ``distance_total`` and ``distance_n``. Batch or streaming.
     """
-    keyed = trips.select(
-        "date", "hour", "city", F.col("zone_start").alias("zone"), "day_of_week", "distance_km"
-    )
-    sets = [[F.col(k) for k in keys] for keys in REPORT_KEYS.values()]
-    rolled = keyed.groupingSets(sets, *ROLLUP_COLUMNS).agg(
-        trip_count(), distance_total(), distance_count(), F.grouping_id().alias("_gid")
-    )
-    report = reduce(
-        lambda acc, item: acc.when(F.col("_gid") == _grouping_id(item[1]), F.lit(item[0])),
-        list(REPORT_KEYS.items())[1:],
-        F.when(F.col("_gid") == _grouping_id(REPORT_KEYS["daily"]), F.lit("daily")),
-    )
-    return rolled.withColumn("report", report).drop("_gid")
+    return tagged_rollup(trips, REPORT_KEYS, "report", *report_measures())
+
+
+def report_measures() -> tuple[Column, ...]:
+    """Measures the reports need: rows, and the exact sum and count of distances."""
+    return trip_count(), distance_total(), distance_count()
 
 
 def report_rows(rollup: DataFrame) -> DataFrame:
@@ -193,7 +174,7 @@ def report_rows(rollup: DataFrame) -> DataFrame:
     """
     avg = F.when(F.col("report") == "avg_distance", rounded_mean("distance_total", "distance_n"))
     return rollup.select(
-        "report", *ROLLUP_COLUMNS, avg.alias("avg_distance"), F.col("trip_count").cast("long")
+        "report", *KEY_COLUMNS, avg.alias("avg_distance"), F.col("trip_count").cast("long")
     ).select(*REPORT_ROWS.fieldNames())
 
 

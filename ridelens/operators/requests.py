@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.measures import trip_count
 from ridelens.operators.filters import LISTING_DEFAULT, LISTING_MAX, listing_order
 from ridelens.operators.reports import DEFAULT_TOP_ZONES
+from ridelens.operators.rollup import tagged_rollup
 
 LISTING = "/trips"
 DAILY = "/stats/daily"
@@ -131,34 +132,39 @@ def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def _series_answers(requests: DataFrame, trips: DataFrame, endpoint: str, key: str) -> DataFrame:
+# Answers of the statistics endpoints, all from one rollup of the trips.
+STAT_SERIES = {
+    "daily_by_city": ("city", "date"),
+    "hourly_by_city": ("city", "hour"),
+    "daily": ("date",),
+    "hourly": ("hour",),
+    "zones": ("zone",),
+}
+
+
+def _series_answers(rolled: DataFrame, requests: DataFrame, endpoint: str, key: str, name: str) -> DataFrame:
     """Rows of the daily or hourly series for each request of ``endpoint``."""
-    asked = requests.where(F.col("endpoint") == endpoint).select(
-        "request_id", "endpoint", _param("city").alias("city")
-    )
-    cities = asked.where(F.col("city").isNotNull()).select("city").distinct()
-    per_city = (
-        trips.join(cities, "city", "left_semi")
-        .groupBy("city", key)
-        .agg(trip_count())
-        .select(F.lit(True).alias("by_city"), F.col("city").alias("city_key"), key, "trip_count")
-    )
-    overall = trips.groupBy(key).agg(trip_count()).select(
-        F.lit(False).alias("by_city"), F.lit("").alias("city_key"), key, "trip_count"
+    per_city = F.col("series") == f"{name}_by_city"
+    answers = rolled.where(F.col("series").isin(f"{name}_by_city", name)).select(
+        per_city.alias("by_city"),
+        # A null city is a group but never a parameter: its key stays null and matches nothing.
+        F.when(per_city, F.col("city")).otherwise(F.lit("")).alias("city_key"),
+        key,
+        "trip_count",
     )
-    wanted = asked.select(
+    wanted = requests.where(F.col("endpoint") == endpoint).select(
         "request_id",
         "endpoint",
-        F.col("city").isNotNull().alias("by_city"),
-        F.coalesce(F.col("city"), F.lit("")).alias("city_key"),
+        _param("city").isNotNull().alias("by_city"),
+        F.coalesce(_param("city"), F.lit("")).alias("city_key"),
     )
-    return wanted.join(per_city.unionByName(overall), ["by_city", "city_key"]).drop("by_city", "city_key")
+    return wanted.join(answers, ["by_city", "city_key"]).drop("by_city", "city_key")
 
 
-def _zone_answers(requests: DataFrame, trips: DataFrame) -> DataFrame:
+def _zone_answers(rolled: DataFrame, requests: DataFrame) -> DataFrame:
     """Rows of the zone ranking for each accepted top-zones request."""
     order = (F.col("trip_count").desc(), F.col("zone").asc())
-    zones = trips.groupBy(F.col("zone_start").alias("zone")).agg(trip_count())
+    zones = rolled.where(F.col("series") == "zones").select("zone", "trip_count")
     # One row per distinct zone label: ranking them in one partition is bounded work.
     ranked = zones.withColumn("rn", F.row_number().over(Window.orderBy(*order)))
     n_zones = zones.agg(F.count(F.lit(1)).cast("int").alias("_n_zones"))
@@ -172,6 +178,14 @@ def _zone_answers(requests: DataFrame, trips: DataFrame) -> DataFrame:
     return wanted.hint("merge").join(ranked, "rn").drop("rn")
 
 
+def stat_series(trips: DataFrame) -> DataFrame:
+    """Every series the statistics endpoints can return, from one grouping-sets scan:
+    trips per date and per hour, overall and per city, and per departure zone.
+    One row per key of each series, tagged by ``series``.
+    """
+    return tagged_rollup(trips, STAT_SERIES, "series", trip_count())
+
+
 def answer_stats_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     """The rows each logged daily, hourly and top-zones request returns.
 
@@ -179,9 +193,18 @@ def answer_stats_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     empty city means all trips); top-zones requests get the first ``limit`` zones
     (10 by default, refused when negative). Columns a request does not use are null.
     """
+    return answer_stats_from_series(requests, stat_series(trips))
+
+
+def answer_stats_from_series(requests: DataFrame, series: DataFrame) -> DataFrame:
+    """:func:`answer_stats_requests` from the rows of :func:`stat_series`.
+
+    Materialize the series first (they have one row per key) and ``trips`` is
+    scanned once for every answer.
+    """
     parts = [
-        _series_answers(requests, trips, DAILY, "date"),
-        _series_answers(requests, trips, HOURLY, "hour"),
-        _zone_answers(requests, trips),
+        _series_answers(series, requests, DAILY, "date", "daily"),
+        _series_answers(series, requests, HOURLY, "hour", "hourly"),
+        _zone_answers(series, requests),
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*ANSWER_COLUMNS)

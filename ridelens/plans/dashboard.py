@@ -293,7 +293,8 @@ ORDER BY avg_distance DESC, city IS NULL, city LIMIT 1
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
-    return kpis.kpi_summary(trips_of(spark, data_dir), city)
+    # The (city, hour) aggregate is small; checkpointing it lets every figure share one scan.
+    return kpis.kpi_summary_from(kpis.city_hour_groups(trips_of(spark, data_dir)).checkpoint(), city)
 
 
 KPI_SUMMARY_SQL = f"""
@@ -342,7 +343,7 @@ SELECT city, date, trip_count FROM (
 
 
 def dashboard_kpis_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.dashboard_kpis_by_city(trips_of(spark, data_dir))
+    return kpis.dashboard_kpis_from(kpis.city_hour_groups(trips_of(spark, data_dir)).checkpoint())
 
 
 DASHBOARD_KPIS_BY_CITY_SQL = f"""

@@ -23,16 +23,20 @@ from pyspark.sql import functions as F
 from ridelens import schema as S
 from ridelens.functions.calendar import with_calendar
 from ridelens.functions.params import check_limit, optional_text
-from ridelens.operators.counters import BY_HOUR, BY_ZONE, counter_rows
+from ridelens.operators.counters import BY_HOUR, BY_ZONE, COUNTER_KEYS, counter_rows
 from ridelens.operators.reports import (
     DEFAULT_TOP_ZONES,
+    REPORT_KEYS,
     all_reports,
     city_stats,
     daily_counts,
     hourly_counts,
+    report_measures,
+    report_rows,
     top_zones,
     weekday_counts,
 )
+from ridelens.operators.rollup import tagged_rollup
 from ridelens.schema import REPORT_SCHEMAS
 from ridelens.sources.documents import accepted_trips, parse_trip_documents
 from ridelens.sources.store import (
@@ -125,17 +129,26 @@ def append_delivered(arrivals: DataFrame, store: str) -> None:
     write_trip_store(delivered_as_trips(arrivals), store, mode="append")
 
 
+# Every table a reload rewrites from the trips, as groupings of one rollup.
+STORE_GROUPINGS = {**REPORT_KEYS, **COUNTER_KEYS}
+
+
 def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
     """Replace the trip store, both counters and the five reports with ``trips``.
 
-    Returns (table_name, row_count) for every table written, counted on the tables
-    as stored.
+    The new store is scanned once: counters and reports are groupings of one
+    rollup, checkpointed (it is small) and written as two tables. Returns
+    (table_name, row_count) for every table written, counted on the stored tables.
     """
     layout = StoreLayout(root)
     write_trip_store(trips, layout.trips, mode="overwrite")
     stored = read_trip_store(spark, layout.trips)
-    write_counters(stored, layout.counters)
-    materialize_reports(stored, layout.reports)
+    rolled = tagged_rollup(stored, STORE_GROUPINGS, "table", *report_measures()).checkpoint()
+    reports = rolled.where(F.col("table").isin(*REPORT_KEYS)).withColumnRenamed("table", "report")
+    write_reports(report_rows(reports), layout.reports)
+    counters = rolled.where(F.col("table").isin(*COUNTER_KEYS)).withColumnRenamed("table", "counter")
+    write_counter_tables(counters, layout.counters)
+    log.info("reloaded %s: store, both counters and the five reports", root)
     tables = {
         "trips": read_trip_store(spark, layout.trips),
         "trips_by_hour": spark.read.schema(S.HOUR_COUNTERS).parquet(layout.hour_counters),

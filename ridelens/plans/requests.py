@@ -48,7 +48,9 @@ SELECT request_id, CAST(rn AS INTEGER) AS row_no, trip_id FROM matched WHERE rn
 
 def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows every logged daily, hourly and top-zones request returns."""
-    return request_ops.answer_stats_requests(_requests(spark, data_dir), trips_of(spark, data_dir))
+    # The series are small; checkpointing them lets every answer share one scan of the trips.
+    series = request_ops.stat_series(trips_of(spark, data_dir)).checkpoint()
+    return request_ops.answer_stats_from_series(_requests(spark, data_dir), series)
 
 
 ANSWER_STATS_REQUESTS_SQL = """
