@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelens.operators.joins import broadcast_if_small
+
 # An event time more than this long before its delivery is late; a year is very late.
 LATE = "INTERVAL 1 DAY"
 VERY_LATE = "INTERVAL 365 DAYS"
@@ -20,13 +22,14 @@ def delivery_batch_quality(arrivals: DataFrame, trips: DataFrame) -> DataFrame:
 
     A redelivery is an arrival whose trip came in an earlier arrival; finding them
     shuffles the arrivals by trip id. The store is only semi-joined with the
-    delivered trip ids, so just the store's matching ids move, never its rows.
+    delivered trip ids (broadcast when a delivery holds few enough of them), so just
+    the store's matching ids move, never its rows.
     """
     first_seen = F.row_number().over(Window.partitionBy("trip_id").orderBy("arrival_id"))
     flagged = arrivals.select(
         "batch_id", "trip_id", "arrived_at", "timestamp", (first_seen > 1).alias("redelivered")
     )
-    delivered_ids = arrivals.select("trip_id").distinct()
+    delivered_ids = broadcast_if_small(arrivals.select("trip_id").distinct())
     known = trips.select("trip_id").join(delivered_ids, "trip_id", "left_semi").distinct()
     marked = flagged.join(known.withColumn("stored", F.lit(True)), "trip_id", "left")
     ts, at = F.col("timestamp"), F.col("arrived_at")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.measures import trip_count
 from ridelens.operators.filters import LISTING_DEFAULT, LISTING_MAX, listing_order
+from ridelens.operators.joins import broadcast_if_small
 from ridelens.operators.reports import DEFAULT_TOP_ZONES
 from ridelens.operators.rollup import tagged_rollup
 
@@ -103,8 +104,8 @@ def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     ]
     for (by_city, by_date), keys in shapes.items():
         key_cols = tuple(keys.columns)
-        # Only groups some request asked for are ranked.
-        ranked = _ranked(columns.join(keys, list(key_cols), "left_semi"), key_cols)
+        # Only groups some request asked for are ranked; their keys are broadcast when few.
+        ranked = _ranked(columns.join(broadcast_if_small(keys), list(key_cols), "left_semi"), key_cols)
         candidates.append(
             ranked.select(
                 F.lit(by_city).alias("by_city"),
