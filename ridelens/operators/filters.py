@@ -34,6 +34,29 @@ def filter_trips(trips: DataFrame, city: str | None = None, date: str | None = N
     return trips
 
 
+def first_page_bounds(rows: DataFrame, keys: tuple[str, ...], limit: int) -> DataFrame:
+    """Per group of ``keys``, a time before which the group's first ``limit`` rows in
+    listing order all start: ``_until``, the end of the earliest day by which the
+    group has ``limit`` rows with a time; null when it never has that many (then
+    its page may reach the rows without a time).
+
+    Only a (group, day) count is shuffled, so the bound is cheap to find; filtering
+    rows by it before sorting keeps every task's share of the page small.
+    """
+    # Every group gets a row, also one whose rows all lack a time (its day is null).
+    per_day = rows.groupBy(*keys, F.to_date("timestamp").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    running = F.sum("_n").over(
+        (Window.partitionBy(*keys) if keys else Window.partitionBy())
+        .orderBy(F.col("_day").asc_nulls_last())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    reached = per_day.withColumn("_running", running).groupBy(*keys).agg(
+        F.min(F.when(F.col("_day").isNotNull() & (F.col("_running") >= limit), F.col("_day"))).alias("_day")
+    )
+    until = F.date_add(F.col("_day"), 1).cast("timestamp_ntz")
+    return reached.select(*keys, until.alias("_until"))
+
+
 def list_trips(
     trips: DataFrame,
     city: str | None = None,
@@ -42,11 +65,18 @@ def list_trips(
 ) -> DataFrame:
     """A page of filtered trips in listing order, numbered ``row_no`` from 1.
 
-    ``limit`` must lie in 0..1000 (``ValueError`` otherwise). The sort and limit are
-    planned together as a distributed top-k, so only ``limit`` rows per task move.
+    ``limit`` must lie in 0..1000 (``ValueError`` otherwise). The page is found in
+    two steps: a count per day bounds the time of its last row (see
+    :func:`first_page_bounds`), then only rows before that bound are read, pushed
+    into the scan, and sorted as a distributed top-k.
     """
     limit = check_limit(limit, LISTING_MAX)
-    page = filter_trips(trips, city, date).orderBy(*listing_order()).limit(limit)
+    kept = filter_trips(trips, city, date)
+    if limit > 0:
+        bound = first_page_bounds(kept, (), limit).first()
+        if bound is not None and bound["_until"] is not None:
+            kept = kept.where(F.col("timestamp") < F.lit(bound["_until"]))
+    page = kept.orderBy(*listing_order()).limit(limit)
     # Numbering at most LISTING_MAX rows in one partition is bounded work.
     row_no = F.row_number().over(Window.orderBy(*listing_order())).cast("int")
     return page.select(row_no.alias("row_no"), *TRIP_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.measures import trip_count
-from ridelens.operators.filters import LISTING_DEFAULT, LISTING_MAX, listing_order
+from ridelens.operators.filters import LISTING_DEFAULT, LISTING_MAX, first_page_bounds, listing_order
 from ridelens.operators.joins import broadcast_if_small
 from ridelens.operators.reports import DEFAULT_TOP_ZONES
 from ridelens.operators.rollup import tagged_rollup
@@ -63,13 +63,23 @@ def _page_numbers(limit: Column) -> Column:
 def _ranked(trips: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """The first LISTING_MAX trips in listing order within each ``by`` group, numbered.
 
-    With keys, the limit is a window group limit: every task keeps at most
-    LISTING_MAX rows per group before the shuffle, so a hot group moves no more
-    rows than a cold one. Without keys it is one distributed top-k.
+    Each group's page is first bounded in time by a per-day count (see
+    :func:`first_page_bounds`) and rows past the bound are dropped before any
+    sort. With keys, the limit is then a window group limit, which keeps at most
+    LISTING_MAX rows per group and task before the shuffle, so a hot group moves
+    no more rows than a cold one. Without keys the bound is pushed into the scan
+    and the page is one distributed top-k.
     """
     if by:
+        bounds = broadcast_if_small(first_page_bounds(trips, by, LISTING_MAX))
+        near = trips.join(bounds, list(by)).where(
+            F.col("_until").isNull() | (F.col("timestamp") < F.col("_until"))
+        )
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(*listing_order()))
-        return trips.withColumn("rn", rank).where(F.col("rn") <= LISTING_MAX)
+        return near.drop("_until").withColumn("rn", rank).where(F.col("rn") <= LISTING_MAX)
+    bound = first_page_bounds(trips, (), LISTING_MAX).first()
+    if bound is not None and bound["_until"] is not None:
+        trips = trips.where(F.col("timestamp") < F.lit(bound["_until"]))
     top = trips.orderBy(*listing_order()).limit(LISTING_MAX)
     return top.withColumn("rn", F.row_number().over(Window.orderBy(*listing_order())))
 

@@ -177,3 +177,20 @@ def test_report_rollup_equals_single_reports(golden, dirty):
         assert rows(reports.report_from_rows(rows_, "rush_hours")) == rows(reports.hourly_counts(t))
         assert rows(reports.report_from_rows(rows_, "top_zones")) == rows(reports.zone_counts(t))
         assert rows(reports.report_from_rows(rows_, "by_day_of_week")) == rows(reports.weekday_counts(t))
+
+
+def test_listing_pages_reach_rows_without_time(spark):
+    # Made-up trips: city X has no times at all, Y has one early and one late trip.
+    rows_ = [
+        ("a", "u", "X", "Z01", "Z01", 1.0, 1.0, None),
+        ("b", "u", "X", "Z01", "Z01", 1.0, 1.0, None),
+        ("c", "u", "Y", "Z01", "Z01", 1.0, 1.0, "2025-01-01 07:00:00"),
+        ("d", "u", "Y", "Z01", "Z01", 1.0, 1.0, "2025-06-01 07:00:00"),
+    ]
+    t = trips(spark, rows_)
+    assert [r.trip_id for r in filters.list_trips(t, "X", limit=5).collect()] == ["a", "b"]
+    assert [r.trip_id for r in filters.list_trips(t, limit=2).collect()] == ["c", "d"]
+    assert [r.trip_id for r in filters.list_trips(t, limit=3).collect()] == ["c", "d", "a"]
+    assert [r.trip_id for r in filters.list_trips(t, limit=1).collect()] == ["c"]
+    bounds = {r.city: r._until for r in filters.first_page_bounds(t, ("city",), 1).collect()}
+    assert bounds["X"] is None and str(bounds["Y"]) == "2025-01-02 00:00:00"

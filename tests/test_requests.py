@@ -83,3 +83,18 @@ def test_top_zone_pages_follow_ranking(log, store):
     got = answer_stats_requests(log, store).where("request_id = 18").collect()
     assert sorted(r.zone for r in got) == sorted(ranked[:2])
     assert kpis.zone_shares(store, 2).count() == 2
+
+
+def test_listing_groups_without_times(spark):
+    # Made-up store and log: city Q has only trips without a time.
+    store_rows = [
+        ("q1", "u", "Q", "Z01", "Z01", 1.0, 1.0, None),
+        ("q2", "u", "Q", "Z01", "Z01", 1.0, 1.0, None),
+        ("r1", "u", "R", "Z01", "Z01", 1.0, 1.0, "2025-01-01 07:00:00"),
+    ]
+    log = spark.createDataFrame(
+        [(1, AT, "/trips", "Q", None, 5), (2, AT, "/trips", None, None, 2), (3, AT, "/trips", "R", "2025-01-01", 1)],
+        API_REQUESTS,
+    )
+    got = sorted(spark_rows(answer_listing_requests(log, trips(spark, store_rows))))
+    assert got == [(1, 1, "q1"), (1, 2, "q2"), (2, 1, "r1"), (2, 2, "q1"), (3, 1, "r1")]
