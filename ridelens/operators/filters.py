@@ -34,17 +34,23 @@ def filter_trips(trips: DataFrame, city: str | None = None, date: str | None = N
     return trips
 
 
-def first_page_bounds(rows: DataFrame, keys: tuple[str, ...], limit: int) -> DataFrame:
+def day_counts(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per group of ``keys`` and start day (``_day``, null without a time), as ``_n``."""
+    return rows.groupBy(*keys, F.to_date("timestamp").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def first_page_bounds(counts: DataFrame, keys: tuple[str, ...], limit: int) -> DataFrame:
     """Per group of ``keys``, a time before which the group's first ``limit`` rows in
     listing order all start: ``_until``, the end of the earliest day by which the
     group has ``limit`` rows with a time; null when it never has that many (then
     its page may reach the rows without a time).
 
-    Only a (group, day) count is shuffled, so the bound is cheap to find; filtering
-    rows by it before sorting keeps every task's share of the page small.
+    ``counts`` are :func:`day_counts` at ``keys`` or any finer grouping, so one
+    small count serves several groupings; filtering rows by the bound before
+    sorting keeps every task's share of a page small.
     """
     # Every group gets a row, also one whose rows all lack a time (its day is null).
-    per_day = rows.groupBy(*keys, F.to_date("timestamp").alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    per_day = counts.groupBy(*keys, "_day").agg(F.sum("_n").alias("_n"))
     running = F.sum("_n").over(
         (Window.partitionBy(*keys) if keys else Window.partitionBy())
         .orderBy(F.col("_day").asc_nulls_last())
@@ -73,7 +79,7 @@ def list_trips(
     limit = check_limit(limit, LISTING_MAX)
     kept = filter_trips(trips, city, date)
     if limit > 0:
-        bound = first_page_bounds(kept, (), limit).first()
+        bound = first_page_bounds(day_counts(kept), (), limit).first()
         if bound is not None and bound["_until"] is not None:
             kept = kept.where(F.col("timestamp") < F.lit(bound["_until"]))
     page = kept.orderBy(*listing_order()).limit(limit)

@@ -17,3 +17,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     derived key sets, which are cheap to count.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def broadcast_when(df: DataFrame, rows: int, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when its known row count ``rows`` is at most ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df

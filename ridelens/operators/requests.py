@@ -14,8 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.measures import trip_count
-from ridelens.operators.filters import LISTING_DEFAULT, LISTING_MAX, first_page_bounds, listing_order
-from ridelens.operators.joins import broadcast_if_small
+from ridelens.operators.filters import (
+    LISTING_DEFAULT,
+    LISTING_MAX,
+    day_counts,
+    first_page_bounds,
+    listing_order,
+)
+from ridelens.operators.joins import broadcast_when
 from ridelens.operators.reports import DEFAULT_TOP_ZONES
 from ridelens.operators.rollup import tagged_rollup
 
@@ -60,24 +66,25 @@ def _page_numbers(limit: Column) -> Column:
     return F.explode(F.when(limit >= 1, F.sequence(F.lit(1), limit)).otherwise(F.array().cast("array<int>")))
 
 
-def _ranked(trips: DataFrame, by: tuple[str, ...]) -> DataFrame:
+def _ranked(trips: DataFrame, counts: DataFrame, by: tuple[str, ...], groups: int = 1) -> DataFrame:
     """The first LISTING_MAX trips in listing order within each ``by`` group, numbered.
 
-    Each group's page is first bounded in time by a per-day count (see
+    Each group's page is first bounded in time from the per-day ``counts`` (see
     :func:`first_page_bounds`) and rows past the bound are dropped before any
     sort. With keys, the limit is then a window group limit, which keeps at most
     LISTING_MAX rows per group and task before the shuffle, so a hot group moves
     no more rows than a cold one. Without keys the bound is pushed into the scan
-    and the page is one distributed top-k.
+    and the page is one distributed top-k. ``groups`` is the number of groups,
+    which decides whether their bounds are broadcast.
     """
     if by:
-        bounds = broadcast_if_small(first_page_bounds(trips, by, LISTING_MAX))
+        bounds = broadcast_when(first_page_bounds(counts, by, LISTING_MAX), groups)
         near = trips.join(bounds, list(by)).where(
             F.col("_until").isNull() | (F.col("timestamp") < F.col("_until"))
         )
         rank = F.row_number().over(Window.partitionBy(*by).orderBy(*listing_order()))
         return near.drop("_until").withColumn("rn", rank).where(F.col("rn") <= LISTING_MAX)
-    bound = first_page_bounds(trips, (), LISTING_MAX).first()
+    bound = first_page_bounds(counts, (), LISTING_MAX).first()
     if bound is not None and bound["_until"] is not None:
         trips = trips.where(F.col("timestamp") < F.lit(bound["_until"]))
     top = trips.orderBy(*listing_order()).limit(LISTING_MAX)
@@ -101,13 +108,23 @@ def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     has_city, has_date = F.col("city").isNotNull(), F.col("date").isNotNull()
 
     columns = trips.select("trip_id", "city", "date", "timestamp")
+    # One small count per (city, date, day) bounds the pages of every grouping;
+    # checkpointed, it is computed from a single scan.
+    counts = day_counts(columns, ("city", "date")).checkpoint()
     shapes = {
         (True, True): asked.where(has_city & has_date).select("city", "date").distinct(),
         (True, False): asked.where(has_city & ~has_date).select("city").distinct(),
         (False, True): asked.where(~has_city & has_date).select("date").distinct(),
     }
+    # The number of groups each shape asks for, counted in one pass over the log.
+    sizes = asked.agg(
+        F.count_distinct(F.when(has_city & has_date, F.struct("city", "date"))).alias("cd"),
+        F.count_distinct(F.when(has_city & ~has_date, F.col("city"))).alias("c"),
+        F.count_distinct(F.when(~has_city & has_date, F.col("date"))).alias("d"),
+    ).first()
+    groups = {(True, True): sizes["cd"], (True, False): sizes["c"], (False, True): sizes["d"]}
     candidates = [
-        _ranked(columns, ()).select(
+        _ranked(columns, counts, ()).select(
             F.lit(False).alias("by_city"), F.lit(False).alias("by_date"),
             F.lit("").alias("city_key"), F.lit("").alias("date_key"), "rn", "trip_id",
         )
@@ -115,7 +132,14 @@ def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     for (by_city, by_date), keys in shapes.items():
         key_cols = tuple(keys.columns)
         # Only groups some request asked for are ranked; their keys are broadcast when few.
-        ranked = _ranked(columns.join(broadcast_if_small(keys), list(key_cols), "left_semi"), key_cols)
+        n = groups[(by_city, by_date)]
+        asked_keys = broadcast_when(keys, n)
+        ranked = _ranked(
+            columns.join(asked_keys, list(key_cols), "left_semi"),
+            counts.join(asked_keys, list(key_cols), "left_semi"),
+            key_cols,
+            n,
+        )
         candidates.append(
             ranked.select(
                 F.lit(by_city).alias("by_city"),

@@ -192,5 +192,5 @@ def test_listing_pages_reach_rows_without_time(spark):
     assert [r.trip_id for r in filters.list_trips(t, limit=2).collect()] == ["c", "d"]
     assert [r.trip_id for r in filters.list_trips(t, limit=3).collect()] == ["c", "d", "a"]
     assert [r.trip_id for r in filters.list_trips(t, limit=1).collect()] == ["c"]
-    bounds = {r.city: r._until for r in filters.first_page_bounds(t, ("city",), 1).collect()}
+    bounds = {r.city: r._until for r in filters.first_page_bounds(filters.day_counts(t, ("city",)), ("city",), 1).collect()}
     assert bounds["X"] is None and str(bounds["Y"]) == "2025-01-02 00:00:00"
