@@ -2,9 +2,9 @@
 
 Every value is drawn from a hash of (seed, column tag, row id), so the table is
 the same whatever the number of partitions or executors, and rows are generated
-in parallel from ``spark.range`` with no driver-side loop. Draws are uniform,
-like the original generator's: a time up to ``days`` days before ``end``, a city,
-departure and arrival zones, a distance and a price.
+in parallel from ``spark.range`` with no driver-side loop. Draws are uniform:
+a time up to ``days`` days before ``end``, a city, departure and arrival zones,
+a distance and a price.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.calendar import with_calendar
 from ridelens.schema import TRIP_COLUMNS
 
-# City and zone labels of the original trip generator.
+# Default city and zone labels of generated trips.
 CITIES = ("Paris", "Lyon", "Marseille", "Toulouse", "Bordeaux")
 ZONES = ("Zone A", "Zone B", "Zone C", "Zone D", "Zone E")
 
