@@ -24,6 +24,7 @@ from ridelens.operators.filters import (
 from ridelens.operators.joins import broadcast_when
 from ridelens.operators.reports import DEFAULT_TOP_ZONES
 from ridelens.operators.rollup import tagged_rollup
+from ridelens.sources.workspace import checkpointed
 
 LISTING = "/trips"
 DAILY = "/stats/daily"
@@ -110,7 +111,7 @@ def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     columns = trips.select("trip_id", "city", "date", "timestamp")
     # One small count per (city, date, day) bounds the pages of every grouping;
     # checkpointed, it is computed from a single scan.
-    counts = day_counts(columns, ("city", "date")).checkpoint()
+    counts = checkpointed(day_counts(columns, ("city", "date")))
     shapes = {
         (True, True): asked.where(has_city & has_date).select("city", "date").distinct(),
         (True, False): asked.where(has_city & ~has_date).select("city").distinct(),

@@ -15,6 +15,7 @@ from ridelens.operators import filters, kpis, reports
 from ridelens.operators import counters as counter_ops
 from ridelens.schema import CALENDAR_COLUMNS
 from ridelens.sources.tables import read_arrivals, read_trips, table_path
+from ridelens.sources.workspace import checkpointed
 
 # Parameter defaults of the dashboard's sample queries.
 DEFAULT_CITY = "Vaudrelle"
@@ -294,7 +295,7 @@ ORDER BY avg_distance DESC, city IS NULL, city LIMIT 1
 
 def kpi_summary(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
     # The (city, hour) aggregate is small; checkpointing it lets every figure share one scan.
-    return kpis.kpi_summary_from(kpis.city_hour_groups(trips_of(spark, data_dir)).checkpoint(), city)
+    return kpis.kpi_summary_from(checkpointed(kpis.city_hour_groups(trips_of(spark, data_dir))), city)
 
 
 KPI_SUMMARY_SQL = f"""
@@ -343,7 +344,7 @@ SELECT city, date, trip_count FROM (
 
 
 def dashboard_kpis_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.dashboard_kpis_from(kpis.city_hour_groups(trips_of(spark, data_dir)).checkpoint())
+    return kpis.dashboard_kpis_from(checkpointed(kpis.city_hour_groups(trips_of(spark, data_dir))))
 
 
 DASHBOARD_KPIS_BY_CITY_SQL = f"""

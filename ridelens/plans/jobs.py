@@ -48,6 +48,7 @@ from ridelens.sources.store import (
     write_reports,
     write_trip_store,
 )
+from ridelens.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +144,7 @@ def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
     layout = StoreLayout(root)
     write_trip_store(trips, layout.trips, mode="overwrite")
     stored = read_trip_store(spark, layout.trips)
-    rolled = tagged_rollup(stored, STORE_GROUPINGS, "table", *report_measures()).checkpoint()
+    rolled = checkpointed(tagged_rollup(stored, STORE_GROUPINGS, "table", *report_measures()))
     reports = rolled.where(F.col("table").isin(*REPORT_KEYS)).withColumnRenamed("table", "report")
     write_reports(report_rows(reports), layout.reports)
     counters = rolled.where(F.col("table").isin(*COUNTER_KEYS)).withColumnRenamed("table", "counter")

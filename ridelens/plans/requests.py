@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelens.operators import requests as request_ops
 from ridelens.plans.dashboard import trips_of
 from ridelens.sources.tables import read_api_requests, table_path
+from ridelens.sources.workspace import checkpointed
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ SELECT request_id, CAST(rn AS INTEGER) AS row_no, trip_id FROM matched WHERE rn
 def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows every logged daily, hourly and top-zones request returns."""
     # The series are small; checkpointing them lets every answer share one scan of the trips.
-    series = request_ops.stat_series(trips_of(spark, data_dir)).checkpoint()
+    series = checkpointed(request_ops.stat_series(trips_of(spark, data_dir)))
     return request_ops.answer_stats_from_series(_requests(spark, data_dir), series)
 
 
