@@ -67,29 +67,73 @@ def _page_numbers(limit: Column) -> Column:
     return F.explode(F.when(limit >= 1, F.sequence(F.lit(1), limit)).otherwise(F.array().cast("array<int>")))
 
 
-def _ranked(trips: DataFrame, counts: DataFrame, by: tuple[str, ...], groups: int = 1) -> DataFrame:
-    """The first LISTING_MAX trips in listing order within each ``by`` group, numbered.
-
-    Each group's page is first bounded in time from the per-day ``counts`` (see
-    :func:`first_page_bounds`) and rows past the bound are dropped before any
-    sort. With keys, the limit is then a window group limit, which keeps at most
-    LISTING_MAX rows per group and task before the shuffle, so a hot group moves
-    no more rows than a cold one. Without keys the bound is pushed into the scan
-    and the page is one distributed top-k. ``groups`` is the number of groups,
-    which decides whether their bounds are broadcast.
+# Listing page groups: a request filters by city, by date, by both, or not at all.
+SHAPES = {"city_date": ("city", "date"), "city": ("city",), "date": ("date",)}
+
+
+def _keys_present(shape: str) -> Column:
+    """Whether a request's parameters form a group of ``shape``."""
+    has_city, has_date = F.col("city").isNotNull(), F.col("date").isNotNull()
+    return {"city_date": has_city & has_date, "city": has_city & ~has_date, "date": ~has_city & has_date}[shape]
+
+
+def _shape_keys(asked: DataFrame) -> dict[str, DataFrame]:
+    """The distinct groups of each shape that some request asks for."""
+    return {shape: asked.where(_keys_present(shape)).select(*keys).distinct() for shape, keys in SHAPES.items()}
+
+
+def _candidates(trips: DataFrame, asked: DataFrame) -> DataFrame:
+    """The first LISTING_MAX trips in listing order of every group some request asks for,
+    numbered ``rn``, with the group as (by_city, by_date, city_key, date_key).
+
+    One small count per (city, date, day), checkpointed, bounds every group's page in
+    time (see :func:`first_page_bounds`). A single scan of the trips then keeps, for
+    each group, only rows before its bound; the bounds join by key as broadcasts when
+    few groups are asked for. Ranking is one window group limit, which keeps at most
+    LISTING_MAX rows per group and task before the shuffle, so a hot group moves no
+    more rows than a cold one.
     """
-    if by:
-        bounds = broadcast_when(first_page_bounds(counts, by, LISTING_MAX), groups)
-        near = trips.join(bounds, list(by)).where(
-            F.col("_until").isNull() | (F.col("timestamp") < F.col("_until"))
+    columns = trips.select("trip_id", "city", "date", "timestamp")
+    counts = checkpointed(day_counts(columns, ("city", "date")))
+    keys = _shape_keys(asked)
+    # The number of groups each shape asks for, counted in one pass over the log.
+    sizes = asked.agg(
+        *[F.count_distinct(F.when(_keys_present(shape), F.struct(*cols))).alias(shape) for shape, cols in SHAPES.items()]
+    ).first()
+    ts = F.col("timestamp")
+    rows = columns
+    for shape, cols in SHAPES.items():
+        asked_keys = broadcast_when(keys[shape], sizes[shape])
+        bounds = first_page_bounds(counts.join(asked_keys, list(cols), "left_semi"), cols, LISTING_MAX).select(
+            *cols, F.lit(True).alias(f"_in_{shape}"), F.col("_until").alias(f"_until_{shape}")
         )
-        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*listing_order()))
-        return near.drop("_until").withColumn("rn", rank).where(F.col("rn") <= LISTING_MAX)
-    bound = first_page_bounds(counts, (), LISTING_MAX).first()
-    if bound is not None and bound["_until"] is not None:
-        trips = trips.where(F.col("timestamp") < F.lit(bound["_until"]))
-    top = trips.orderBy(*listing_order()).limit(LISTING_MAX)
-    return top.withColumn("rn", F.row_number().over(Window.orderBy(*listing_order())))
+        rows = rows.join(broadcast_when(bounds, sizes[shape]), list(cols), "left")
+    overall = first_page_bounds(counts, (), LISTING_MAX).first()
+    overall_until = None if overall is None else overall["_until"]
+
+    def member(shape: str | None, by_city: bool, by_date: bool) -> Column:
+        group = F.struct(
+            F.lit(by_city).alias("by_city"),
+            F.lit(by_date).alias("by_date"),
+            (F.col("city") if by_city else F.lit("")).alias("city_key"),
+            (F.col("date") if by_date else F.lit("")).alias("date_key"),
+        )
+        if shape is None:
+            near = F.lit(True) if overall_until is None else ts < F.lit(overall_until)
+        else:
+            until = F.col(f"_until_{shape}")
+            near = F.col(f"_in_{shape}").isNotNull() & (until.isNull() | (ts < until))
+        return F.when(near, group)
+
+    groups = F.array(
+        member(None, False, False), member("city_date", True, True), member("city", True, False), member("date", False, True)
+    )
+    exploded = rows.select(
+        "trip_id", "timestamp", F.explode(F.filter(groups, lambda g: g.isNotNull())).alias("g")
+    ).select("trip_id", "timestamp", "g.*")
+    by = ("by_city", "by_date", "city_key", "date_key")
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*listing_order()))
+    return exploded.withColumn("rn", rank).where(F.col("rn") <= LISTING_MAX).select(*by, "rn", "trip_id")
 
 
 def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
@@ -99,63 +143,17 @@ def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
     city and date filter exactly, an absent or empty one filters nothing; rows are
     in listing order (time ascending, null times last, then trip id).
     """
-    limit = _listing_limit()
     asked = requests.where(F.col("endpoint") == LISTING).select(
         "request_id",
         _param("city").alias("city"),
         _param("date").alias("date"),
-        limit.alias("limit"),
+        _listing_limit().alias("limit"),
     ).where(F.col("limit").between(0, LISTING_MAX))
-    has_city, has_date = F.col("city").isNotNull(), F.col("date").isNotNull()
-
-    columns = trips.select("trip_id", "city", "date", "timestamp")
-    # One small count per (city, date, day) bounds the pages of every grouping;
-    # checkpointed, it is computed from a single scan.
-    counts = checkpointed(day_counts(columns, ("city", "date")))
-    shapes = {
-        (True, True): asked.where(has_city & has_date).select("city", "date").distinct(),
-        (True, False): asked.where(has_city & ~has_date).select("city").distinct(),
-        (False, True): asked.where(~has_city & has_date).select("date").distinct(),
-    }
-    # The number of groups each shape asks for, counted in one pass over the log.
-    sizes = asked.agg(
-        F.count_distinct(F.when(has_city & has_date, F.struct("city", "date"))).alias("cd"),
-        F.count_distinct(F.when(has_city & ~has_date, F.col("city"))).alias("c"),
-        F.count_distinct(F.when(~has_city & has_date, F.col("date"))).alias("d"),
-    ).first()
-    groups = {(True, True): sizes["cd"], (True, False): sizes["c"], (False, True): sizes["d"]}
-    candidates = [
-        _ranked(columns, counts, ()).select(
-            F.lit(False).alias("by_city"), F.lit(False).alias("by_date"),
-            F.lit("").alias("city_key"), F.lit("").alias("date_key"), "rn", "trip_id",
-        )
-    ]
-    for (by_city, by_date), keys in shapes.items():
-        key_cols = tuple(keys.columns)
-        # Only groups some request asked for are ranked; their keys are broadcast when few.
-        n = groups[(by_city, by_date)]
-        asked_keys = broadcast_when(keys, n)
-        ranked = _ranked(
-            columns.join(asked_keys, list(key_cols), "left_semi"),
-            counts.join(asked_keys, list(key_cols), "left_semi"),
-            key_cols,
-            n,
-        )
-        candidates.append(
-            ranked.select(
-                F.lit(by_city).alias("by_city"),
-                F.lit(by_date).alias("by_date"),
-                (F.col("city") if by_city else F.lit("")).alias("city_key"),
-                (F.col("date") if by_date else F.lit("")).alias("date_key"),
-                "rn",
-                "trip_id",
-            )
-        )
-    pages = reduce(DataFrame.unionByName, candidates)
+    pages = _candidates(trips, asked)
     wanted = asked.select(
         "request_id",
-        has_city.alias("by_city"),
-        has_date.alias("by_date"),
+        F.col("city").isNotNull().alias("by_city"),
+        F.col("date").isNotNull().alias("by_date"),
         F.coalesce(F.col("city"), F.lit("")).alias("city_key"),
         F.coalesce(F.col("date"), F.lit("")).alias("date_key"),
         _page_numbers(F.col("limit")).alias("rn"),
