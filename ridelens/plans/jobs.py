@@ -6,7 +6,7 @@ A deployment keeps everything under one root folder::
     <root>/counters/counter=by_hour      (city, date, hour) counter table
     <root>/counters/counter=by_zone      (city, zone) counter table
     <root>/reports/report=<name>         the five dashboard reports (JSON)
-    <root>/quarantine                    documents that could not be imported
+    <root>/quarantine/import=<id>        documents one import could not read, per run
 
 Each job reads its input once: the reports and both counters are each one
 grouping-sets aggregate written in one pass, one folder per table.
@@ -15,6 +15,7 @@ grouping-sets aggregate written in one pass, one folder per table.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ from ridelens.operators.reports import (
 )
 from ridelens.operators.rollup import tagged_rollup
 from ridelens.schema import REPORT_SCHEMAS
-from ridelens.sources.documents import accepted_trips, parse_trip_documents
+from ridelens.sources.documents import accepted_trips, parse_trip_documents, quarantine_trip_documents
 from ridelens.sources.store import (
     counter_path,
     read_stored_report,
@@ -219,20 +220,17 @@ def serve_daily_report(spark: SparkSession, report_root: str, trips: DataFrame,
 def import_documents(documents: DataFrame, store: str, quarantine: str) -> DataFrame:
     """Append readable documents to the trip store and rejected ones to the quarantine.
 
-    The parse is cached across the two writes. Returns one row with the numbers of
-    imported and quarantined documents.
+    The export is parsed once per output rather than cached: caching a whole export
+    with its raw bodies would spill far more than a second parse costs. Each run's
+    rejects go to their own folder, ``<quarantine>/import=<id>``, so the quarantine
+    keeps every run and this run's count is read from its folder. Returns one row
+    with the numbers of imported and quarantined documents.
     """
-    parsed = parse_trip_documents(documents).persist()
-    try:
-        write_trip_store(accepted_trips(parsed), store, mode="append")
-        parsed.where(F.col("reason").isNotNull()).select(*S.QUARANTINE.fieldNames()).write.mode("append").parquet(
-            quarantine
-        )
-        ok = F.col("reason").isNull()
-        summary = parsed.agg(
-            F.count(F.when(ok, 1)).alias("imported"), F.count(F.when(~ok, 1)).alias("quarantined")
-        ).collect()
-    finally:
-        parsed.unpersist()
-    log.info("imported %d documents, quarantined %d", summary[0]["imported"], summary[0]["quarantined"])
-    return documents.sparkSession.createDataFrame(summary)
+    spark = documents.sparkSession
+    write_trip_store(accepted_trips(parse_trip_documents(documents)), store, mode="append")
+    run = f"{quarantine.rstrip('/')}/import={uuid.uuid4().hex}"
+    quarantine_trip_documents(documents).write.mode("overwrite").parquet(run)
+    quarantined = spark.read.schema(S.QUARANTINE).parquet(run).count()
+    imported = documents.count() - quarantined
+    log.info("imported %d documents, quarantined %d", imported, quarantined)
+    return spark.createDataFrame([(imported, quarantined)], "imported long, quarantined long")
