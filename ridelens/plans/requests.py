@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.operators import requests as request_ops
 from ridelens.plans.dashboard import trips_of
@@ -10,10 +13,20 @@ from ridelens.sources.tables import read_api_requests, table_path
 from ridelens.sources.workspace import checkpointed
 
 
+log = logging.getLogger(__name__)
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_api_requests(spark, table_path(data_dir, "api_requests"))
 
 
+def _report_refusals(requests: DataFrame, endpoints: tuple[str, ...]) -> None:
+    """Log how many requests of ``endpoints`` are refused, per reason (a small aggregate)."""
+    refused = request_ops.reject_invalid_requests(requests).where(F.col("endpoint").isin(*endpoints))
+    for row in refused.groupBy("endpoint", "reason").count().collect():
+        log.warning("refused %d %s requests: %s", row["count"], row["endpoint"], row["reason"])
+
+
 def reject_invalid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged requests refused because of their limit, with the reason."""
     return request_ops.reject_invalid_requests(_requests(spark, data_dir))
@@ -28,8 +41,10 @@ WHERE (endpoint = '/trips' AND (limit_n > 1000 OR limit_n < 0)) OR (endpoint = '
 
 
 def answer_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The page of trips every logged listing request gets."""
-    return request_ops.answer_listing_requests(_requests(spark, data_dir), trips_of(spark, data_dir))
+    """The page of trips every logged listing request gets; refused requests are logged."""
+    requests = _requests(spark, data_dir)
+    _report_refusals(requests, (request_ops.LISTING,))
+    return request_ops.answer_listing_requests(requests, trips_of(spark, data_dir))
 
 
 ANSWER_LISTING_REQUESTS_SQL = """
@@ -48,10 +63,12 @@ SELECT request_id, CAST(rn AS INTEGER) AS row_no, trip_id FROM matched WHERE rn
 
 
 def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows every logged daily, hourly and top-zones request returns."""
+    """The rows every logged daily, hourly and top-zones request returns; refused ones are logged."""
+    requests = _requests(spark, data_dir)
+    _report_refusals(requests, (request_ops.TOP_ZONES,))
     # The series are small; checkpointing them lets every answer share one scan of the trips.
     series = checkpointed(request_ops.stat_series(trips_of(spark, data_dir)))
-    return request_ops.answer_stats_from_series(_requests(spark, data_dir), series)
+    return request_ops.answer_stats_from_series(requests, series)
 
 
 ANSWER_STATS_REQUESTS_SQL = """

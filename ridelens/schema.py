@@ -62,6 +62,10 @@ STREAMED_TRIPS = _schema(("arrival_id", LongType()), *[(f.name, f.dataType) for
 # Raw export of the document store: one JSON text per document.
 TRIP_DOCUMENTS = _schema(("doc_id", StringType()), ("body", StringType()))
 
+# The fields read from an exported trip document, with the types they are read as.
+# Calendar fields in a document are not read: they are derived from the time.
+TRIP_DOCUMENT = _schema(*[(f.name, f.dataType) for f in TRIPS.fields if f.name not in ("hour", "day_of_week", "date")])
+
 IMPORTED_DOCUMENTS = _schema(
     ("doc_id", StringType()),
     ("status", StringType()),

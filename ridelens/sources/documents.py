@@ -2,17 +2,19 @@
 
 Each body is parsed once into Spark's VARIANT type, which keeps JSON value types:
 that is what tells a string ``trip_id`` from a numeric one, or an object from an
-array, which a struct schema would silently coerce. Fields are then read by name
-with their declared types; nothing is inferred from the data.
+array, which a struct schema would silently coerce. The fields of the declared
+``TRIP_DOCUMENT`` schema are then read by name with their declared types;
+nothing is inferred from the data.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, TimestampNTZType
 
 from ridelens.functions.calendar import with_calendar
-from ridelens.schema import DELIVERED_COLUMNS, IMPORTED_DOCUMENTS, QUARANTINE, TRIP_COLUMNS
+from ridelens.schema import DELIVERED_COLUMNS, IMPORTED_DOCUMENTS, QUARANTINE, TRIP_COLUMNS, TRIP_DOCUMENT
 
 # Quarantine reasons, in the order the checks run.
 NOT_JSON_OBJECT = "not_json_object"
@@ -65,27 +67,37 @@ def _number(value: Column) -> Column:
     )
 
 
+def _read_field(doc: Column, field: StructField) -> Column:
+    """One declared field of a document, read by name with its declared type."""
+    value = F.variant_get(doc, f"$.{field.name}", "variant")
+    if isinstance(field.dataType, StringType):
+        return F.try_variant_get(value, "$", "string")
+    if isinstance(field.dataType, DoubleType):
+        return _number(value)
+    if isinstance(field.dataType, TimestampNTZType):
+        return _timestamp(value)
+    raise TypeError(f"no reader for {field.dataType.simpleString()} field {field.name}")
+
+
 def parse_trip_documents(documents: DataFrame) -> DataFrame:
     """Every document with its first failing check (``reason``, null when readable),
-    its raw ``body`` and the typed trip columns, calendar columns recomputed.
+    its raw ``body`` and the trip fields of the declared ``TRIP_DOCUMENT`` schema,
+    calendar columns recomputed from the time.
     """
-    v = F.try_parse_json("body")
-    parsed = documents.select("doc_id", "body", v.alias("_v"))
+    parsed = documents.select("doc_id", "body", F.try_parse_json("body").alias("_v"))
     doc = F.col("_v")
+    fields = {f.name: _read_field(doc, f) for f in TRIP_DOCUMENT.fields}
     trip_id = F.variant_get(doc, "$.trip_id", "variant")
-    ts = _timestamp(F.variant_get(doc, "$.timestamp", "variant"))
     reason = (
         F.when(doc.isNull() | ~_kind(doc).startswith("OBJECT"), F.lit(NOT_JSON_OBJECT))
         .when(trip_id.isNull() | (_kind(trip_id) != "STRING"), F.lit(BAD_TRIP_ID))
-        .when(ts.isNull(), F.lit(BAD_TIMESTAMP))
+        .when(fields["timestamp"].isNull(), F.lit(BAD_TIMESTAMP))
     )
-    texts = {c: F.try_variant_get(doc, f"$.{c}", "string") for c in ("trip_id", "user_id", "city", "zone_start", "zone_end")}
-    numbers = {c: _number(F.variant_get(doc, f"$.{c}", "variant")) for c in ("distance_km", "price_eur")}
     typed = parsed.select(
         "doc_id",
         "body",
         reason.alias("reason"),
-        *[texts[c].alias(c) if c in texts else numbers[c].alias(c) if c in numbers else ts.alias(c) for c in DELIVERED_COLUMNS],
+        *[fields[c].cast(TRIP_DOCUMENT[c].dataType).alias(c) for c in DELIVERED_COLUMNS],
     )
     return with_calendar(typed)
 
