@@ -8,11 +8,9 @@ production it is the landing folder that delivery files arrive in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from ridelens import schema as S
 from ridelens.plans.ingest import LOAD_TRIPS_SQL, MATERIALIZE_REPORTS_SQL
-from ridelens.sources.store import read_counter_rows, read_stored_reports
 from ridelens.sources.workspace import run_dir
 from ridelens.streaming import jobs as streaming
 
@@ -21,14 +19,10 @@ from ridelens.streaming import jobs as streaming
 ARRIVAL_FILES = "trip_arrivals.parquet"
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
-
-
 def stream_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-by-hour")
     streaming.stream_trips_by_hour(spark, data_dir, f"{root}/by_hour", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
-    return _read(spark, f"{root}/by_hour", S.HOUR_COUNTERS)
+    return streaming.read_snapshot(spark, f"{root}/by_hour", streaming.COUNTS, S.HOUR_COUNTERS)
 
 
 _ARRIVAL_KEYS = """
@@ -42,7 +36,7 @@ STREAM_TRIPS_BY_HOUR_SQL = f"SELECT city, date, hour, count(*) AS trip_count FRO
 def stream_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-by-zone")
     streaming.stream_trips_by_zone(spark, data_dir, f"{root}/by_zone", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
-    return _read(spark, f"{root}/by_zone", S.ZONE_COUNTERS)
+    return streaming.read_snapshot(spark, f"{root}/by_zone", streaming.COUNTS, S.ZONE_COUNTERS)
 
 
 STREAM_TRIPS_BY_ZONE_SQL = f"SELECT city, zone, count(*) AS trip_count FROM ({_ARRIVAL_KEYS}) GROUP BY city, zone"
@@ -52,7 +46,7 @@ def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-counters")
     counters = f"{root}/counters"
     streaming.stream_counters(spark, data_dir, counters, f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
-    return read_counter_rows(spark, counters)
+    return streaming.read_streamed_counters(spark, counters)
 
 
 STREAM_COUNTERS_SQL = f"""
@@ -80,7 +74,7 @@ FROM trip_arrivals
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-reports")
     streaming.stream_reports(spark, data_dir, f"{root}/reports", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
-    return read_stored_reports(spark, f"{root}/reports")
+    return streaming.read_streamed_reports(spark, f"{root}/reports")
 
 
 STREAM_REPORTS_SQL = MATERIALIZE_REPORTS_SQL.replace("FROM trips", f"FROM ({LOAD_TRIPS_SQL})")

@@ -9,6 +9,8 @@ a document store.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,29 +143,31 @@ def read_counter_rows(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(S.COUNTER_ROWS).parquet(root).select(*S.COUNTER_ROWS.fieldNames())
 
 
-# --- Versioned counter tables ---------------------------------------------------------------
+# --- Snapshot tables ------------------------------------------------------------------------
 
 
-class CounterTable:
-    """A counter table that folds in delivery batches exactly once.
+class SnapshotTable:
+    """A table whose every write becomes visible at once, as a whole.
 
-    Every update writes a new version folder holding the counts and the ids of all
-    batches folded in so far, then commits the version number to a small log. A
-    rerun of an update, or of a crashed one, recomputes the same version from its
-    committed predecessor, and batches already folded in add nothing.
+    A write goes to a new version folder and only then is the version number
+    appended to a small commit log; readers read the last committed version. A
+    reader never sees a half-written table, and a write that dies before its
+    commit is simply not there: rerunning it writes the next version. A version
+    may hold several named parts written together (for example counts and the
+    batch ids folded into them).
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], schema: StructType):
-        self.spark, self.path, self.keys, self.schema = spark, path.rstrip("/"), keys, schema
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
 
     def _log_path(self) -> str:
-        return f"{self.path}/_log"
+        return f"{self.path}/_commits"
 
-    def _version_path(self, version: int, part: str) -> str:
-        return f"{self.path}/v{version:09d}/{part}"
+    def version_path(self, version: int, part: str) -> str:
+        return f"{self.path}/v{version:012d}/{part}"
 
     def latest_version(self) -> int | None:
-        """The last committed version, or ``None`` for a table never written."""
+        """The last committed version, or ``None`` for a table never committed."""
         try:
             log = self.spark.read.schema(S.COUNTER_LOG).parquet(self._log_path())
             row = log.agg(F.max("version").alias("v")).first()
@@ -171,39 +175,76 @@ class CounterTable:
             return None
         return None if row is None or row["v"] is None else int(row["v"])
 
+    def current_path(self, part: str) -> str | None:
+        """Folder of ``part`` in the last committed version, or ``None``."""
+        version = self.latest_version()
+        return None if version is None else self.version_path(version, part)
+
+    def commit(self, parts: dict[str, Callable[[str], None]]) -> int:
+        """Write a new version: each part's writer gets its folder; then commit it."""
+        latest = self.latest_version()
+        version = 0 if latest is None else latest + 1
+        for part, write in parts.items():
+            write(self.version_path(version, part))
+        self.spark.createDataFrame([(version,)], S.COUNTER_LOG).write.mode("append").parquet(self._log_path())
+        return version
+
+
+# --- Versioned counter tables ---------------------------------------------------------------
+
+
+class CounterTable:
+    """A counter table that folds in delivery batches exactly once.
+
+    Each update commits a new snapshot (see :class:`SnapshotTable`) holding the counts
+    and the ids of every batch folded in so far. A rerun of an update, or of a
+    crashed one, starts again from the last committed snapshot, and batches already
+    folded in add nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], schema: StructType):
+        self.spark, self.keys, self.schema = spark, keys, schema
+        self.snapshots = SnapshotTable(spark, path)
+
+    def latest_version(self) -> int | None:
+        """The last committed version, or ``None`` for a table never written."""
+        return self.snapshots.latest_version()
+
     def read(self) -> DataFrame:
         """The counts of the last committed version (empty for a new table)."""
-        version = self.latest_version()
-        if version is None:
+        path = self.snapshots.current_path("counts")
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version, "counts"))
+        return self.spark.read.schema(self.schema).parquet(path)
 
-    def _applied(self, version: int | None) -> DataFrame:
+    def _applied(self) -> DataFrame:
         ids = StructType([StructField("batch_id", S.ARRIVALS["batch_id"].dataType, True)])
-        if version is None:
+        path = self.snapshots.current_path("applied")
+        if path is None:
             return self.spark.createDataFrame([], ids)
-        return self.spark.read.schema(ids).parquet(self._version_path(version, "applied"))
+        return self.spark.read.schema(ids).parquet(path)
 
-    def _commit(self, version: int, counts: DataFrame, applied: DataFrame) -> None:
-        counts.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._version_path(version, "counts"))
-        applied.write.mode("overwrite").parquet(self._version_path(version, "applied"))
-        entry = self.spark.createDataFrame([(version,)], S.COUNTER_LOG)
-        entry.write.mode("append").parquet(self._log_path())
+    def _commit(self, counts: DataFrame, applied: DataFrame) -> None:
+        self.snapshots.commit(
+            {
+                "counts": lambda p: counts.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(p),
+                "applied": lambda p: applied.write.mode("overwrite").parquet(p),
+            }
+        )
 
     def initialize(self, counts: DataFrame) -> None:
         """Start a new table from existing counts, with no batches folded in."""
         if self.latest_version() is not None:
-            raise ValueError(f"counter table {self.path} already exists")
-        self._commit(0, counts, self._applied(None))
+            raise ValueError(f"counter table {self.snapshots.path} already exists")
+        self._commit(counts, self._applied())
 
-    def apply(self, arrivals: DataFrame, count) -> None:
+    def apply(self, arrivals: DataFrame, count: Callable[[DataFrame], DataFrame]) -> None:
         """Fold in the batches of ``arrivals`` (by ``batch_id``) not folded in yet.
 
         ``count`` turns arrival rows into counts with this table's keys.
         """
-        version = self.latest_version()
-        applied = self._applied(version)
+        applied = self._applied()
         fresh = arrivals.join(applied, "batch_id", "left_anti")
         merged = merge_counts(self.read(), count(fresh), self.keys)
         now_applied = applied.unionByName(fresh.select("batch_id")).distinct()
-        self._commit(0 if version is None else version + 1, merged, now_applied)
+        self._commit(merged, now_applied)

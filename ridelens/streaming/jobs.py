@@ -2,24 +2,33 @@
 
 Counters and reports are streaming aggregations: Spark's state store keeps one
 row per key (bounded by the key space, not by the number of trips), and each
-micro-batch overwrites the output tables with the complete, current result. A
-replayed micro-batch rewrites the same tables, so the sinks are idempotent and
-the checkpoint makes a restart neither skip nor recount a batch. No watermark
-is set: a trip counts in its own date however late it arrives.
+micro-batch commits the complete, current result as a new snapshot of the output
+table (see :class:`SnapshotTable`), so readers always see a whole table. A
+replayed micro-batch commits the same result again, so the sinks are idempotent
+and the checkpoint makes a restart neither skip nor recount a batch. No
+watermark is set: a trip counts in its own date however late it arrives.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from ridelens import schema as S
 from ridelens.functions.calendar import with_calendar
 from ridelens.functions.measures import trip_count
 from ridelens.operators.counters import counter_rows
 from ridelens.operators.reports import report_rollup, report_rows
-from ridelens.sources.store import write_counter_tables, write_reports
+from ridelens.sources.store import SnapshotTable, read_counter_rows, read_stored_reports, write_counter_tables, write_reports
+
+# Parts of the snapshots the streams commit.
+COUNTS = "counts"
+COUNTERS = "counters"
+REPORTS = "reports"
 
 
 def read_arrival_stream(
@@ -50,13 +59,27 @@ def _run(query_writer, checkpoint: str, available_now: bool, processing_time: st
     return writer.start()
 
 
-def _overwrite(path: str):
+def _commit_each_batch(table: str, part: str, write_part: Callable[[DataFrame, str], None]):
+    """A micro-batch handler committing each batch's output as a new snapshot of ``table``."""
+
     def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        SnapshotTable(batch.sparkSession, table).commit({part: lambda path: write_part(batch, path)})
 
     return write
 
 
+def _parquet(batch: DataFrame, path: str) -> None:
+    batch.write.mode("overwrite").parquet(path)
+
+
+def read_snapshot(spark: SparkSession, table: str, part: str, schema: StructType, format: str = "parquet") -> DataFrame:
+    """The last committed ``part`` of a stream's output ``table`` (empty before the first commit)."""
+    path = SnapshotTable(spark, table).current_path(part)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(format).load(path).select(*schema.fieldNames())
+
+
 def stream_trips_by_hour(
     spark: SparkSession,
     source: str,
@@ -69,7 +92,7 @@ def stream_trips_by_hour(
 ) -> StreamingQuery:
     """Keep the (city, date, hour) counter table at ``table`` current."""
     counts = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern).groupBy(*S.HOUR_KEYS).agg(trip_count())
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_commit_each_batch(table, COUNTS, _parquet))
     return _run(writer, checkpoint, available_now, processing_time)
 
 
@@ -86,7 +109,7 @@ def stream_trips_by_zone(
     """Keep the (city, zone) departure counter table at ``table`` current."""
     arrivals = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern)
     counts = arrivals.groupBy("city", F.col("zone_start").alias("zone")).agg(trip_count())
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_commit_each_batch(table, COUNTS, _parquet))
     return _run(writer, checkpoint, available_now, processing_time)
 
 
@@ -106,10 +129,7 @@ def stream_counters(
     micro-batch.
     """
     rows = counter_rows(read_arrival_stream(spark, source, max_files_per_trigger, file_pattern))
-
-    def write(batch: DataFrame, _epoch: int) -> None:
-        write_counter_tables(batch, counters_root)
-
+    write = _commit_each_batch(counters_root, COUNTERS, write_counter_tables)
     writer = rows.writeStream.outputMode("complete").foreachBatch(write)
     return _run(writer, checkpoint, available_now, processing_time)
 
@@ -131,9 +151,7 @@ def stream_reports(
     """
     rollup = report_rollup(read_arrival_stream(spark, source, max_files_per_trigger, file_pattern))
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        write_reports(report_rows(batch), report_root)
-
+    write = _commit_each_batch(report_root, REPORTS, lambda batch, path: write_reports(report_rows(batch), path))
     writer = rollup.writeStream.outputMode("complete").foreachBatch(write)
     return _run(writer, checkpoint, available_now, processing_time)
 
@@ -162,3 +180,19 @@ def stream_ingest_trips(
 def read_streamed_store(spark: SparkSession, store: str) -> DataFrame:
     """The committed rows of a store written by :func:`stream_ingest_trips`."""
     return spark.read.schema(S.STREAMED_TRIPS).parquet(store)
+
+
+def read_streamed_counters(spark: SparkSession, counters_root: str) -> DataFrame:
+    """Both counter tables last committed by :func:`stream_counters`, tagged by ``counter``."""
+    path = SnapshotTable(spark, counters_root).current_path(COUNTERS)
+    if path is None:
+        return spark.createDataFrame([], S.COUNTER_ROWS)
+    return read_counter_rows(spark, path)
+
+
+def read_streamed_reports(spark: SparkSession, report_root: str) -> DataFrame:
+    """The five reports last committed by :func:`stream_reports`, in long form."""
+    path = SnapshotTable(spark, report_root).current_path(REPORTS)
+    if path is None:
+        return spark.createDataFrame([], S.REPORT_ROWS)
+    return read_stored_reports(spark, path)

@@ -171,3 +171,18 @@ def test_every_report_is_served_stored_or_live(spark, mixed, scratch):
         jobs.serve_report(spark, root, "top_zones", golden, limit=-1)
     live = jobs.serve_report(spark, f"{scratch}/none", "avg_distance", golden)
     assert live.collect() == reports.city_stats(golden, order_by="trip_count", half_even=True).collect()
+
+
+def test_snapshot_hides_an_uncommitted_write(spark, scratch):
+    table = store.SnapshotTable(spark, f"{scratch}/snap")
+    assert table.latest_version() is None and table.current_path("data") is None
+    first = trips(spark, GOLDEN)
+    table.commit({"data": lambda p: first.write.parquet(p)})
+    # A write that dies before its commit: the next version's folder is partly there.
+    partial = table.version_path(1, "data")
+    first.limit(1).write.parquet(partial)
+    assert table.latest_version() == 0
+    assert spark.read.parquet(table.current_path("data")).count() == len(GOLDEN)
+    second = trips(spark, GOLDEN + DIRTY)
+    assert table.commit({"data": lambda p: second.write.mode("overwrite").parquet(p)}) == 1
+    assert spark.read.parquet(table.current_path("data")).count() == len(GOLDEN + DIRTY)

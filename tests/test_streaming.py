@@ -11,7 +11,6 @@ import pytest
 from ridelens import schema as S
 from ridelens.operators import counters, reports
 from ridelens.plans.jobs import delivered_as_trips
-from ridelens.sources.store import read_counter_rows, read_stored_reports
 from ridelens.sources.tables import read_arrivals, table_path
 from ridelens.streaming import jobs as streaming
 from tests.compare import assert_same_rows, spark_rows
@@ -57,7 +56,7 @@ def test_hour_counter_survives_restart(spark, small_dir, arrivals_file, landing,
         lambda n: streaming.stream_trips_by_hour(spark, landing, table, ckpt, max_files_per_trigger=n),
         arrivals_file, landing,
     )
-    got = spark.read.schema(S.HOUR_COUNTERS).parquet(table)
+    got = streaming.read_snapshot(spark, table, streaming.COUNTS, S.HOUR_COUNTERS)
     assert_same_rows(spark_rows(got), spark_rows(counters.arrivals_by_hour(_arrivals(spark, small_dir))))
 
 
@@ -67,7 +66,7 @@ def test_zone_counter_survives_restart(spark, small_dir, arrivals_file, landing,
         lambda n: streaming.stream_trips_by_zone(spark, landing, table, ckpt, max_files_per_trigger=n),
         arrivals_file, landing,
     )
-    got = spark.read.schema(S.ZONE_COUNTERS).parquet(table)
+    got = streaming.read_snapshot(spark, table, streaming.COUNTS, S.ZONE_COUNTERS)
     assert_same_rows(spark_rows(got), spark_rows(counters.trips_by_zone(_arrivals(spark, small_dir))))
 
 
@@ -78,7 +77,7 @@ def test_both_counters_from_one_stream(spark, small_dir, arrivals_file, landing,
         arrivals_file, landing,
     )
     batch = counters.counter_rows(delivered_as_trips(_arrivals(spark, small_dir)))
-    assert_same_rows(spark_rows(read_counter_rows(spark, root)), spark_rows(batch))
+    assert_same_rows(spark_rows(streaming.read_streamed_counters(spark, root)), spark_rows(batch))
 
 
 def test_ingest_stores_each_arrival_once(spark, small_dir, arrivals_file, landing, scratch):
@@ -101,4 +100,4 @@ def test_reports_equal_batch_reports(spark, small_dir, arrivals_file, landing, s
         arrivals_file, landing,
     )
     batch = reports.all_reports(delivered_as_trips(_arrivals(spark, small_dir)))
-    assert_same_rows(spark_rows(read_stored_reports(spark, root)), spark_rows(batch))
+    assert_same_rows(spark_rows(streaming.read_streamed_reports(spark, root)), spark_rows(batch))
