@@ -19,7 +19,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ridelens import schema as S
 from ridelens.functions.params import optional_text
 from ridelens.operators.counters import merge_counts
-from ridelens.operators.reports import REPORT_COLUMNS, order_report, report_from_rows
+from ridelens.operators.reports import REPORT_COLUMNS, order_report
 
 CITY_PART = "city_part"
 STORE_SCHEMA = StructType([*S.TRIPS.fields, StructField(CITY_PART, StringType(), True)])
