@@ -45,12 +45,13 @@ def write_trips(trips: DataFrame, path: str, mode: str = "append", format: str =
 def write_trip_store(trips: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write trips laid out by city and date; ``mode="append"`` adds files only.
 
-    The range shuffle spreads a hot city over many tasks by date, so no task holds
-    a whole city.
+    The range shuffle's key runs down to the trip time, so its sampled bounds can
+    split even one hot city's single day over many tasks; every file still covers
+    one narrow, contiguous stretch of dates.
     """
     laid = trips.select(*S.TRIP_COLUMNS, city_partition(F.col("city")).alias(CITY_PART))
     (
-        laid.repartitionByRange(CITY_PART, "date")
+        laid.repartitionByRange(CITY_PART, "date", "timestamp")
         .sortWithinPartitions(CITY_PART, "date", "hour", "timestamp")
         .write.mode(mode)
         .partitionBy(CITY_PART)
