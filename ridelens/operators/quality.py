@@ -6,7 +6,7 @@ every delivery counts, including redeliveries and trips loaded again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import broadcast_if_small
@@ -20,14 +20,15 @@ def delivery_batch_quality(arrivals: DataFrame, trips: DataFrame) -> DataFrame:
     """Per delivery batch: arrivals, redeliveries, trips already stored, late and very late
     event times, and arrivals without an event time.
 
-    A redelivery is an arrival whose trip came in an earlier arrival; finding them
-    shuffles the arrivals by trip id. The store is only semi-joined with the
+    A redelivery is an arrival whose trip came in an earlier arrival: its id is above
+    the trip's first arrival id, a per-trip minimum aggregated map-side, so a trip
+    delivered very many times is no hot spot. The store is only semi-joined with the
     delivered trip ids (broadcast when a delivery holds few enough of them), so just
     the store's matching ids move, never its rows.
     """
-    first_seen = F.row_number().over(Window.partitionBy("trip_id").orderBy("arrival_id"))
-    flagged = arrivals.select(
-        "batch_id", "trip_id", "arrived_at", "timestamp", (first_seen > 1).alias("redelivered")
+    first = arrivals.groupBy("trip_id").agg(F.min("arrival_id").alias("_first"))
+    flagged = arrivals.join(first, "trip_id").select(
+        "batch_id", "trip_id", "arrived_at", "timestamp", (F.col("arrival_id") > F.col("_first")).alias("redelivered")
     )
     delivered_ids = broadcast_if_small(arrivals.select("trip_id").distinct())
     known = trips.select("trip_id").join(delivered_ids, "trip_id", "left_semi").distinct()
