@@ -25,7 +25,7 @@ BAD_TIMESTAMP = "bad_timestamp"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
 PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # A decimal number written as text, with a point and never a comma.
-DECIMAL_TEXT_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?\d+\.\d+$"
 EPOCH = "1970-01-01 00:00:00"
 
 
