@@ -7,7 +7,7 @@ over a struct that encodes the tie rule, never by sorting and taking a row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.measures import distance_count, distance_total, rounded_mean, trip_count
@@ -129,17 +129,15 @@ def kpi_summary_from(city_hour: DataFrame, city: str | None = None) -> DataFrame
     is scanned once for all five figures.
     """
     city = optional_text(city)
-    summary = _summary(_city_level(city_hour))
-    chosen = city_hour if city is None else city_hour.where(F.col("city") == F.lit(city))
-    peak = _peak(chosen.groupBy("hour").agg(F.sum("trip_count").alias("trip_count")))
-    # Both sides hold exactly one row.
-    return summary.crossJoin(peak.select("peak_hour")).select(
-        "total_trips",
-        "city_count",
-        "mean_distance",
-        "peak_hour",
+    summary = _summary(_city_level(city_hour)).select(
+        "total_trips", "city_count", "mean_distance", F.lit(None).cast("int").alias("peak_hour"),
         F.col("_top.city").alias("top_city"),
     )
+    chosen = city_hour if city is None else city_hour.where(F.col("city") == F.lit(city))
+    peak = _peak(chosen.groupBy("hour").agg(F.sum("trip_count").alias("trip_count"))).select("peak_hour")
+    # Two one-row results, each null where the other has a value, merged into one row.
+    both = summary.unionByName(peak, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in summary.columns])
 
 
 def peak_hour_by_city(trips: DataFrame) -> DataFrame:
@@ -167,7 +165,7 @@ def dashboard_kpis_from(city_hour: DataFrame) -> DataFrame:
     """:func:`dashboard_kpis_by_city` from the (city, hour) aggregate of :func:`city_hour_groups`."""
     summary = _summary(_city_level(city_hour)).select(
         "total_trips", "city_count", "mean_distance", F.col("_top.city").alias("top_city")
-    )
+    ).first()
     best = F.max(F.struct("trip_count", F.col("hour").isNotNull().alias("known"), "hour"))
     per_city = (
         city_hour.where(F.col("city").isNotNull() & (F.col("city") != ""))
@@ -178,18 +176,22 @@ def dashboard_kpis_from(city_hour: DataFrame) -> DataFrame:
     overall = _peak(city_hour.groupBy("hour").agg(F.sum("trip_count").alias("trip_count"))).select(
         F.lit(None).cast("string").alias("selected_city"), "peak_hour"
     )
-    # The summary is one row; joining it to every choice is a broadcast of that row.
-    return per_city.unionByName(overall).crossJoin(F.broadcast(summary)).select(
-        "selected_city", "total_trips", "city_count", "mean_distance", "peak_hour", "top_city"
+    # The summary is one row, fetched once and added to every choice as constants.
+    return per_city.unionByName(overall).select(
+        "selected_city",
+        F.lit(summary["total_trips"]).cast("long").alias("total_trips"),
+        F.lit(summary["city_count"]).cast("long").alias("city_count"),
+        F.lit(summary["mean_distance"]).cast("double").alias("mean_distance"),
+        "peak_hour",
+        F.lit(summary["top_city"]).cast("string").alias("top_city"),
     )
 
 
 def zone_shares(trips: DataFrame, limit: int = DEFAULT_TOP_ZONES) -> DataFrame:
     """The busiest ``limit`` zones with each one's share of their total (shares sum to 1)."""
     shown = top_zones(trips, check_limit(limit))
-    total = shown.agg(F.sum("trip_count").alias("_shown_total"))
-    return (
-        shown.crossJoin(F.broadcast(total))
-        .select("zone", "trip_count", (F.col("trip_count") / F.col("_shown_total")).alias("share"))
-        .orderBy(F.col("trip_count").desc(), F.col("zone").asc())
+    # The shown rows are a top-k, already gathered in one partition: a window over all of them.
+    total = F.sum("trip_count").over(Window.partitionBy())
+    return shown.select("zone", "trip_count", (F.col("trip_count") / total).alias("share")).orderBy(
+        F.col("trip_count").desc(), F.col("zone").asc()
     )

@@ -201,12 +201,13 @@ def _zone_answers(rolled: DataFrame, requests: DataFrame) -> DataFrame:
     zones = rolled.where(F.col("series") == "zones").select("zone", "trip_count")
     # One row per distinct zone label: ranking them in one partition is bounded work.
     ranked = zones.withColumn("rn", F.row_number().over(Window.orderBy(*order)))
-    n_zones = zones.agg(F.count(F.lit(1)).cast("int").alias("_n_zones"))
+    # Pages never reach past the last zone, so no request explodes beyond the ranking.
+    n_zones = zones.count()
     asked = requests.where(F.col("endpoint") == TOP_ZONES).select(
         "request_id", "endpoint", _zones_limit().alias("limit")
     ).where(F.col("limit") >= 0)
-    wanted = asked.crossJoin(F.broadcast(n_zones)).select(
-        "request_id", "endpoint", _page_numbers(F.least(F.col("limit"), F.col("_n_zones"))).alias("rn")
+    wanted = asked.select(
+        "request_id", "endpoint", _page_numbers(F.least(F.col("limit"), F.lit(n_zones))).alias("rn")
     )
     # As for the listing, the exploded requests are joined by sort-merge, never broadcast.
     return wanted.hint("merge").join(ranked, "rn").drop("rn")
