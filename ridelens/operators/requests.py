@@ -82,15 +82,15 @@ def _shape_keys(asked: DataFrame) -> dict[str, DataFrame]:
     return {shape: asked.where(_keys_present(shape)).select(*keys).distinct() for shape, keys in SHAPES.items()}
 
 
-def _candidates(trips: DataFrame, asked: DataFrame) -> DataFrame:
-    """The first LISTING_MAX trips in listing order of every group some request asks for,
+def _candidates(trips: DataFrame, asked: DataFrame, page_max: int = LISTING_MAX) -> DataFrame:
+    """The first ``page_max`` trips in listing order of every group some request asks for,
     numbered ``rn``, with the group as (by_city, by_date, city_key, date_key).
 
     One small count per (city, date, day), checkpointed, bounds every group's page in
     time (see :func:`first_page_bounds`). A single scan of the trips then keeps, for
     each group, only rows before its bound; the bounds join by key as broadcasts when
     few groups are asked for. Ranking is one window group limit, which keeps at most
-    LISTING_MAX rows per group and task before the shuffle, so a hot group moves no
+    ``page_max`` rows per group and task before the shuffle, so a hot group moves no
     more rows than a cold one.
     """
     columns = trips.select("trip_id", "city", "date", "timestamp")
@@ -104,11 +104,11 @@ def _candidates(trips: DataFrame, asked: DataFrame) -> DataFrame:
     rows = columns
     for shape, cols in SHAPES.items():
         asked_keys = broadcast_when(keys[shape], sizes[shape])
-        bounds = first_page_bounds(counts.join(asked_keys, list(cols), "left_semi"), cols, LISTING_MAX).select(
+        bounds = first_page_bounds(counts.join(asked_keys, list(cols), "left_semi"), cols, page_max).select(
             *cols, F.lit(True).alias(f"_in_{shape}"), F.col("_until").alias(f"_until_{shape}")
         )
         rows = rows.join(broadcast_when(bounds, sizes[shape]), list(cols), "left")
-    overall = first_page_bounds(counts, (), LISTING_MAX).first()
+    overall = first_page_bounds(counts, (), page_max).first()
     overall_until = None if overall is None else overall["_until"]
 
     def member(shape: str | None, by_city: bool, by_date: bool) -> Column:
@@ -133,7 +133,7 @@ def _candidates(trips: DataFrame, asked: DataFrame) -> DataFrame:
     ).select("trip_id", "timestamp", "g.*")
     by = ("by_city", "by_date", "city_key", "date_key")
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*listing_order()))
-    return exploded.withColumn("rn", rank).where(F.col("rn") <= LISTING_MAX).select(*by, "rn", "trip_id")
+    return exploded.withColumn("rn", rank).where(F.col("rn") <= page_max).select(*by, "rn", "trip_id")
 
 
 def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:

@@ -5,9 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from ridelens.operators import filters, kpis, reports
-from ridelens.operators.requests import answer_listing_requests, answer_stats_requests, reject_invalid_requests
+from ridelens.operators.requests import (
+    _candidates,
+    answer_listing_requests,
+    answer_stats_requests,
+    reject_invalid_requests,
+)
 from ridelens.schema import API_REQUESTS
 from tests.compare import assert_same_rows, spark_rows
 from tests.fixtures import DIRTY, GOLDEN, trips
@@ -98,3 +105,42 @@ def test_listing_groups_without_times(spark):
     )
     got = sorted(spark_rows(answer_listing_requests(log, trips(spark, store_rows))))
     assert got == [(1, 1, "q1"), (1, 2, "q2"), (2, 1, "r1"), (2, 2, "q1"), (3, 1, "r1")]
+
+
+# Made-up trips crowded into few days, so that small pages end early and are bounded.
+PAGE_TRIPS = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "c", "d", "e", "f", "g"]),
+        st.sampled_from(["Q", "R", "", None]),
+        st.sampled_from([None, "2025-01-01 07:00:00", "2025-01-01 09:00:00", "2025-01-02 07:00:00",
+                         "2025-01-02 23:00:00", "2025-01-05 12:00:00"]),
+    ),
+    max_size=30,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(raw=PAGE_TRIPS)
+def test_bounded_pages_match_brute_force(spark, raw):
+    rows = [(tid, "u", city, "Z01", "Z01", 1.0, 1.0, ts) for tid, city, ts in raw]
+    store = trips(spark, rows)
+    groups = [(None, None), ("Q", None), ("R", None), (None, "2025-01-01"), (None, "2025-01-02"),
+              ("Q", "2025-01-02"), ("R", "2025-01-01")]
+    asked = spark.createDataFrame(
+        [(i, c, d, 3) for i, (c, d) in enumerate(groups)], "request_id long, city string, date string, limit int"
+    )
+    got = {(r.by_city, r.by_date, r.city_key, r.date_key, r.rn): r.trip_id
+           for r in _candidates(store, asked, page_max=3).collect()}
+    expected = {}
+    for c, d in groups:
+        kept = [r for r in rows if (c is None or r[2] == c) and (d is None or (r[7] or "")[:10] == d)]
+        kept.sort(key=lambda r: (r[7] is None, r[7] or "", r[0]))
+        for i, r in enumerate(kept[:3]):
+            expected[(c is not None, d is not None, c or "", d or "", i + 1)] = r[0]
+    assert {k: v for k, v in got.items()} == expected or _same_up_to_ties(got, expected, rows)
+
+
+def _same_up_to_ties(got, expected, rows):
+    # Rows equal in (time, trip id) are interchangeable copies: compare the (time, id) seen at each rank.
+    times = {r[0]: r[7] for r in rows}
+    return {k: (times[v], v) for k, v in got.items()} == {k: (times[v], v) for k, v in expected.items()}
