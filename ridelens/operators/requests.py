@@ -67,6 +67,8 @@ def _page_numbers(limit: Column) -> Column:
     return F.explode(F.when(limit >= 1, F.sequence(F.lit(1), limit)).otherwise(F.array().cast("array<int>")))
 
 
+# Scan tasks whose pages are merged together at the first level of the page ranking.
+PAGE_SPREAD = 256
 # Listing page groups: a request filters by city, by date, by both, or not at all.
 SHAPES = {"city_date": ("city", "date"), "city": ("city",), "date": ("date",)}
 
@@ -89,9 +91,11 @@ def _candidates(trips: DataFrame, asked: DataFrame, page_max: int = LISTING_MAX)
     One small count per (city, date, day), checkpointed, bounds every group's page in
     time (see :func:`first_page_bounds`). A single scan of the trips then keeps, for
     each group, only rows before its bound; the bounds join by key as broadcasts when
-    few groups are asked for. Ranking is one window group limit, which keeps at most
-    ``page_max`` rows per group and task before the shuffle, so a hot group moves no
-    more rows than a cold one.
+    few groups are asked for. Ranking is a two-level tree of window group limits:
+    first within (group, scan task modulo ``PAGE_SPREAD``), then within the group, and
+    each level keeps at most ``page_max`` rows per group and task before its shuffle.
+    A hot group whose rows all fall before its bound therefore reaches its last task
+    as at most ``PAGE_SPREAD`` pages, not one page from every scan task.
     """
     columns = trips.select("trip_id", "city", "date", "timestamp")
     counts = checkpointed(day_counts(columns, ("city", "date")))
@@ -132,8 +136,11 @@ def _candidates(trips: DataFrame, asked: DataFrame, page_max: int = LISTING_MAX)
         "trip_id", "timestamp", F.explode(F.filter(groups, lambda g: g.isNotNull())).alias("g")
     ).select("trip_id", "timestamp", "g.*")
     by = ("by_city", "by_date", "city_key", "date_key")
+    spread = F.pmod(F.spark_partition_id(), F.lit(PAGE_SPREAD))
+    first_rank = F.row_number().over(Window.partitionBy(*by, "_spread").orderBy(*listing_order()))
+    near_pages = exploded.withColumn("_spread", spread).withColumn("_r", first_rank).where(F.col("_r") <= page_max)
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*listing_order()))
-    return exploded.withColumn("rn", rank).where(F.col("rn") <= page_max).select(*by, "rn", "trip_id")
+    return near_pages.withColumn("rn", rank).where(F.col("rn") <= page_max).select(*by, "rn", "trip_id")
 
 
 def answer_listing_requests(requests: DataFrame, trips: DataFrame) -> DataFrame:
