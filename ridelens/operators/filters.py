@@ -11,6 +11,8 @@ from ridelens.schema import TRIP_COLUMNS
 # The listing returns at most this many rows per call.
 LISTING_MAX = 1000
 LISTING_DEFAULT = 100
+# Scan tasks whose pages are merged together before the final top-k of a listing.
+PAGE_SPREAD = 256
 
 
 def listing_order() -> tuple[Column, Column]:
@@ -74,7 +76,9 @@ def list_trips(
     ``limit`` must lie in 0..1000 (``ValueError`` otherwise). The page is found in
     two steps: a count per day bounds the time of its last row (see
     :func:`first_page_bounds`), then only rows before that bound are read, pushed
-    into the scan, and sorted as a distributed top-k.
+    into the scan, and ranked. Ranking first keeps one page per group of
+    ``PAGE_SPREAD`` scan tasks, then takes the top-k of those pages, so even a page
+    whose day holds most of the data is merged from a bounded number of pages.
     """
     limit = check_limit(limit, LISTING_MAX)
     kept = filter_trips(trips, city, date)
@@ -82,6 +86,9 @@ def list_trips(
         bound = first_page_bounds(day_counts(kept), (), limit).first()
         if bound is not None and bound["_until"] is not None:
             kept = kept.where(F.col("timestamp") < F.lit(bound["_until"]))
+        spread = F.pmod(F.spark_partition_id(), F.lit(PAGE_SPREAD))
+        first_rank = F.row_number().over(Window.partitionBy("_spread").orderBy(*listing_order()))
+        kept = kept.withColumn("_spread", spread).withColumn("_r", first_rank).where(F.col("_r") <= limit)
     page = kept.orderBy(*listing_order()).limit(limit)
     # Numbering at most LISTING_MAX rows in one partition is bounded work.
     row_no = F.row_number().over(Window.orderBy(*listing_order())).cast("int")

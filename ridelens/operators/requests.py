@@ -17,6 +17,7 @@ from ridelens.functions.measures import trip_count
 from ridelens.operators.filters import (
     LISTING_DEFAULT,
     LISTING_MAX,
+    PAGE_SPREAD,
     day_counts,
     first_page_bounds,
     listing_order,
@@ -67,8 +68,6 @@ def _page_numbers(limit: Column) -> Column:
     return F.explode(F.when(limit >= 1, F.sequence(F.lit(1), limit)).otherwise(F.array().cast("array<int>")))
 
 
-# Scan tasks whose pages are merged together at the first level of the page ranking.
-PAGE_SPREAD = 256
 # Listing page groups: a request filters by city, by date, by both, or not at all.
 SHAPES = {"city_date": ("city", "date"), "city": ("city",), "date": ("date",)}
 
