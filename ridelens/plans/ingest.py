@@ -114,9 +114,7 @@ READ_REPORT_SQL = DAILY_COUNTS_SQL
 def import_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the document export into a trip store and quarantine; return each document's status."""
     layout = jobs.StoreLayout(run_dir(spark, "import"))
-    docs = _documents(spark, data_dir)
-    jobs.import_documents(docs, layout.trips, layout.quarantine)
-    return documents.import_trip_documents(docs)
+    return jobs.import_documents(_documents(spark, data_dir), layout.trips, layout.quarantine).documents
 
 
 def quarantine_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ from ridelens.operators.reports import (
 )
 from ridelens.operators.rollup import tagged_rollup
 from ridelens.schema import REPORT_SCHEMAS
-from ridelens.sources.documents import accepted_trips, parse_trip_documents, quarantine_trip_documents
+from ridelens.sources.documents import accepted_trips, import_status, parse_trip_documents
 from ridelens.sources.store import (
     counter_path,
     read_stored_report,
@@ -217,20 +217,31 @@ def serve_daily_report(spark: SparkSession, report_root: str, trips: DataFrame,
     return serve_report(spark, report_root, "daily", trips, city)
 
 
-def import_documents(documents: DataFrame, store: str, quarantine: str) -> DataFrame:
+@dataclass(frozen=True)
+class ImportResult:
+    """What one document import did: counts, and every document's status."""
+
+    imported: int
+    quarantined: int
+    documents: DataFrame
+
+
+def import_documents(documents: DataFrame, store: str, quarantine: str) -> ImportResult:
     """Append readable documents to the trip store and rejected ones to the quarantine.
 
-    The export is parsed once per output rather than cached: caching a whole export
-    with its raw bodies would spill far more than a second parse costs. Each run's
-    rejects go to their own folder, ``<quarantine>/import=<id>``, so the quarantine
-    keeps every run and this run's count is read from its folder. Returns one row
-    with the numbers of imported and quarantined documents.
+    The export is parsed once and the typed result checkpointed to the shared folder,
+    raw bodies kept only for rejected documents; the store append (whose range
+    shuffle samples its input first), the quarantine and the counts all read that.
+    Each run's rejects go to their own folder, ``<quarantine>/import=<id>``, so the
+    quarantine keeps every run.
     """
-    spark = documents.sparkSession
-    write_trip_store(accepted_trips(parse_trip_documents(documents)), store, mode="append")
+    parsed = checkpointed(
+        parse_trip_documents(documents).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    )
+    write_trip_store(accepted_trips(parsed), store, mode="append")
     run = f"{quarantine.rstrip('/')}/import={uuid.uuid4().hex}"
-    quarantine_trip_documents(documents).write.mode("overwrite").parquet(run)
-    quarantined = spark.read.schema(S.QUARANTINE).parquet(run).count()
-    imported = documents.count() - quarantined
-    log.info("imported %d documents, quarantined %d", imported, quarantined)
-    return spark.createDataFrame([(imported, quarantined)], "imported long, quarantined long")
+    parsed.where(F.col("reason").isNotNull()).select(*S.QUARANTINE.fieldNames()).write.mode("overwrite").parquet(run)
+    ok = F.col("reason").isNull()
+    counts = parsed.agg(F.count(F.when(ok, 1)).alias("ok"), F.count(F.when(~ok, 1)).alias("rejected")).first()
+    log.info("imported %d documents, quarantined %d", counts["ok"], counts["rejected"])
+    return ImportResult(counts["ok"], counts["rejected"], import_status(parsed))

@@ -79,12 +79,22 @@ def _read_field(doc: Column, field: StructField) -> Column:
     raise TypeError(f"no reader for {field.dataType.simpleString()} field {field.name}")
 
 
+def _spread_for_parsing(documents: DataFrame) -> DataFrame:
+    """The documents over at least as many partitions as the cluster has cores.
+
+    Parsing is CPU-bound, and a small export often arrives as a single file split;
+    a large export already comes in many splits and is left as it is.
+    """
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+
+
 def parse_trip_documents(documents: DataFrame) -> DataFrame:
     """Every document with its first failing check (``reason``, null when readable),
     its raw ``body`` and the trip fields of the declared ``TRIP_DOCUMENT`` schema,
     calendar columns recomputed from the time.
     """
-    parsed = documents.select("doc_id", "body", F.try_parse_json("body").alias("_v"))
+    parsed = _spread_for_parsing(documents).select("doc_id", "body", F.try_parse_json("body").alias("_v"))
     doc = F.col("_v")
     fields = {f.name: _read_field(doc, f) for f in TRIP_DOCUMENT.fields}
     trip_id = F.variant_get(doc, "$.trip_id", "variant")
@@ -104,7 +114,11 @@ def parse_trip_documents(documents: DataFrame) -> DataFrame:
 
 def import_trip_documents(documents: DataFrame) -> DataFrame:
     """One row per document: ``status`` 'ok' with its typed trip, or 'rejected' with nulls."""
-    parsed = parse_trip_documents(documents)
+    return import_status(parse_trip_documents(documents))
+
+
+def import_status(parsed: DataFrame) -> DataFrame:
+    """:func:`import_trip_documents` from the rows of :func:`parse_trip_documents`."""
     ok = F.col("reason").isNull()
     return parsed.select(
         "doc_id",

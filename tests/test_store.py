@@ -144,8 +144,9 @@ def test_import_job_writes_store_and_quarantine(spark, scratch):
         [("1", '{"trip_id": "a", "city": "X", "timestamp": "2025-01-01 10:00:00"}'), ("2", "[1, 2]")],
         S.TRIP_DOCUMENTS,
     )
-    summary = jobs.import_documents(docs, f"{scratch}/trips", f"{scratch}/quarantine").collect()[0]
-    assert (summary.imported, summary.quarantined) == (1, 1)
+    result = jobs.import_documents(docs, f"{scratch}/trips", f"{scratch}/quarantine")
+    assert (result.imported, result.quarantined) == (1, 1)
+    assert sorted((r.doc_id, r.status) for r in result.documents.collect()) == [("1", "ok"), ("2", "rejected")]
     assert [r.trip_id for r in store.read_trip_store(spark, f"{scratch}/trips").collect()] == ["a"]
     q = spark.read.schema(S.QUARANTINE).parquet(f"{scratch}/quarantine").collect()
     assert [(r.doc_id, r.reason, r.body) for r in q] == [("2", "not_json_object", "[1, 2]")]
