@@ -181,9 +181,13 @@ class SnapshotTable:
         version = self.latest_version()
         return None if version is None else self.version_path(version, part)
 
-    def commit(self, parts: dict[str, Callable[[str], None]]) -> int:
-        """Write a new version: each part's writer gets its folder; then commit it."""
-        latest = self.latest_version()
+    def commit(self, parts: dict[str, Callable[[str], None]], after: int | None = -1) -> int:
+        """Write a new version: each part's writer gets its folder; then commit it.
+
+        ``after`` is the last committed version when the caller already read it
+        (``None`` for none); by default the log is read.
+        """
+        latest = self.latest_version() if after == -1 else after
         version = 0 if latest is None else latest + 1
         for part, write in parts.items():
             write(self.version_path(version, part))
@@ -211,41 +215,42 @@ class CounterTable:
         """The last committed version, or ``None`` for a table never written."""
         return self.snapshots.latest_version()
 
-    def read(self) -> DataFrame:
+    def read(self, version: int | None = -1) -> DataFrame:
         """The counts of the last committed version (empty for a new table)."""
-        path = self.snapshots.current_path("counts")
-        if path is None:
+        version = self.latest_version() if version == -1 else version
+        if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(self.snapshots.version_path(version, "counts"))
 
-    def _applied(self) -> DataFrame:
+    def _applied(self, version: int | None) -> DataFrame:
         ids = StructType([StructField("batch_id", S.ARRIVALS["batch_id"].dataType, True)])
-        path = self.snapshots.current_path("applied")
-        if path is None:
+        if version is None:
             return self.spark.createDataFrame([], ids)
-        return self.spark.read.schema(ids).parquet(path)
+        return self.spark.read.schema(ids).parquet(self.snapshots.version_path(version, "applied"))
 
-    def _commit(self, counts: DataFrame, applied: DataFrame) -> None:
+    def _commit(self, counts: DataFrame, applied: DataFrame, after: int | None) -> None:
         self.snapshots.commit(
             {
                 "counts": lambda p: counts.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(p),
                 "applied": lambda p: applied.write.mode("overwrite").parquet(p),
-            }
+            },
+            after,
         )
 
     def initialize(self, counts: DataFrame) -> None:
         """Start a new table from existing counts, with no batches folded in."""
         if self.latest_version() is not None:
             raise ValueError(f"counter table {self.snapshots.path} already exists")
-        self._commit(counts, self._applied())
+        self._commit(counts, self._applied(None), None)
 
     def apply(self, arrivals: DataFrame, count: Callable[[DataFrame], DataFrame]) -> None:
         """Fold in the batches of ``arrivals`` (by ``batch_id``) not folded in yet.
 
         ``count`` turns arrival rows into counts with this table's keys.
         """
-        applied = self._applied()
+        version = self.latest_version()
+        applied = self._applied(version)
         fresh = arrivals.join(applied, "batch_id", "left_anti")
-        merged = merge_counts(self.read(), count(fresh), self.keys)
+        merged = merge_counts(self.read(version), count(fresh), self.keys)
         now_applied = applied.unionByName(fresh.select("batch_id")).distinct()
-        self._commit(merged, now_applied)
+        self._commit(merged, now_applied, version)
