@@ -133,6 +133,8 @@ def append_delivered(arrivals: DataFrame, store: str) -> None:
 
 # Every table a reload rewrites from the trips, as groupings of one rollup.
 STORE_GROUPINGS = {**REPORT_KEYS, **COUNTER_KEYS}
+# Names of the tables a reload writes, as it reports them.
+RELOADED_TABLES = ("trips", "trips_by_hour", "trips_by_zone", *REPORT_KEYS)
 
 
 def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
@@ -140,7 +142,10 @@ def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
 
     The new store is scanned once: counters and reports are groupings of one
     rollup, checkpointed (it is small) and written as two tables. Returns
-    (table_name, row_count) for every table written, counted on the stored tables.
+    (table_name, row_count) for every table written. The counts come from that
+    rollup, which holds exactly the written rows (one per group of each table; the
+    store's rows are the daily report's total), so the large store is not scanned
+    again to count it.
     """
     layout = StoreLayout(root)
     write_trip_store(trips, layout.trips, mode="overwrite")
@@ -151,19 +156,19 @@ def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
     counters = rolled.where(F.col("table").isin(*COUNTER_KEYS)).withColumnRenamed("table", "counter")
     write_counter_tables(counters, layout.counters)
     log.info("reloaded %s: store, both counters and the five reports", root)
-    tables = {
-        "trips": read_trip_store(spark, layout.trips),
-        "trips_by_hour": spark.read.schema(S.HOUR_COUNTERS).parquet(layout.hour_counters),
-        "trips_by_zone": spark.read.schema(S.ZONE_COUNTERS).parquet(layout.zone_counters),
-    }
-    for name in S.REPORT_NAMES:
-        tables[name] = read_stored_report(spark, layout.reports, name)
-    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-              for n, df in tables.items()]
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    table_names = F.when(F.col("table") == BY_HOUR, F.lit("trips_by_hour")).when(
+        F.col("table") == BY_ZONE, F.lit("trips_by_zone")
+    ).otherwise(F.col("table"))
+    per_table = rolled.groupBy(table_names.alias("table_name")).agg(F.count(F.lit(1)).alias("row_count"))
+    store_rows = rolled.where(F.col("table") == "daily").agg(
+        F.lit("trips").alias("table_name"), F.coalesce(F.sum("trip_count"), F.lit(0)).cast("long").alias("row_count")
+    )
+    # Every written table gets a row, also an empty one.
+    written = spark.createDataFrame([(name,) for name in RELOADED_TABLES], "table_name string")
+    counted = store_rows.unionByName(per_table)
+    return written.join(counted, "table_name", "left").select(
+        "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")
+    )
 
 
 # Reports whose endpoint accepts a city filter; the others are always over all trips.

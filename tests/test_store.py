@@ -130,6 +130,11 @@ def test_load_is_repeatable(spark, scratch):
     assert store.read_trip_store(spark, layout.trips).count() == len(GOLDEN + DIRTY)
 
 
+def test_reload_of_nothing_reports_empty_tables(spark, scratch):
+    counts = dict(spark_rows(jobs.reload_store(spark, trips(spark, GOLDEN).limit(0), scratch)))
+    assert counts == {name: 0 for name in jobs.RELOADED_TABLES}
+
+
 def test_reload_replaces_everything(spark, mixed, scratch):
     jobs.reload_store(spark, trips(spark, GOLDEN), scratch).collect()
     counts = dict(spark_rows(jobs.reload_store(spark, mixed, scratch)))
