@@ -60,3 +60,14 @@ def test_per_group_limits_cut_before_the_shuffle(spark, small_dir):
 def test_no_python_in_plans(spark, small_dir, query):
     text = plan(query(spark, small_dir), "simple")
     assert not any(node in text for node in PYTHON_NODES)
+
+
+def test_listing_bound_reaches_the_scan(stored):
+    text = plan(filters.list_trips(stored, limit=10))
+    assert re.search(r"PushedFilters: \[[^\]]*LessThan\(timestamp,", text)
+
+
+def test_listing_pages_rank_in_two_levels(spark, small_dir):
+    text = plan(requests.answer_listing_requests(spark, small_dir), "simple")
+    assert len(re.findall(r"WindowGroupLimit \[[^\]]*_spread", text)) == 2
+    assert len(re.findall(r"WindowGroupLimit ", text)) == 4
