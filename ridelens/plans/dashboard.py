@@ -22,13 +22,13 @@ DEFAULT_CITY = "Vaudrelle"
 DEFAULT_DATE = "2025-03-14"
 
 
-def trips_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trips(spark, table_path(data_dir, "trips"))
 
 
 def read_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored trip row, unchanged, with the declared schema."""
-    return trips_of(spark, data_dir)
+    return _trips(spark, data_dir)
 
 
 READ_TRIPS_SQL = "SELECT * FROM trips"
@@ -50,21 +50,24 @@ FROM trip_arrivals
 
 
 def total_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.total_count(trips_of(spark, data_dir))
+    """Number of trips in the store."""
+    return reports.total_count(_trips(spark, data_dir))
 
 
 TOTAL_COUNT_SQL = "SELECT count(*) AS trip_count FROM trips"
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_counts(trips_of(spark, data_dir))
+    """Trips per stored date, date ascending."""
+    return reports.daily_counts(_trips(spark, data_dir))
 
 
 DAILY_COUNTS_SQL = "SELECT date, count(*) AS trip_count FROM trips GROUP BY date ORDER BY date"
 
 
 def daily_counts_city(spark: SparkSession, data_dir: str, city: str | None = DEFAULT_CITY) -> DataFrame:
-    return reports.daily_counts(trips_of(spark, data_dir), city)
+    """Trips per date for one city (exact match), date ascending."""
+    return reports.daily_counts(_trips(spark, data_dir), city)
 
 
 DAILY_COUNTS_CITY_SQL = f"""
@@ -74,14 +77,16 @@ GROUP BY date ORDER BY date
 
 
 def hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_counts(trips_of(spark, data_dir))
+    """Trips per hour of day over all dates, hour ascending."""
+    return reports.hourly_counts(_trips(spark, data_dir))
 
 
 HOURLY_COUNTS_SQL = "SELECT hour, count(*) AS trip_count FROM trips GROUP BY hour ORDER BY hour"
 
 
 def hourly_counts_city(spark: SparkSession, data_dir: str, city: str | None = DEFAULT_CITY) -> DataFrame:
-    return reports.hourly_counts(trips_of(spark, data_dir), city)
+    """Trips per hour of day for one city (exact match), hour ascending."""
+    return reports.hourly_counts(_trips(spark, data_dir), city)
 
 
 HOURLY_COUNTS_CITY_SQL = f"""
@@ -91,7 +96,8 @@ GROUP BY hour ORDER BY hour
 
 
 def city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.city_stats(trips_of(spark, data_dir))
+    """Mean distance and trips per city, longest mean first (the stored city report)."""
+    return reports.city_stats(_trips(spark, data_dir))
 
 
 CITY_STATS_SQL = """
@@ -101,7 +107,8 @@ FROM trips GROUP BY city ORDER BY avg_distance DESC, city
 
 
 def city_stats_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.city_stats(trips_of(spark, data_dir), order_by="trip_count", half_even=True)
+    """Mean distance (half to even) and trips per city, busiest first (the live city report)."""
+    return reports.city_stats(_trips(spark, data_dir), order_by="trip_count", half_even=True)
 
 
 CITY_STATS_BY_COUNT_SQL = """
@@ -111,7 +118,8 @@ FROM trips GROUP BY city ORDER BY trip_count DESC, city
 
 
 def zone_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.zone_counts(trips_of(spark, data_dir))
+    """Departures per zone, cities pooled, busiest first."""
+    return reports.zone_counts(_trips(spark, data_dir))
 
 
 ZONE_COUNTS_SQL = """
@@ -121,7 +129,8 @@ GROUP BY zone_start ORDER BY trip_count DESC, zone NULLS FIRST
 
 
 def weekday_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.weekday_counts(trips_of(spark, data_dir))
+    """Trips per city and weekday in the stored report's order."""
+    return reports.weekday_counts(_trips(spark, data_dir))
 
 
 WEEKDAY_COUNTS_SQL = """
@@ -131,28 +140,32 @@ GROUP BY city, day_of_week ORDER BY city DESC, trip_count DESC, day_of_week
 
 
 def distinct_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.distinct_cities(trips_of(spark, data_dir))
+    """The distinct city values, ascending."""
+    return reports.distinct_cities(_trips(spark, data_dir))
 
 
 DISTINCT_CITIES_SQL = "SELECT DISTINCT city FROM trips ORDER BY city NULLS FIRST"
 
 
 def trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counter_ops.trips_by_hour(trips_of(spark, data_dir))
+    """Trips per city, date and hour (the hour counter)."""
+    return counter_ops.trips_by_hour(_trips(spark, data_dir))
 
 
 TRIPS_BY_HOUR_SQL = "SELECT city, date, hour, count(*) AS trip_count FROM trips GROUP BY city, date, hour"
 
 
 def trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return counter_ops.trips_by_zone(trips_of(spark, data_dir))
+    """Departures per city and zone (the zone counter)."""
+    return counter_ops.trips_by_zone(_trips(spark, data_dir))
 
 
 TRIPS_BY_ZONE_SQL = "SELECT city, zone_start AS zone, count(*) AS trip_count FROM trips GROUP BY city, zone_start"
 
 
 def top_zones(spark: SparkSession, data_dir: str, limit: int = reports.DEFAULT_TOP_ZONES) -> DataFrame:
-    return reports.top_zones(trips_of(spark, data_dir), limit)
+    """The busiest departure zones, up to a limit."""
+    return reports.top_zones(_trips(spark, data_dir), limit)
 
 
 TOP_ZONES_SQL = """
@@ -164,7 +177,8 @@ GROUP BY zone_start ORDER BY trip_count DESC, zone NULLS FIRST LIMIT 10
 def recent_daily_counts(
     spark: SparkSession, data_dir: str, days: int = reports.DEFAULT_RECENT_DAYS, city: str | None = None
 ) -> DataFrame:
-    return reports.recent_daily_counts(trips_of(spark, data_dir), days, city)
+    """Trips per date over the latest dates that have trips, date ascending."""
+    return reports.recent_daily_counts(_trips(spark, data_dir), days, city)
 
 
 RECENT_DAILY_COUNTS_SQL = """
@@ -176,7 +190,8 @@ SELECT * FROM (
 
 
 def filter_trips_city(spark: SparkSession, data_dir: str, city: str | None = DEFAULT_CITY) -> DataFrame:
-    return filters.filter_trips(trips_of(spark, data_dir), city)
+    """Every trip of one city (exact match)."""
+    return filters.filter_trips(_trips(spark, data_dir), city)
 
 
 FILTER_TRIPS_CITY_SQL = f"SELECT * FROM trips WHERE city = '{DEFAULT_CITY}'"
@@ -185,7 +200,8 @@ FILTER_TRIPS_CITY_SQL = f"SELECT * FROM trips WHERE city = '{DEFAULT_CITY}'"
 def filter_trips_city_date(
     spark: SparkSession, data_dir: str, city: str | None = DEFAULT_CITY, date: str | None = DEFAULT_DATE
 ) -> DataFrame:
-    return filters.filter_trips(trips_of(spark, data_dir), city, date)
+    """Every trip of one city on one date (exact match)."""
+    return filters.filter_trips(_trips(spark, data_dir), city, date)
 
 
 FILTER_TRIPS_CITY_DATE_SQL = f"SELECT * FROM trips WHERE city = '{DEFAULT_CITY}' AND date = '{DEFAULT_DATE}'"
@@ -198,7 +214,8 @@ def list_trips(
     date: str | None = None,
     limit: int = filters.LISTING_DEFAULT,
 ) -> DataFrame:
-    return filters.list_trips(trips_of(spark, data_dir), city, date, limit)
+    """A page of trips, earliest first, optionally for a city and a date."""
+    return filters.list_trips(_trips(spark, data_dir), city, date, limit)
 
 
 LIST_TRIPS_SQL = """
@@ -208,35 +225,40 @@ FROM (SELECT * FROM trips ORDER BY "timestamp" ASC NULLS LAST, trip_id LIMIT 100
 
 
 def daily_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.daily_counts_by_city(trips_of(spark, data_dir))
+    """Trips per city and date, for every city at once."""
+    return reports.daily_counts_by_city(_trips(spark, data_dir))
 
 
 DAILY_COUNTS_BY_CITY_SQL = "SELECT city, date, count(*) AS trip_count FROM trips GROUP BY city, date"
 
 
 def hourly_counts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.hourly_counts_by_city(trips_of(spark, data_dir))
+    """Trips per city and hour of day, for every city at once."""
+    return reports.hourly_counts_by_city(_trips(spark, data_dir))
 
 
 HOURLY_COUNTS_BY_CITY_SQL = "SELECT city, hour, count(*) AS trip_count FROM trips GROUP BY city, hour"
 
 
 def total_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.total_trips(trips_of(spark, data_dir))
+    """Headline total of trips."""
+    return kpis.total_trips(_trips(spark, data_dir))
 
 
 TOTAL_TRIPS_SQL = "SELECT count(*) AS total_trips FROM trips"
 
 
 def city_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.city_count(trips_of(spark, data_dir))
+    """Headline number of distinct city values."""
+    return kpis.city_count(_trips(spark, data_dir))
 
 
 CITY_COUNT_SQL = "SELECT count(*) AS city_count FROM (SELECT city FROM trips GROUP BY city)"
 
 
 def mean_city_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.mean_city_distance(trips_of(spark, data_dir))
+    """Headline mean distance: unweighted mean of the rounded city means."""
+    return kpis.mean_city_distance(_trips(spark, data_dir))
 
 
 # Half-up rounding of the mean of cent values, in integers, so no binary tie can flip it.
@@ -251,7 +273,8 @@ WHERE avg_distance IS NOT NULL
 
 
 def peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.peak_hour(trips_of(spark, data_dir))
+    """Headline busiest hour of day; the latest hour wins a tie."""
+    return kpis.peak_hour(_trips(spark, data_dir))
 
 
 PEAK_HOUR_SQL = """
@@ -261,7 +284,8 @@ ORDER BY trip_count DESC, hour IS NULL, hour DESC LIMIT 1
 
 
 def peak_hour_city(spark: SparkSession, data_dir: str, city: str | None = DEFAULT_CITY) -> DataFrame:
-    return kpis.peak_hour(trips_of(spark, data_dir), city)
+    """Busiest hour of day for one city."""
+    return kpis.peak_hour(_trips(spark, data_dir), city)
 
 
 PEAK_HOUR_CITY_SQL = f"""
@@ -272,7 +296,8 @@ ORDER BY trip_count DESC, hour IS NULL, hour DESC LIMIT 1
 
 
 def top_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_city(trips_of(spark, data_dir))
+    """Headline most active city by trips."""
+    return kpis.top_city(_trips(spark, data_dir))
 
 
 TOP_CITY_SQL = """
@@ -282,7 +307,8 @@ ORDER BY trip_count DESC, city IS NULL, city LIMIT 1
 
 
 def top_city_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.top_city_by_distance(trips_of(spark, data_dir))
+    """The city with the longest rounded mean trip."""
+    return kpis.top_city_by_distance(_trips(spark, data_dir))
 
 
 TOP_CITY_BY_DISTANCE_SQL = """
@@ -294,8 +320,9 @@ ORDER BY avg_distance DESC, city IS NULL, city LIMIT 1
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
+    """The five headline figures in one row; a city changes only the peak hour."""
     # The (city, hour) aggregate is small; checkpointing it lets every figure share one scan.
-    return kpis.kpi_summary_from(checkpointed(kpis.city_hour_groups(trips_of(spark, data_dir))), city)
+    return kpis.kpi_summary_from(checkpointed(kpis.city_hour_groups(_trips(spark, data_dir))), city)
 
 
 KPI_SUMMARY_SQL = f"""
@@ -308,7 +335,8 @@ SELECT (SELECT count(*) FROM trips) AS total_trips,
 
 
 def zone_shares(spark: SparkSession, data_dir: str, limit: int = reports.DEFAULT_TOP_ZONES) -> DataFrame:
-    return kpis.zone_shares(trips_of(spark, data_dir), limit)
+    """The busiest zones with each one's share of their total."""
+    return kpis.zone_shares(_trips(spark, data_dir), limit)
 
 
 ZONE_SHARES_SQL = f"""
@@ -317,7 +345,8 @@ SELECT zone, trip_count, trip_count / sum(trip_count) OVER () AS share FROM ({TO
 
 
 def peak_hour_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.peak_hour_by_city(trips_of(spark, data_dir))
+    """The busiest hour of every city."""
+    return kpis.peak_hour_by_city(_trips(spark, data_dir))
 
 
 PEAK_HOUR_BY_CITY_SQL = """
@@ -332,7 +361,8 @@ SELECT city, hour AS peak_hour, trip_count FROM (
 def recent_daily_counts_by_city(
     spark: SparkSession, data_dir: str, days: int = reports.DEFAULT_RECENT_DAYS
 ) -> DataFrame:
-    return reports.recent_daily_counts_by_city(trips_of(spark, data_dir), days)
+    """For every city, trips per date over its latest dates that have trips."""
+    return reports.recent_daily_counts_by_city(_trips(spark, data_dir), days)
 
 
 RECENT_DAILY_COUNTS_BY_CITY_SQL = """
@@ -344,7 +374,8 @@ SELECT city, date, trip_count FROM (
 
 
 def dashboard_kpis_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kpis.dashboard_kpis_from(checkpointed(kpis.city_hour_groups(trips_of(spark, data_dir))))
+    """The headline figures for every choice of the city selector and for all cities."""
+    return kpis.dashboard_kpis_from(checkpointed(kpis.city_hour_groups(_trips(spark, data_dir))))
 
 
 DASHBOARD_KPIS_BY_CITY_SQL = f"""

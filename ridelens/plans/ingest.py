@@ -13,7 +13,7 @@ from ridelens import schema as S
 from ridelens.operators import counters as counter_ops
 from ridelens.operators import quality
 from ridelens.plans import jobs
-from ridelens.plans.dashboard import DAILY_COUNTS_SQL, DEFAULT_CITY, DEFAULT_DATE, trips_of
+from ridelens.plans.dashboard import DAILY_COUNTS_SQL, DEFAULT_CITY, DEFAULT_DATE, _trips
 from ridelens.sources import documents
 from ridelens.sources.store import CounterTable, lookup_trips, read_stored_reports, read_trip_store, write_trip_store
 from ridelens.sources.tables import (
@@ -37,7 +37,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job over the trip store; return the five stored reports in long form."""
     root = run_dir(spark, "reports")
-    jobs.materialize_reports(trips_of(spark, data_dir), root)
+    jobs.materialize_reports(_trips(spark, data_dir), root)
     return read_stored_reports(spark, root)
 
 
@@ -73,7 +73,7 @@ LOAD_TRIPS_SQL = _ARRIVALS_AS_TRIPS
 
 def reload_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace store, counters and reports with the trips table; row count per written table."""
-    return jobs.reload_store(spark, trips_of(spark, data_dir), run_dir(spark, "reload"))
+    return jobs.reload_store(spark, _trips(spark, data_dir), run_dir(spark, "reload"))
 
 
 RELOAD_STORE_SQL = """
@@ -93,7 +93,7 @@ def write_partitioned_trips(
 ) -> DataFrame:
     """Write the trips laid out by city and date, then look up one city and date."""
     store = f"{run_dir(spark, 'layout')}/trips"
-    write_trip_store(trips_of(spark, data_dir), store)
+    write_trip_store(_trips(spark, data_dir), store)
     return lookup_trips(spark, store, city, date)
 
 
@@ -103,7 +103,7 @@ WRITE_PARTITIONED_TRIPS_SQL = f"SELECT * FROM trips WHERE city = '{DEFAULT_CITY}
 def read_report(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
     """Run the report job, then serve the daily report as the API does."""
     reports = f"{run_dir(spark, 'serve')}/reports"
-    trips = trips_of(spark, data_dir)
+    trips = _trips(spark, data_dir)
     jobs.materialize_reports(trips, reports)
     return jobs.serve_daily_report(spark, reports, trips, city)
 
@@ -159,7 +159,7 @@ SELECT city, zone, CAST(sum(trip_count) AS BIGINT) AS trip_count FROM (
 def counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """(city, date, hour) keys where the stored counter and the trip store disagree."""
     stored = read_hour_counters(spark, table_path(data_dir, "hour_counters"))
-    return counter_ops.counter_reconciliation(stored, trips_of(spark, data_dir))
+    return counter_ops.counter_reconciliation(stored, _trips(spark, data_dir))
 
 
 COUNTER_RECONCILIATION_SQL = """
@@ -175,7 +175,7 @@ WHERE coalesce(s.trip_count, 0) <> coalesce(c.n, 0)
 def zone_counter_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """(city, zone) keys where the stored zone counter and the trip store disagree."""
     stored = read_zone_counters(spark, table_path(data_dir, "zone_counters"))
-    return counter_ops.zone_counter_reconciliation(stored, trips_of(spark, data_dir))
+    return counter_ops.zone_counter_reconciliation(stored, _trips(spark, data_dir))
 
 
 ZONE_COUNTER_RECONCILIATION_SQL = """
@@ -190,7 +190,7 @@ WHERE coalesce(s.trip_count, 0) <> coalesce(c.n, 0)
 
 def delivery_batch_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery batch: arrivals, redeliveries, trips already stored, late event times."""
-    return quality.delivery_batch_quality(_arrivals(spark, data_dir), trips_of(spark, data_dir))
+    return quality.delivery_batch_quality(_arrivals(spark, data_dir), _trips(spark, data_dir))
 
 
 DELIVERY_BATCH_QUALITY_SQL = """
@@ -211,7 +211,7 @@ FROM flagged GROUP BY batch_id ORDER BY batch_id
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids stored more than once in the trip store, with their number of copies."""
-    return quality.duplicate_trips(trips_of(spark, data_dir))
+    return quality.duplicate_trips(_trips(spark, data_dir))
 
 
 DUPLICATE_TRIPS_SQL = """

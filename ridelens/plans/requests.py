@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.operators import requests as request_ops
-from ridelens.plans.dashboard import trips_of
+from ridelens.plans.dashboard import _trips
 from ridelens.sources.tables import read_api_requests, table_path
 from ridelens.sources.workspace import checkpointed
 
@@ -44,7 +44,7 @@ def answer_listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of trips every logged listing request gets; refused requests are logged."""
     requests = _requests(spark, data_dir)
     _report_refusals(requests, (request_ops.LISTING,))
-    return request_ops.answer_listing_requests(requests, trips_of(spark, data_dir))
+    return request_ops.answer_listing_requests(requests, _trips(spark, data_dir))
 
 
 ANSWER_LISTING_REQUESTS_SQL = """
@@ -67,7 +67,7 @@ def answer_stats_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     _report_refusals(requests, (request_ops.TOP_ZONES,))
     # The series are small; checkpointing them lets every answer share one scan of the trips.
-    series = checkpointed(request_ops.stat_series(trips_of(spark, data_dir)))
+    series = checkpointed(request_ops.stat_series(_trips(spark, data_dir)))
     return request_ops.answer_stats_from_series(requests, series)
 
 

@@ -20,6 +20,7 @@ ARRIVAL_FILES = "trip_arrivals.parquet"
 
 
 def stream_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered trips into the hour counter; return the counter."""
     root = run_dir(spark, "stream-by-hour")
     streaming.stream_trips_by_hour(spark, data_dir, f"{root}/by_hour", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
     return streaming.read_snapshot(spark, f"{root}/by_hour", streaming.COUNTS, S.HOUR_COUNTERS)
@@ -34,6 +35,7 @@ STREAM_TRIPS_BY_HOUR_SQL = f"SELECT city, date, hour, count(*) AS trip_count FRO
 
 
 def stream_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered trips into the zone counter; return the counter."""
     root = run_dir(spark, "stream-by-zone")
     streaming.stream_trips_by_zone(spark, data_dir, f"{root}/by_zone", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
     return streaming.read_snapshot(spark, f"{root}/by_zone", streaming.COUNTS, S.ZONE_COUNTERS)
@@ -43,6 +45,7 @@ STREAM_TRIPS_BY_ZONE_SQL = f"SELECT city, zone, count(*) AS trip_count FROM ({_A
 
 
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered trips into both counters at once; return both."""
     root = run_dir(spark, "stream-counters")
     counters = f"{root}/counters"
     streaming.stream_counters(spark, data_dir, counters, f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
@@ -58,6 +61,7 @@ SELECT 'by_zone', city, NULL, NULL, zone, count(*) FROM ({_ARRIVAL_KEYS}) GROUP
 
 
 def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered trips into a trip store, each once; return the store."""
     root = run_dir(spark, "stream-ingest")
     streaming.stream_ingest_trips(spark, data_dir, f"{root}/trips", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
     return streaming.read_streamed_store(spark, f"{root}/trips")
@@ -72,6 +76,7 @@ FROM trip_arrivals
 
 
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered trips into the five reports; return them."""
     root = run_dir(spark, "stream-reports")
     streaming.stream_reports(spark, data_dir, f"{root}/reports", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
     return streaming.read_streamed_reports(spark, f"{root}/reports")
