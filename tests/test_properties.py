@@ -137,3 +137,29 @@ def test_count_invariants_on_tables(spark, request, tables):
         reports.zone_counts(t).collect(), key=str
     )
     t.unpersist()
+
+
+stored_zone = st.tuples(st.sampled_from(["Vaudrelle", "vaudrelle", "Brisemont"]), st.sampled_from(["Z01", "Z02", "z01"]),
+                        st.integers(1, 5))
+
+
+@SETTINGS
+@given(raw=st.lists(trip_row, max_size=20), stored=st.lists(stored_zone, max_size=6, unique_by=lambda r: (r[0], r[1])))
+def test_zone_counter_merge_and_reconciliation_match_brute_force(spark, raw, stored):
+    from ridelens.schema import ZONE_COUNTERS, ZONE_KEYS
+
+    rows = _rows(raw)
+    t = trips(spark, rows)
+    existing = spark.createDataFrame(stored, ZONE_COUNTERS)
+    counted = Counter((r[2], r[3]) for r in rows)
+    held = {(c, z): n for c, z, n in stored}
+    merged = {tuple(r[:2]): r[2] for r in counters.merge_counts(existing, counters.trips_by_zone(t), ZONE_KEYS).collect()}
+    expected = Counter(held)
+    expected.update(counted)
+    assert merged == dict(expected)
+    got = {(r.city, r.zone): (r.stored_count, r.trip_count, r.difference)
+           for r in counters.zone_counter_reconciliation(existing, t).collect()}
+    keys = set(held) | set(counted)
+    want = {k: (held.get(k, 0), counted.get(k, 0), held.get(k, 0) - counted.get(k, 0)) for k in keys
+            if held.get(k, 0) != counted.get(k, 0)}
+    assert got == want
