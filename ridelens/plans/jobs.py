@@ -41,6 +41,7 @@ from ridelens.operators.rollup import tagged_rollup
 from ridelens.schema import REPORT_SCHEMAS
 from ridelens.sources.documents import accepted_trips, import_status, parse_trip_documents
 from ridelens.sources.store import (
+    append_trip_store,
     counter_path,
     read_stored_report,
     read_stored_reports,
@@ -128,7 +129,7 @@ def append_delivered(arrivals: DataFrame, store: str) -> None:
     Only new files are written; no deduplication, so a trip delivered again is
     stored again.
     """
-    write_trip_store(delivered_as_trips(arrivals), store, mode="append")
+    append_trip_store(delivered_as_trips(arrivals), store)
 
 
 # Every table a reload rewrites from the trips, as groupings of one rollup.
@@ -243,7 +244,7 @@ def import_documents(documents: DataFrame, store: str, quarantine: str) -> Impor
     parsed = checkpointed(
         parse_trip_documents(documents).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
     )
-    write_trip_store(accepted_trips(parsed), store, mode="append")
+    append_trip_store(accepted_trips(parsed), store)
     run = f"{quarantine.rstrip('/')}/import={uuid.uuid4().hex}"
     parsed.where(F.col("reason").isNotNull()).select(*S.QUARANTINE.fieldNames()).write.mode("overwrite").parquet(run)
     ok = F.col("reason").isNull()

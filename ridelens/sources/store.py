@@ -90,11 +90,6 @@ def lookup_trips(spark: SparkSession, path: str, city: str | None = None, date:
 # --- Stored reports and counter tables ---------------------------------------------------
 
 
-def report_path(root: str, name: str) -> str:
-    """Folder of one stored report inside the report table at ``root``."""
-    return f"{root.rstrip('/')}/report={name}"
-
-
 def write_reports(rows: DataFrame, root: str, format: str = "json") -> None:
     """Overwrite the five stored reports from their long form, in one write.
 
