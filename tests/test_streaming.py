@@ -101,3 +101,13 @@ def test_reports_equal_batch_reports(spark, small_dir, arrivals_file, landing, s
     )
     batch = reports.all_reports(delivered_as_trips(_arrivals(spark, small_dir)))
     assert_same_rows(spark_rows(streaming.read_streamed_reports(spark, root)), spark_rows(batch))
+
+
+def test_replayed_batch_commits_the_same_table(spark, small_dir, scratch):
+    table = f"{scratch}/by_zone"
+    write = streaming._commit_each_batch(table, streaming.COUNTS, streaming._parquet)
+    batch = counters.trips_by_zone(_arrivals(spark, small_dir))
+    write(batch, 7)
+    first = spark_rows(streaming.read_snapshot(spark, table, streaming.COUNTS, S.ZONE_COUNTERS))
+    write(batch, 7)  # the same micro-batch again, as after a restart
+    assert_same_rows(spark_rows(streaming.read_snapshot(spark, table, streaming.COUNTS, S.ZONE_COUNTERS)), first)
