@@ -25,7 +25,7 @@ from ridelens.sources.workspace import checkpointed
 def lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no from 0, line, key) of every line that isn't blank."""
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    trimmed = split.withColumn("line", F.trim(F.translate("line", "\t\r\x0b\x0c", "    ")))
+    trimmed = split.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c")))
     return trimmed.filter("line <> ''").withColumn("key", F.xxhash64("line"))
 
 
@@ -52,8 +52,9 @@ def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> Da
 def edit_links(every: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are at most ``max_edits`` edits apart."""
     long = every.filter(F.length("line") >= min_chars).select("line", "key")
-    filed = long.select("key", F.explode(F.array(*_segments(max_edits))).alias("part")).distinct()
-    sought = long.select("key", F.explode(F.array(*_substrings(max_edits))).alias("part")).distinct()
+    # The arrays are columns of their own, as Spark shares common steps within a projection only.
+    filed = long.select("key", F.array(*_segments(max_edits)).alias("parts")).select("key", F.explode("parts").alias("part")).distinct()
+    sought = long.select("key", F.array(*_substrings(max_edits)).alias("parts")).select("key", F.explode("parts").alias("part")).distinct()
     met = filed.alias("f").join(sought.alias("s"), "part").filter("f.key <> s.key")
     pairs = checkpointed(met.select(F.least("f.key", "s.key").alias("a"), F.greatest("f.key", "s.key").alias("b")).distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
