@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridelens.llm import characters as ch
+from ridelens.operators.joins import broadcast_if_small
+from ridelens.sources.workspace import checkpointed
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -50,7 +52,8 @@ def sample_labelled(docs: DataFrame, rows: int = MAX_PER_LANGUAGE) -> DataFrame:
     ids = docs.select("doc_id", "lang").dropna()
     first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     picked = ids.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= rows)
-    return docs.select("doc_id", "text").join(picked.select("doc_id", "lang"), "doc_id").select("text", "lang")
+    picked = broadcast_if_small(checkpointed(picked.select("doc_id", "lang")))
+    return docs.select("doc_id", "text").join(picked, "doc_id").select("text", "lang")
 
 
 def fit(labelled: DataFrame, smoothing: float = 0.1) -> Languages:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.components import components
+from ridelens.operators.joins import broadcast_if_small
 from ridelens.sources.workspace import checkpointed
 
 
@@ -51,52 +52,54 @@ def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> Da
 
 def edit_links(every: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are at most ``max_edits`` edits apart."""
-    long = every.filter(F.length("line") >= min_chars).select("line", "key")
-    # The arrays are columns of their own, as Spark shares common steps within a projection only.
-    filed = long.select("key", F.array(*_segments(max_edits)).alias("parts")).select("key", F.explode("parts").alias("part")).distinct()
-    sought = long.select("key", F.array(*_substrings(max_edits)).alias("parts")).select("key", F.explode("parts").alias("part")).distinct()
+    long = every.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars).select("line", "key", "size")
+    filed = long.select("key", F.explode(_parts(_segments(max_edits), max_edits)).alias("part")).distinct()
+    sought = long.select("key", F.explode(_parts(_substrings(max_edits), max_edits)).alias("part")).distinct()
     met = filed.alias("f").join(sought.alias("s"), "part").filter("f.key <> s.key")
     pairs = checkpointed(met.select(F.least("f.key", "s.key").alias("a"), F.greatest("f.key", "s.key").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
     texts = long.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
     a, b = (texts.select(F.col("key").alias(k), F.col("line").alias(f"line_{k}")) for k in "ab")
     return pairs.join(a, "a").join(b, "b").filter(within(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")
 
 
-def _cut(length: Column, segment: int, max_edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and length of a segment of a line of this length; the last segments take what is left over."""
-    n = max_edits + 1
-    short = F.floor(length / n).cast("int")
-    longer = length - short * n  # so many segments at the end have one character more
-    return short * segment + F.greatest(F.lit(0), longer - (n - segment)), short + F.when(F.lit(n - segment) <= longer, 1).otherwise(0)
-
-
-def _part(length: Column, segment: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(segment), F.col("line").substr(start + 1, size))
+def _segments(max_edits: int) -> list[tuple[int, int, int]]:
+    """(0, segment, 0) for each segment of a line; see :func:`_parts`."""
+    return [(0, i, 0) for i in range(max_edits + 1)]
 
 
-def _segments(max_edits: int) -> list[Column]:
-    length = F.length("line")
-    return [_part(length, i, *_cut(length, i, max_edits)) for i in range(max_edits + 1)]
-
-
-def _substrings(max_edits: int) -> list[Column]:
-    """Where each segment of a line as long or up to ``max_edits`` shorter can stand in this line.
+def _substrings(max_edits: int) -> list[tuple[int, int, int]]:
+    """(less, segment, shift): where a segment of a line ``less`` characters shorter can stand in this line.
 
     Of the edits, those before a segment bound its shift from the left end, and those after it the
     shift from the right end; the first unchanged segment is found under both bounds.
     """
     found = []
     for less in range(max_edits + 1):
-        length = F.length("line") - less
         for i in range(max_edits + 1):
-            start, size = _cut(length, i, max_edits)
             after = max_edits - i
-            for shift in range(max(-i, less - after), min(i, less + after) + 1):
-                found.append(_part(length, i, start + shift, size))
+            found += [(less, i, shift) for shift in range(max(-i, less - after), min(i, less + after) + 1)]
     return found
 
 
+def _parts(places: list[tuple[int, int, int]], max_edits: int) -> Column:
+    """Hashes of substrings of ``line``, which has ``size`` characters, with the length and segment they are filed under.
+
+    A line is cut into segments of the same length, but for one character more in the last ones.
+    """
+    n = max_edits + 1
+    all_places = F.array(*(F.struct(*(F.lit(x).alias(k) for k, x in zip(("less", "segment", "shift"), p, strict=True))) for p in places))
+
+    def part(place: Column) -> Column:
+        length, segment = F.col("size") - place["less"], place["segment"]
+        short = F.floor(length / n).cast("int")
+        first_longer = n - F.pmod(length, F.lit(n))
+        start = short * segment + F.greatest(segment - first_longer, F.lit(0)) + place["shift"]
+        return F.xxhash64(length, segment, F.col("line").substr(start + 1, short + (segment >= first_longer).cast("int")))
+
+    return F.transform(all_places, part)
+
+
 def within(a: Column, b: Column, max_edits: int) -> Column:
     """Whether two texts are at most ``max_edits`` edits apart.
 

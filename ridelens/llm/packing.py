@@ -40,7 +40,7 @@ MARKS = ".,;:!?#$%&*|"
 class WordTokenizer:
     """Encodes words for a cache: a word that only differs by case or closing marks isn't encoded again."""
 
-    def __init__(self, tokenizer_file: str, limit: int = 1_500_000):
+    def __init__(self, tokenizer_file: str, limit: int = 350_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.limit, self.known = Tokenizer.from_file(tokenizer_file), limit, {}

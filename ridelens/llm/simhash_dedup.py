@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.components import components, roots
+from ridelens.operators.joins import broadcast_if_small
 from ridelens.sources.workspace import checkpointed
 
 BITS = 64
@@ -153,5 +154,5 @@ def walk(code: np.ndarray, depth: int, start, max_bits: int, at_once: int = 1 <<
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The document with the smallest id of every group, with all columns; rows that repeat a doc_id are one document."""
-    first = group_documents(docs, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    first = checkpointed(group_documents(docs, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id").distinct())
+    return docs.join(broadcast_if_small(first), "doc_id", "left_semi")

@@ -22,7 +22,7 @@ class WordCache:
     cache starts afresh, which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 350_000):
         self.encode, self.limit, self.known = encode, limit, {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
