@@ -1,9 +1,8 @@
 """Aggregate measures of the reports.
 
-Mean distances are summed as decimals, not doubles: a decimal sum is exact and
-associative, so a rounded mean does not depend on how rows were partitioned,
-merged across micro-batches or rolled up from partial sums. The stored, live
-and streamed versions of a report therefore agree to the last digit.
+Mean distances are sums of doubles over counts, so every stored value takes part, very large,
+infinite and NaN ones too. The order in which rows are added can change a sum's last digits, far
+below the decimals that reports show.
 """
 
 from __future__ import annotations
@@ -11,29 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact sum of distances: 28 integer digits, 10 decimals.
-DISTANCE_SUM_TYPE = "decimal(38,10)"
-
 
 def trip_count(name: str = "trip_count") -> Column:
     """Every row counts, repeats and rows with nulls included."""
     return F.count(F.lit(1)).alias(name)
 
 
-def _distance(col: str) -> Column:
-    # A value that is not a number (NaN, infinity) has no exact decimal and is not a
-    # distance; it is left out like a null instead of failing the job.
-    return F.col(col).try_cast(DISTANCE_SUM_TYPE)
-
-
 def distance_total(col: str = "distance_km", name: str = "distance_total") -> Column:
-    """Exact sum of the non-null distances."""
-    return F.sum(_distance(col)).alias(name)
+    """Sum of the non-null distances."""
+    return F.sum(col).alias(name)
 
 
 def distance_count(col: str = "distance_km", name: str = "distance_n") -> Column:
     """Number of non-null distances, the divisor of the mean."""
-    return F.count(_distance(col)).alias(name)
+    return F.count(col).alias(name)
 
 
 def rounded_mean(
@@ -41,18 +31,15 @@ def rounded_mean(
     n: str | Column,
     digits: int = 2,
     half_even: bool = False,
-    as_double: bool = True,
 ) -> Column:
     """``total / n`` rounded to ``digits`` decimals; null when ``n`` is 0.
 
-    Rounds half up (away from zero) by default, half to even with ``half_even``.
-    ``total`` must be a decimal of at most 30 digits or a ``DISTANCE_SUM_TYPE`` sum:
-    the quotient then keeps at least 10 decimals, so the rounding sees the exact
-    mean for any realistic group size. The result is a double unless ``as_double``
-    is false, in which case the exact decimal is kept for further arithmetic.
+    Rounds half up (away from zero) by default, half to even with ``half_even``. Decimals are
+    divided and rounded as decimals; the result is a double.
     """
     total = F.col(total) if isinstance(total, str) else total
     n = F.col(n) if isinstance(n, str) else n
-    mean = F.when(n > 0, total / n)
+    # Ten decimals first: they drop the sum's last digits, so that an exact half rounds as one.
+    mean = F.round(F.when(n > 0, total / n), 10)
     rounded = F.bround(mean, digits) if half_even else F.round(mean, digits)
-    return rounded.cast("double") if as_double else rounded
+    return rounded.cast("double")

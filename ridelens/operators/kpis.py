@@ -17,10 +17,14 @@ from ridelens.operators.reports import DEFAULT_TOP_ZONES, city_groups, top_zones
 
 
 def _mean_of_city_means() -> F.Column:
-    # Each city's mean is rounded half up to 2 decimals, kept exact, and the plain mean
-    # of those is rounded half up to 1 decimal; cities without a distance are left out.
-    city_mean = rounded_mean("distance_total", "distance_n", 2, as_double=False).cast("decimal(20,2)")
-    return F.coalesce(rounded_mean(F.sum(city_mean), F.count(city_mean), 1), F.lit(0.0))
+    # Each city's mean is rounded half up to 2 decimals, and the plain mean of those half up to
+    # 1 decimal, in decimals; cities without a distance are left out. Where a city's mean is no
+    # decimal (infinite, NaN or beyond 18 digits), the doubles are averaged so that it shows.
+    city_mean = rounded_mean("distance_total", "distance_n", 2)
+    exact = city_mean.try_cast("decimal(20,2)")
+    in_decimals = rounded_mean(F.sum(exact), F.count(exact), 1)
+    mean = F.when(F.count(exact) == F.count(city_mean), in_decimals).otherwise(F.round(F.avg(city_mean), 1))
+    return F.coalesce(mean, F.lit(0.0))
 
 
 def _top_city() -> F.Column:

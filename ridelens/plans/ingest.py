@@ -111,6 +111,27 @@ def read_report(spark: SparkSession, data_dir: str, city: str | None = None) ->
 READ_REPORT_SQL = DAILY_COUNTS_SQL
 
 
+def serve_reports(spark: SparkSession, data_dir: str, city: str | None = None, limit: int = 10) -> DataFrame:
+    """Run the report job, then serve the hourly, city, top-zones and weekday reports as the API does."""
+    reports = f"{run_dir(spark, 'serve')}/reports"
+    trips = _trips(spark, data_dir)
+    jobs.materialize_reports(trips, reports)
+    return jobs.serve_other_reports(spark, reports, trips, city, limit)
+
+
+SERVE_REPORTS_SQL = """
+SELECT 'rush_hours' AS report, hour, NULL AS city, NULL AS zone, NULL AS day_of_week,
+       NULL::DOUBLE AS avg_distance, count(*) AS trip_count FROM trips GROUP BY hour
+UNION ALL
+SELECT 'avg_distance', NULL, city, NULL, NULL, round(avg(distance_km), 2), count(*) FROM trips GROUP BY city
+UNION ALL
+SELECT * FROM (SELECT 'top_zones', NULL, NULL, zone_start, NULL, NULL, count(*) AS n FROM trips
+               GROUP BY zone_start ORDER BY n DESC, zone_start NULLS FIRST LIMIT 10)
+UNION ALL
+SELECT 'by_day_of_week', NULL, city, NULL, day_of_week, NULL, count(*) FROM trips GROUP BY city, day_of_week
+"""
+
+
 def import_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the document export into a trip store and quarantine; return each document's status."""
     layout = jobs.StoreLayout(run_dir(spark, "import"))

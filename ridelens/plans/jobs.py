@@ -223,6 +223,34 @@ def serve_daily_report(spark: SparkSession, report_root: str, trips: DataFrame,
     return serve_report(spark, report_root, "daily", trips, city)
 
 
+# Reports served beside the daily one.
+OTHER_REPORTS = ("rush_hours", "avg_distance", "top_zones", "by_day_of_week")
+
+
+def serve_other_reports(
+    spark: SparkSession, report_root: str, trips: DataFrame, city: str | None = None, limit: int | None = None
+) -> DataFrame:
+    """The hourly, city, top-zones and weekday reports, each as :func:`serve_report` answers it, in long form.
+
+    ``city`` concerns the hourly report and ``limit`` the zone ranking; columns a report lacks are null.
+    """
+    served = None
+    for name in OTHER_REPORTS:
+        report = serve_report(
+            spark, report_root, name, trips,
+            city=city if name in CITY_FILTERED_REPORTS else None,
+            limit=limit if name == "top_zones" else None,
+        )
+        columns = [
+            F.lit(name).alias(f.name) if f.name == "report"
+            else (F.col(f.name) if f.name in report.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in S.REPORT_ROWS.fields if f.name != "date"
+        ]
+        report = report.select(*columns)
+        served = report if served is None else served.unionByName(report)
+    return served
+
+
 @dataclass(frozen=True)
 class ImportResult:
     """What one document import did: counts, and every document's status."""

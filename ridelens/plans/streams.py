@@ -1,8 +1,8 @@
 """Streaming queries: each runs its stream over the delivered trips until every
 available file is processed, then returns the table the stream keeps current.
 
-The stream source is the data folder, restricted to ``trip_arrivals.parquet``; in
-production it is the landing folder that delivery files arrive in.
+The stream source is the ``trip_arrivals.parquet`` table, whether it is one file or a folder of
+files; in production it is the landing folder that delivery files arrive in.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ from ridelens.sources.workspace import run_dir
 from ridelens.streaming import jobs as streaming
 
 
-# The delivered trips are the one file of that name in the data folder.
-ARRIVAL_FILES = "trip_arrivals.parquet"
+def _arrivals(data_dir: str) -> str:
+    """The delivered trips as a glob: a stream reads a plain path only if it is a folder, a glob in either case."""
+    return f"{data_dir}/trip_arrivals.parque[t]"
 
 
 def stream_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered trips into the hour counter; return the counter."""
     root = run_dir(spark, "stream-by-hour")
-    streaming.stream_trips_by_hour(spark, data_dir, f"{root}/by_hour", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
+    streaming.stream_trips_by_hour(spark, _arrivals(data_dir), f"{root}/by_hour", f"{root}/_checkpoint").awaitTermination()
     return streaming.read_snapshot(spark, f"{root}/by_hour", streaming.COUNTS, S.HOUR_COUNTERS)
 
 
@@ -37,7 +38,7 @@ STREAM_TRIPS_BY_HOUR_SQL = f"SELECT city, date, hour, count(*) AS trip_count FRO
 def stream_trips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered trips into the zone counter; return the counter."""
     root = run_dir(spark, "stream-by-zone")
-    streaming.stream_trips_by_zone(spark, data_dir, f"{root}/by_zone", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
+    streaming.stream_trips_by_zone(spark, _arrivals(data_dir), f"{root}/by_zone", f"{root}/_checkpoint").awaitTermination()
     return streaming.read_snapshot(spark, f"{root}/by_zone", streaming.COUNTS, S.ZONE_COUNTERS)
 
 
@@ -48,7 +49,7 @@ def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered trips into both counters at once; return both."""
     root = run_dir(spark, "stream-counters")
     counters = f"{root}/counters"
-    streaming.stream_counters(spark, data_dir, counters, f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
+    streaming.stream_counters(spark, _arrivals(data_dir), counters, f"{root}/_checkpoint").awaitTermination()
     return streaming.read_streamed_counters(spark, counters)
 
 
@@ -63,7 +64,7 @@ SELECT 'by_zone', city, NULL, NULL, zone, count(*) FROM ({_ARRIVAL_KEYS}) GROUP
 def stream_ingest_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered trips into a trip store, each once; return the store."""
     root = run_dir(spark, "stream-ingest")
-    streaming.stream_ingest_trips(spark, data_dir, f"{root}/trips", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
+    streaming.stream_ingest_trips(spark, _arrivals(data_dir), f"{root}/trips", f"{root}/_checkpoint").awaitTermination()
     return streaming.read_streamed_store(spark, f"{root}/trips")
 
 
@@ -78,7 +79,7 @@ FROM trip_arrivals
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered trips into the five reports; return them."""
     root = run_dir(spark, "stream-reports")
-    streaming.stream_reports(spark, data_dir, f"{root}/reports", f"{root}/_checkpoint", file_pattern=ARRIVAL_FILES).awaitTermination()
+    streaming.stream_reports(spark, _arrivals(data_dir), f"{root}/reports", f"{root}/_checkpoint").awaitTermination()
     return streaming.read_streamed_reports(spark, f"{root}/reports")
 
 

@@ -22,8 +22,8 @@ BAD_TRIP_ID = "bad_trip_id"
 BAD_TIMESTAMP = "bad_timestamp"
 
 # Accepted wall-clock texts: {"$date": "2025-06-23T18:37:03.979Z"} and "2025-06-23 18:37:03".
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
-PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+PLAIN_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 # A decimal number written as text, with a point and never a comma.
 DECIMAL_TEXT_PATTERN = r"^[+-]?\d+\.\d+$"
 EPOCH = "1970-01-01 00:00:00"
@@ -79,14 +79,11 @@ def _read_field(doc: Column, field: StructField) -> Column:
     raise TypeError(f"no reader for {field.dataType.simpleString()} field {field.name}")
 
 
-def _spread_for_parsing(documents: DataFrame) -> DataFrame:
-    """The documents over at least as many partitions as the cluster has cores.
-
-    Parsing is CPU-bound, and a small export often arrives as a single file split;
-    a large export already comes in many splits and is left as it is.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if documents.rdd.getNumPartitions() < cores else documents
+def _parsed(body: Column) -> Column:
+    """The body as a variant. Where an object repeats a key, which the parser refuses, the last value counts."""
+    entries = F.map_entries(F.from_json(body, "map<string,variant>"))
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    return F.coalesce(F.try_parse_json(body), F.try_parse_json(F.to_json(F.map_from_entries(last))))
 
 
 def parse_trip_documents(documents: DataFrame) -> DataFrame:
@@ -94,7 +91,7 @@ def parse_trip_documents(documents: DataFrame) -> DataFrame:
     its raw ``body`` and the trip fields of the declared ``TRIP_DOCUMENT`` schema,
     calendar columns recomputed from the time.
     """
-    parsed = _spread_for_parsing(documents).select("doc_id", "body", F.try_parse_json("body").alias("_v"))
+    parsed = documents.select("doc_id", "body", _parsed(F.col("body")).alias("_v"))
     doc = F.col("_v")
     fields = {f.name: _read_field(doc, f) for f in TRIP_DOCUMENT.fields}
     trip_id = F.variant_get(doc, "$.trip_id", "variant")

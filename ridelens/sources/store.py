@@ -29,6 +29,12 @@ STORE_SCHEMA = StructType([*S.TRIPS.fields, StructField(CITY_PART, StringType(),
 PLAIN_FOLDER_PATTERN = r"^[a-z0-9]([a-z0-9_-]{0,62}[a-z0-9])?$"
 
 
+def _raise_unless_missing(error: AnalysisException) -> None:
+    """Only a missing path means that a table was never written; any other error surfaces."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def city_partition(city: Column) -> Column:
     """Folder value of a city; null stays null (Spark's default partition)."""
     lowered = F.lower(city)
@@ -114,7 +120,8 @@ def read_stored_report(spark: SparkSession, root: str, name: str, format: str =
     """A stored report in its served order, or ``None`` when no report was ever written."""
     try:
         table = _report_table(spark, root, format)
-    except AnalysisException:
+    except AnalysisException as error:
+        _raise_unless_missing(error)
         return None
     return order_report(table.where(F.col("report") == name).select(*REPORT_COLUMNS[name]), name)
 
@@ -167,7 +174,8 @@ class SnapshotTable:
         try:
             log = self.spark.read.schema(S.COUNTER_LOG).parquet(self._log_path())
             row = log.agg(F.max("version").alias("v")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            _raise_unless_missing(error)
             return None
         return None if row is None or row["v"] is None else int(row["v"])
 

@@ -23,7 +23,7 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
 
 def _norm(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 9)
+        return "NaN" if math.isnan(value) else round(value, 9)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if hasattr(value, "as_integer_ratio") and not isinstance(value, (int, bool)):

@@ -20,6 +20,9 @@ BODIES = {
     "millis_text": '{"trip_id": "b", "distance_km": "12,34", "timestamp": {"$date": {"$numberLong": "1735725600000"}}}',
     "millis_number": '{"trip_id": "c", "timestamp": {"$date": {"$numberLong": 1735725600123}}, "zone_start": "z03"}',
     "plain": '{"timestamp": "2025-12-31 23:59:59", "trip_id": "d", "notes": "' + "x" * 5000 + '", "app_version": "1.2"}',
+    "repeated_key": '{"trip_id": "x", "trip_id": "k", "city": "A", "timestamp": "2025-01-01 10:00:00"}',
+    "iso_no_fraction": '{"trip_id": "l", "timestamp": {"$date": "2025-01-01T10:00:00Z"}}',
+    "plain_fraction": '{"trip_id": "m", "timestamp": "2025-01-01 10:00:00.5"}',
     "numeric_id": '{"trip_id": 123, "timestamp": "2025-01-01 10:00:00"}',
     "null_id": '{"trip_id": null, "timestamp": "2025-01-01 10:00:00"}',
     "no_id": '{"timestamp": "2025-01-01 10:00:00"}',
@@ -49,9 +52,10 @@ def test_forms(documents):
     assert out["millis_text"].distance_km is None
     assert out["millis_number"].timestamp == dt.datetime(2025, 1, 1, 10, 0, 0, 123000)
     assert out["plain"].timestamp == dt.datetime(2025, 12, 31, 23, 59, 59)
+    assert (out["repeated_key"].trip_id, out["repeated_key"].city) == ("k", "A")
     rejected = {k for k, r in out.items() if r.status == "rejected"}
     assert rejected == {"numeric_id", "null_id", "no_id", "day_first", "null_time", "no_time", "bad_day",
-                        "truncated", "array", "text", "empty_object"}
+                        "iso_no_fraction", "plain_fraction", "truncated", "array", "text", "empty_object"}
     assert all(out[k].trip_id is None and out[k].timestamp is None for k in rejected)
 
 
@@ -60,6 +64,7 @@ def test_quarantine_reasons(documents):
     assert reasons == {
         "numeric_id": "bad_trip_id", "null_id": "bad_trip_id", "no_id": "bad_trip_id", "empty_object": "bad_trip_id",
         "day_first": "bad_timestamp", "null_time": "bad_timestamp", "no_time": "bad_timestamp",
+        "iso_no_fraction": "bad_timestamp", "plain_fraction": "bad_timestamp",
         "bad_day": "bad_timestamp", "truncated": "not_json_object", "array": "not_json_object",
         "text": "not_json_object",
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from ridelens.operators import counters, filters, kpis, reports
@@ -194,3 +196,10 @@ def test_listing_pages_reach_rows_without_time(spark):
     assert [r.trip_id for r in filters.list_trips(t, limit=1).collect()] == ["c"]
     bounds = {r.city: r._until for r in filters.first_page_bounds(filters.day_counts(t, ("city",)), ("city",), 1).collect()}
     assert bounds["X"] is None and str(bounds["Y"]) == "2025-01-02 00:00:00"
+
+
+def test_means_show_every_stored_distance(spark):
+    rows = [("a", 1.0), ("a", float("nan")), ("b", 2.0), ("b", float("inf")), ("c", 1e29), ("d", 1.0), ("d", None)]
+    stats = reports.city_stats(spark.createDataFrame(rows, "city string, distance_km double"))
+    means = {r["city"]: r["avg_distance"] for r in stats.collect()}
+    assert math.isnan(means["a"]) and means["b"] == float("inf") and means["c"] == 1e29 and means["d"] == 1.0

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from ridelens import schema as S
@@ -47,6 +51,38 @@ def test_layout_round_trip(spark, mixed, scratch):
     assert_same_rows(spark_rows(back), spark_rows(mixed))
 
 
+def test_files_are_in_date_hour_and_time_order(spark, mixed, scratch):
+    store.write_trip_store(mixed.orderBy(mixed["trip_id"]), f"{scratch}/trips")
+    checked = 0
+    for path in glob.glob(f"{scratch}/trips/*/*.parquet"):
+        rows = pq.ParquetFile(path).read(["date", "hour", "timestamp"]).to_pylist()
+        keys = [(r["date"] is not None, r["date"] or "", r["hour"] or 0, r["timestamp"] or dt.datetime.min) for r in rows]
+        assert keys == sorted(keys)
+        checked += len(keys)
+    assert checked == mixed.count()
+
+
+def test_only_a_missing_table_counts_as_never_written(spark, scratch):
+    assert store.SnapshotTable(spark, f"{scratch}/none").latest_version() is None
+    # A report store in a format that can't be read isn't an empty one.
+    os.makedirs(f"{scratch}/odd")
+    with pytest.raises(AnalysisException):
+        store.read_stored_report(spark, f"{scratch}/odd", "daily", format="text")
+
+
+def test_other_reports_are_served_stored_or_live(spark, mixed, scratch):
+    def served(folder, trips, **choice):
+        # Stored and live means may round an exact half differently.
+        return spark_rows(jobs.serve_other_reports(spark, f"{scratch}/{folder}", trips, **choice).drop("avg_distance"))
+
+    live, nothing = served("none", mixed), mixed.limit(0)
+    jobs.materialize_reports(mixed, f"{scratch}/reports")
+    assert_same_rows(served("reports", nothing), live)
+    jobs.materialize_reports(nothing, f"{scratch}/empty")
+    assert_same_rows(served("empty", mixed), live)
+    assert not [r for r in served("reports", nothing, city="Vaudrelle") if r[0] == "rush_hours"]
+
+
 def test_lookup_equals_filter_and_prunes(spark, mixed, scratch):
     path = f"{scratch}/trips"
     store.write_trip_store(mixed, path)

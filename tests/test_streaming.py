@@ -10,6 +10,7 @@ import pytest
 
 from ridelens import schema as S
 from ridelens.operators import counters, reports
+from ridelens.plans import streams
 from ridelens.plans.jobs import delivered_as_trips
 from ridelens.sources.tables import read_arrivals, table_path
 from ridelens.streaming import jobs as streaming
@@ -111,3 +112,12 @@ def test_replayed_batch_commits_the_same_table(spark, small_dir, scratch):
     first = spark_rows(streaming.read_snapshot(spark, table, streaming.COUNTS, S.ZONE_COUNTERS))
     write(batch, 7)  # the same micro-batch again, as after a restart
     assert_same_rows(spark_rows(streaming.read_snapshot(spark, table, streaming.COUNTS, S.ZONE_COUNTERS)), first)
+
+
+@pytest.mark.parametrize("query", ["stream_trips_by_hour", "stream_trips_by_zone", "stream_counters", "stream_ingest_trips", "stream_reports"])
+def test_streams_read_a_table_of_several_files(spark, small_dir, scratch, query):
+    table = read_arrivals(spark, table_path(small_dir, "trip_arrivals"))
+    table.repartition(3).write.parquet(f"{scratch}/trip_arrivals.parquet")
+    several, one = (getattr(streams, query)(spark, folder) for folder in (scratch, small_dir))
+    assert several.count() > 0
+    assert_same_rows(spark_rows(several), spark_rows(one))
