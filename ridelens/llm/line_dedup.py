@@ -15,6 +15,8 @@ expressions. A null text has no lines; rows that repeat a doc_id count as one do
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +105,32 @@ def _parts(places: list[tuple[int, int, int]], max_edits: int) -> Column:
 def within(a: Column, b: Column, max_edits: int) -> Column:
     """Whether two texts are at most ``max_edits`` edits apart.
 
+    What they have in common at the start and at the end is cut off first, as no edit is needed there.
+    """
+    once = _let(F.struct(a.alias("a"), b.alias("b")), _without_common_start)
+    twice = _let(F.struct(F.reverse(once["a"]).alias("a"), F.reverse(once["b"]).alias("b")), _without_common_start)
+    return _let(twice, lambda rest: _automaton(rest["a"], rest["b"], max_edits))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _without_common_start(pair: Column) -> Column:
+    """Texts ``a`` and ``b`` from their first difference on, which a binary search finds."""
+
+    def longer(n: Column, step: Column) -> Column:
+        return F.when(pair["a"].substr(F.lit(1), n + step) == pair["b"].substr(F.lit(1), n + step), n + step).otherwise(n)
+
+    steps = F.filter(F.array(*(F.lit(1 << i) for i in range(29, -1, -1))), lambda step: step <= F.length(pair["a"]))
+    start = F.when(pair["a"] == pair["b"], F.length(pair["a"])).otherwise(F.aggregate(steps, F.lit(0), longer))
+    return _let(start, lambda n: F.struct(*(pair[k].substr(n + 1, F.length(pair[k])).alias(k) for k in "ab")))
+
+
+def _automaton(a: Column, b: Column, max_edits: int) -> Column:
+    """Whether ``max_edits`` edits turn ``a`` into ``b``, bit-parallel within a band.
+
     After each character of ``a``, the bits of ``reached[e]`` tell how far ``b`` can be behind or
     ahead, from ``max_edits`` characters behind to as many ahead, with e edits. All shifts of the
     band move in one step of bit operations.
