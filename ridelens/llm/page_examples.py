@@ -31,6 +31,9 @@ PAGES = [
     """<html><body><nav><a>t</a></nav><article main><p>t</p></article><div class="banner">T</div><footer>T</footer></body></html>""",
     """<html><body><header>t</header><main main><h1>t</h1><p>t</p><div>t</div></main><footer>t</footer></body></html>""",
     """<html><body><div role="navigation"><a>t</a></div><main main><div><h2>t</h2><div>T</div><div>t</div></div></main></body></html>""",
+    """<html><body><nav><a>t</a></nav><article main><h1>t</h1><p>t</p><p>t</p><form other><label>t</label></form></article><footer>t</footer></body></html>""",
+    """<html><body><article main><h1>t</h1><p>t</p><div class="ad" other>t</div><p>t</p><aside other>t</aside><p>T</p></article></body></html>""",
+    """<html><body><nav><a>t</a></nav><article main><h2>t</h2><p>t</p><form class="subscribe" other><p>t</p></form><nav other><a>t</a></nav></article></body></html>""",
     """<html><body main>T</body></html>""",
     """<html><body main><p>T</p></body></html>""",
     """<html><body main><div>T</div><div>T</div><div>t</div></body></html>""",
