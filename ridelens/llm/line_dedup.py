@@ -16,6 +16,8 @@ expressions. A null text has no lines; rows that repeat a doc_id count as one do
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +111,20 @@ def within(a: Column, b: Column, max_edits: int) -> Column:
     """
     once = _let(F.struct(a.alias("a"), b.alias("b")), _without_common_start)
     twice = _let(F.struct(F.reverse(once["a"]).alias("a"), F.reverse(once["b"]).alias("b")), _without_common_start)
-    return _let(twice, lambda rest: _automaton(rest["a"], rest["b"], max_edits))
+    return _let(twice, lambda rest: _can_be_near(rest["a"], rest["b"], max_edits) & _automaton(rest["a"], rest["b"], max_edits))
+
+
+def _can_be_near(a: Column, b: Column, max_edits: int) -> Column:
+    """False only for texts over ``max_edits`` edits apart; they must differ in their first and last characters.
+
+    Two edits go to the ends of ``a``. So of the segments between its ends, one less than edits are
+    allowed, at least one stands unchanged in ``b``.
+    """
+    n = max_edits - 1
+    between = F.length(a) - 2
+    bounds = [F.floor(between * i / n).cast("int") for i in range(n + 1)] if n > 0 else []
+    found = [b.contains(a.substr(start + 2, end - start)) for start, end in pairwise(bounds)]
+    return reduce(Column.__or__, found, F.length(a) < 2)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -178,13 +193,23 @@ def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30
     Every document stays, also one whose lines all stand in earlier documents.
     """
     repeated = line_classes(docs, max_edits, min_chars).filter("not kept")
-    gone = repeated.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone")).select(F.col("doc_id").alias("of"), "gone")
-    left = F.filter(F.split(docs["text"], "\n", -1), lambda _, at: ~F.array_contains(gone["gone"], at.cast("bigint")))
+    gone = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("line_no").cast("int"))).alias("gone")).select(F.col("doc_id").alias("of"), "gone")
+    left = _let(F.split(docs["text"], "\n", -1), lambda found: _without(found, gone["gone"]))
     text = F.when(gone["gone"].isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))
     out = docs.join(gone, docs["doc_id"] == gone["of"], "left").select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
     return with_length(out)
 
 
+def _without(items: Column, gone: Column) -> Column:
+    """An array without the items at the sorted places ``gone``: the runs between them, put together."""
+
+    def run_after(place: Column, i: Column) -> Column:
+        end = F.coalesce(F.get(gone, i), F.size(items))
+        return F.slice(items, place + 2, end - place - 1)
+
+    return F.flatten(F.transform(F.concat(F.array(F.lit(-1)), gone), run_after))
+
+
 def with_length(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` counted anew, if it is there."""
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
