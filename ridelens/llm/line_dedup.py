@@ -57,8 +57,13 @@ def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> Da
 def edit_links(every: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are at most ``max_edits`` edits apart."""
     long = every.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars).select("line", "key", "size")
-    filed = long.select("key", F.explode(_parts(_segments(max_edits), max_edits)).alias("part")).distinct()
-    sought = long.select("key", F.explode(_parts(_substrings(max_edits), max_edits)).alias("part")).distinct()
+    segments, substrings = _segments(max_edits), _substrings(max_edits)
+    hashed = long.select("key", _parts(segments + substrings, max_edits).alias("parts"))
+    # One row for each different line: the smallest of equal hashes is the hash.
+    each = [F.min(F.get("parts", F.lit(i))).alias(f"part_{i}") for i in range(len(segments + substrings))]
+    held = hashed.groupBy("key").agg(*each).select("key", F.array(*(f"part_{i}" for i in range(len(each)))).alias("parts"))
+    filed = held.select("key", F.explode(F.slice("parts", 1, len(segments))).alias("part"))
+    sought = held.select("key", F.explode(F.slice("parts", len(segments) + 1, len(substrings))).alias("part"))
     met = filed.alias("f").join(sought.alias("s"), "part").filter("f.key <> s.key")
     pairs = checkpointed(met.select(F.least("f.key", "s.key").alias("a"), F.greatest("f.key", "s.key").alias("b")).distinct())
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
