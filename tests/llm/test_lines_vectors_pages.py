@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from ridelens.llm import line_dedup, page_text, vector_dedup
@@ -21,14 +22,22 @@ def edits(a: str, b: str) -> int:
     return row[-1]
 
 
-def test_edit_links_equal_brute_force(spark):
+@pytest.mark.parametrize("allowed", [1, 2, 3])
+def test_edit_links_equal_brute_force(spark, allowed):
     random.seed(2)
     texts = {"".join(random.choices("abé", k=random.randrange(9, 14))) for _ in range(120)}
     texts |= {t[:4] + "🙂" + t[5:] for t in list(texts)[:40]}
     every = line_dedup.lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
     line = {r.key: r.line for r in every.collect()}
-    found = {frozenset((line[r.a], line[r.b])) for r in line_dedup.edit_links(every, 2, 9).collect()}
-    assert found == {frozenset((a, b)) for a in texts for b in texts if a < b and edits(a, b) <= 2}
+    found = {frozenset((line[r.a], line[r.b])) for r in line_dedup.edit_links(every, allowed, 9).collect()}
+    assert found == {frozenset((a, b)) for a in texts for b in texts if a < b and edits(a, b) <= allowed}
+
+
+def test_many_repeated_lines_leave_the_others_in_order(spark):
+    text = "\n".join(["same", "", "a", "same", "same", "b", "", "same", "c", "same"])
+    docs = spark.createDataFrame([(1, text), (2, "same\nsame"), (3, "d\nsame\n")], "doc_id bigint, text string")
+    left = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert left == {1: "same\n\na\nb\n\nc", 2: "", 3: "d\n"}
 
 
 def test_repeated_lines_go_and_documents_stay(spark):
