@@ -55,7 +55,10 @@ def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> Da
 
 
 def edit_links(every: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are at most ``max_edits`` edits apart."""
+    """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are at most ``max_edits`` edits apart.
+
+    Different lines that share a segment are compared pairwise: being near isn't transitive, so none can stand for another.
+    """
     long = every.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars).select("line", "key", "size")
     segments, substrings = _segments(max_edits), _substrings(max_edits)
     hashed = long.select("key", _parts(segments + substrings, max_edits).alias("parts"))
