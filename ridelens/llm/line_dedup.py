@@ -1,15 +1,17 @@
 """Repeated and nearly repeated lines across documents, by a segment-partition edit join.
 
-Equal lines meet by their hash. Lines of at least ``min_chars`` characters are also linked if at
-most ``max_edits`` insertions, deletions or substitutions turn one into the other. Such lines
-share a segment: cut one of them into one segment more than edits are allowed, and at least one
-segment stands unchanged in the other, shifted by no more than the edits allow. So every line is
-filed under its segments, and looks up only the substrings of each possible length and place.
-Pairs that meet are verified by a bit-parallel automaton over the band of allowed shifts.
+Equal lines meet by their hash. Lines of at least ``min_chars`` characters are also linked if few
+insertions, deletions or substitutions turn one into the other: at most ``max_edits`` of characters,
+or one of whole words for every ``words_per_edit`` words of the shorter line, so that long lines may
+differ in more places. In scripts written without spaces every character counts as a word.
+
+Such lines share a segment: cut one of them into one segment more than edits are allowed, and at
+least one segment stands unchanged in the other, shifted by no more than the edits allow. So every
+line is filed under its segments, and looks up only the substrings of each possible length and place.
+Pairs that meet are verified, for characters by a bit-parallel automaton over the band of allowed shifts.
 
 Linked lines form classes; the first line of a class, by document and place, stays. Lines are
-compared without white space around them, and blank lines stay. Only hashes are shuffled; the
-texts of lines that have met are fetched by a second scan. Everything is done by Spark's own
+compared without white space around them, and blank lines stay. Everything is done by Spark's own
 expressions. A null text has no lines; rows that repeat a doc_id count as one document.
 """
 
@@ -26,6 +28,9 @@ from ridelens.llm.components import components
 from ridelens.operators.joins import broadcast_if_small
 from ridelens.sources.workspace import checkpointed
 
+#: What parts words: white space, and the place before each character of a script written without spaces.
+BETWEEN_WORDS = r"\s+|(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?<=\S)"
+
 
 def lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no from 0, line, key) of every line that isn't blank."""
@@ -34,14 +39,14 @@ def lines(docs: DataFrame) -> DataFrame:
     return trimmed.filter("line <> ''").withColumn("key", F.xxhash64("line"))
 
 
-def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
+def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 30, words_per_edit: int = 10) -> DataFrame:
     """(doc_id, line_no, n_links, first_doc_id, first_line_no, kept) of every line that isn't blank.
 
     ``n_links`` counts the different lines that are linked directly; the first line is the one that stays.
     """
     every = lines(docs)
     first = every.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
-    links = checkpointed(edit_links(every, max_edits, min_chars))
+    links = checkpointed(edit_links(every, max_edits, min_chars, words_per_edit))
     degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
     groups = components(links).select(F.col("node").alias("key"), "component")
     linked = first.join(degree.join(groups, "key"), "key")
@@ -54,25 +59,64 @@ def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> Da
     return out.select("doc_id", "line_no", "n_links", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").cast("bigint").alias("first_line_no"), "kept")
 
 
-def edit_links(every: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are at most ``max_edits`` edits apart.
+def edit_links(every: DataFrame, max_edits: int, min_chars: int, words_per_edit: int = 10) -> DataFrame:
+    """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are few edits of characters or words apart.
 
     Different lines that share a segment are compared pairwise: being near isn't transitive, so none can stand for another.
     """
-    long = every.withColumn("size", F.length("line")).filter(F.col("size") >= min_chars).select("line", "key", "size")
-    segments, substrings = _segments(max_edits), _substrings(max_edits)
-    hashed = long.select("key", _parts(segments + substrings, max_edits).alias("parts"))
-    # One row for each different line: the smallest of equal hashes is the hash.
-    each = [F.min(F.get("parts", F.lit(i))).alias(f"part_{i}") for i in range(len(segments + substrings))]
-    held = hashed.groupBy("key").agg(*each).select("key", F.array(*(f"part_{i}" for i in range(len(each)))).alias("parts"))
-    filed = held.select("key", F.explode(F.slice("parts", 1, len(segments))).alias("part"))
-    sought = held.select("key", F.explode(F.slice("parts", len(segments) + 1, len(substrings))).alias("part"))
-    met = filed.alias("f").join(sought.alias("s"), "part").filter("f.key <> s.key")
-    pairs = checkpointed(met.select(F.least("f.key", "s.key").alias("a"), F.greatest("f.key", "s.key").alias("b")).distinct())
+    long = every.filter(F.length("line") >= min_chars).groupBy("key").agg(F.min("line").alias("line"))
+    long = long.select("key", "line", F.split("line", BETWEEN_WORDS).alias("words"))
+    met = _sharing_characters(long, max_edits, words_per_edit).unionByName(_sharing_words(long, words_per_edit))
+    pairs = checkpointed(met.select(F.least("f", "s").alias("a"), F.greatest("f", "s").alias("b")).distinct())
     wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    texts = long.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
+    texts = every.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
     a, b = (texts.select(F.col("key").alias(k), F.col("line").alias(f"line_{k}")) for k in "ab")
-    return pairs.join(a, "a").join(b, "b").filter(within(F.col("line_a"), F.col("line_b"), max_edits)).select("a", "b")
+    near = within(F.col("line_a"), F.col("line_b"), max_edits) | within_words(F.col("line_a"), F.col("line_b"), words_per_edit)
+    return pairs.join(a, "a").join(b, "b").filter(near).select("a", "b")
+
+
+def _sharing_characters(long: DataFrame, max_edits: int, words_per_edit: int) -> DataFrame:
+    """(f, s): keys of lines that can be ``max_edits`` characters apart.
+
+    An edit of a character changes at most two words and adds at most one. So lines with enough words
+    for twice as many edits are found by their words.
+    """
+    short = long.filter(F.size("words") < (2 * words_per_edit + 1) * max_edits).withColumn("size", F.length("line"))
+    filed, sought = (short.select(F.col("key").alias(k), F.explode(_parts(places, max_edits)).alias("part")) for k, places in (("f", _segments(max_edits)), ("s", _substrings(max_edits))))
+    return filed.join(sought.distinct(), "part").filter("f <> s").select("f", "s")
+
+
+def _sharing_words(long: DataFrame, words_per_edit: int) -> DataFrame:
+    """(f, s): keys of lines of which the second, no shorter one can be as many words from the first as that allows.
+
+    With k edits allowed, the first k + 1 segments of a line have the same length, which depends on k
+    only. The first segment before which, counted with it, there are no more edits than segments is
+    unchanged, and has one edit before it for each segment there. That bounds its shift from either end.
+    """
+    each = F.lit(words_per_edit)
+
+    def length(edits: Column) -> Column:
+        return F.floor(each * edits / (edits + 1)).cast("int")
+
+    def at(start: Column, size: Column) -> Column:
+        return F.struct(F.xxhash64(F.slice("words", start + 1, size)).alias("part"), start.alias("start"), size.alias("size"))
+
+    def reachable(size: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.col("n") - size), lambda p: F.floor(p / (size - 1)) * (size + 1) >= p)
+        return F.transform(starts, lambda p: at(p, size))
+
+    lines = long.withColumn("n", F.size("words")).filter(F.col("n") >= words_per_edit)
+    edits = F.floor(F.col("n") / each).cast("int")
+    segments = F.transform(F.sequence(F.lit(0), edits), lambda i: at(i * length(edits), length(edits)))
+    # The fewest edits that a line can allow which is short of this one by no more words than that.
+    fewest = F.greatest(F.floor((F.col("n") + 1) / (each + 1)).cast("int"), F.lit(1))
+    substrings = F.flatten(F.transform(F.sequence(length(fewest), length(edits)), reachable))
+    filed = lines.select(F.col("key").alias("f"), F.col("n").alias("f_n"), F.explode(segments).alias("at")).select("f", "f_n", "at.part", F.col("at.start").alias("f_start"), "at.size")
+    sought = lines.select(F.col("key").alias("s"), F.col("n").alias("s_n"), F.explode(substrings).alias("at")).select("s", "s_n", "at.part", F.col("at.start").alias("s_start"))
+    before, allowed = F.floor(F.col("f_start") / F.col("size")), F.floor(F.col("f_n") / each)
+    shift, more = F.col("s_start") - F.col("f_start"), F.col("s_n") - F.col("f_n")
+    fits = more.between(0, allowed) & (F.abs(shift) <= before) & (F.abs(more - shift) <= allowed - before)
+    return filed.join(sought, "part").filter((F.col("f") != F.col("s")) & fits).select("f", "s")
 
 
 def _segments(max_edits: int) -> list[tuple[int, int, int]]:
@@ -122,6 +166,26 @@ def within(a: Column, b: Column, max_edits: int) -> Column:
     return _let(twice, lambda rest: _can_be_near(rest["a"], rest["b"], max_edits) & _automaton(rest["a"], rest["b"], max_edits))
 
 
+def within_words(a: Column, b: Column, words_per_edit: int) -> Column:
+    """Whether two texts are at most one edit of a whole word apart for every ``words_per_edit`` words of the shorter one.
+
+    Each different word of the two is written as one character, and the edits of these are counted.
+    """
+
+    def compared(pair: Column) -> Column:
+        return _let(F.array_distinct(F.concat(pair["a"], pair["b"])), lambda known: distance(pair, known))
+
+    def distance(pair: Column, known: Column) -> Column:
+        allowed = F.floor(F.least(F.size(pair["a"]), F.size(pair["b"])) / words_per_edit).cast("int")
+        return F.call_function("levenshtein", written(pair["a"], known), written(pair["b"], known), allowed) >= 0
+
+    def written(words: Column, known: Column) -> Column:
+        codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0xFFFF), 8, "0"))
+        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
+
+    return _let(F.struct(F.split(a, BETWEEN_WORDS).alias("a"), F.split(b, BETWEEN_WORDS).alias("b")), compared)
+
+
 def _can_be_near(a: Column, b: Column, max_edits: int) -> Column:
     """False only for texts over ``max_edits`` edits apart; they must differ in their first and last characters.
 
@@ -195,12 +259,12 @@ def _with_insertion(levels: Column, moved: Column, e: int, mask: int) -> Column:
     return F.transform(F.array(levels), added)[0]
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 30, words_per_edit: int = 10) -> DataFrame:
     """``docs`` with only the first line of each class left in the texts, and ``n_chars``, if there is one, to match.
 
     Every document stays, also one whose lines all stand in earlier documents.
     """
-    repeated = line_classes(docs, max_edits, min_chars).filter("not kept")
+    repeated = line_classes(docs, max_edits, min_chars, words_per_edit).filter("not kept")
     gone = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.col("line_no").cast("int"))).alias("gone")).select(F.col("doc_id").alias("of"), "gone")
     left = _let(F.split(docs["text"], "\n", -1), lambda found: _without(found, gone["gone"]))
     text = F.when(gone["gone"].isNull(), docs["text"]).otherwise(F.array_join(left, "\n"))

@@ -12,7 +12,7 @@ from ridelens.llm import line_dedup, page_text, vector_dedup
 from ridelens.llm.components import components
 
 
-def edits(a: str, b: str) -> int:
+def edits(a: str | list[str], b: str | list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         new = [i]
@@ -33,6 +33,33 @@ def test_edit_links_equal_brute_force(spark, allowed):
     assert found == {frozenset((a, b)) for a in texts for b in texts if a < b and edits(a, b) <= allowed}
 
 
+def test_lines_with_few_changed_words_are_linked(spark):
+    rng = random.Random(5)
+    # Made-up words, of which no two are within two edits.
+    words = [letter * 6 for letter in "abcdefghijklmnopqrstuvwxyz"]
+    texts = [rng.choices(words, k=n) for n in (9, 10, 11, 19, 20, 21, 29, 30, 33, 43, 44, 60, 98, 99, 110, 131) for _ in range(2)]
+    for text in list(texts):
+        for changes in {1, len(text) // 10, len(text) // 10 + 1}:
+            for kinds in ("replace", "insert", "delete", "replace insert delete"):
+                changed = list(text)
+                for _ in range(changes):
+                    kind, place = rng.choice(kinds.split()), rng.randrange(len(changed))
+                    changed[place : place + (kind != "insert")] = [] if kind == "delete" else [rng.choice(words)]
+                texts.append(changed)
+    texts = [t.split(" ") for t in dict.fromkeys(map(" ".join, texts))]
+    every = line_dedup.lines(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string"))
+    line = {r.key: r.line for r in every.collect()}
+    found = {frozenset((line[r.a], line[r.b])) for r in line_dedup.edit_links(every, 2, 30).collect()}
+    pairs = [(a, b) for i, a in enumerate(texts) for b in texts[:i] if abs(len(a) - len(b)) <= min(len(a), len(b)) // 10]
+    assert found == {frozenset((" ".join(a), " ".join(b))) for a, b in pairs if edits(a, b) <= min(len(a), len(b)) // 10}
+
+
+def test_a_changed_word_without_spaces_is_linked(spark):
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 60)))
+    docs = spark.createDataFrame([(1, text), (2, text[:20] + "日本語" + text[23:]), (3, text[:40] + "日本語日本語日本" + text[48:])], "doc_id bigint, text string")
+    assert [r.kept for r in line_dedup.line_classes(docs).orderBy("doc_id").collect()] == [True, False, True]
+
+
 def test_many_repeated_lines_leave_the_others_in_order(spark):
     text = "\n".join(["same", "", "a", "same", "same", "b", "", "same", "c", "same"])
     docs = spark.createDataFrame([(1, text), (2, "same\nsame"), (3, "d\nsame\n")], "doc_id bigint, text string")
