@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ridelens.llm.page_examples import labelled_pages
 
 SILENT = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object"}
+#: Elements that can stand in a head; any other one ends it, also without an end tag, and so does text.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that stand within a line of text; all others are blocks.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -85,6 +87,8 @@ class Tree(HTMLParser):
             node.looks = [f"tag {GROUP.get(node.tag, 'other')}", *(f"named {n}" for n in node.names), f"links {share}", f"size {size}"]
 
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in SILENT:
             self.silent.append(tag)
         if tag == "a":
@@ -107,6 +111,10 @@ class Tree(HTMLParser):
         self.nodes.append(Node(tag, parent, frozenset(names), label))
         self.open.append(len(self.nodes) - 1)
 
+    def _end_head(self) -> None:
+        while self.silent and self.silent[-1] == "head":
+            self.silent.pop()
+
     def _end_open(self, tag: str) -> None:
         """Close what the start of a block ends without an end tag: a paragraph, or a list's or table's last part."""
         if self.nodes[self.open[-1]].tag == "p":
@@ -130,6 +138,8 @@ class Tree(HTMLParser):
                     break
 
     def handle_data(self, data):
+        if data.strip():
+            self._end_head()
         if not self.silent:
             at = self.open[-1]
             self.texts.append((at, data))

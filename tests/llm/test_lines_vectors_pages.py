@@ -106,6 +106,13 @@ def test_main_text_of_an_unseen_page():
     assert [page_text.main_text(x, model) for x in ("", "<div", "<p></p>")] == ["", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body class='x'><div>", "Words before. "])
+def test_a_head_without_an_end_tag_ends_where_the_page_starts(start):
+    page = f"<html><head><meta charset='utf-8'><title>no</title><style>p {{}}</style>\n{start}<article><h1>Title</h1><p>First words of the article, which are long enough to be text.</p></article>"
+    found = page_text.main_text(page, page_text.default_model())
+    assert found.endswith("Title\nFirst words of the article, which are long enough to be text.") and "no" not in found.split()
+
+
 def test_pipeline_stages_keep_the_columns(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     pieces = corpus_pipeline.run(spark, small_dir)
