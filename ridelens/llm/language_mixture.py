@@ -5,6 +5,10 @@ Expectation-maximisation estimates which share of a document's words each langua
 wrote; then the set of languages is chosen whose likelihood, less a penalty for each
 language (half the logarithm of the number of words), is the highest.
 
+How much of a text is in known languages at all is told by a background model for unknown ones. It
+lies halfway between what a language's own trigrams reach on average and all trigrams being alike, and
+a word counts as known if a language of the chosen set explains it better.
+
 A null text, and one without any letter, has no language (``und``, score 0), as has every
 text when no language was learned. On a tie the alphabetically first language wins.
 """
@@ -81,17 +85,17 @@ def fit(labelled: DataFrame, smoothing: float = 0.1) -> Languages:
     return Languages(names, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
-def mixtures(texts: list[str], model: Languages, rounds: int = 12, most: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """For each text the share of every language, and whether the language is in the chosen set.
+def mixtures(texts: list[str], model: Languages, rounds: int = 12, most: int = 3) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text the share of every language, whether the language is in the chosen set, and the share of known words.
 
     Rows of texts without letters are zero. At most ``most`` languages are put in a set.
     """
     shares = np.zeros((len(texts), len(model.names)))
-    chosen = np.zeros(shares.shape, bool)
+    chosen, known = np.zeros(shares.shape, bool), np.zeros(len(texts))
     codes, starts = ch.joined([t.lower() for t in texts])
     at, bucket = _trigrams(codes)
     if not len(at) or not model.names:
-        return shares, chosen
+        return shares, chosen, known
     first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
     words = np.add.reduceat(model.log_likelihood[bucket], first, axis=0)
     likely = np.exp(words - words.max(axis=1, keepdims=True))
@@ -115,8 +119,25 @@ def mixtures(texts: list[str], model: Languages, rounds: int = 12, most: int = 3
         fit_ -= size * np.log(n + 1) / 2
         better = fit_ > best
         best, best_set = np.where(better, fit_, best), np.where(better[:, None], within, best_set)
-    shares[text_of[begins]], chosen[text_of[begins]] = share, best_set
-    return shares, chosen
+    background = ((np.exp(model.log_likelihood) * model.log_likelihood).sum(axis=0) - np.log(BUCKETS)) / 2
+    better = words > np.diff(first, append=len(at))[:, None] * background
+    explained = np.add.reduceat((better & best_set[row]).any(axis=1), begins, dtype=np.int64) / n
+    shares[text_of[begins]], chosen[text_of[begins]], known[text_of[begins]] = share, best_set, explained
+    return shares, chosen, known
+
+
+def _slices(texts: pd.Series, model: Languages):
+    return ch.slices(texts, max(1 << 14, (1 << 22) // max(1, len(model.names))))
+
+
+def known_share(text: Column, model: Languages) -> Column:
+    """The share (0 to 1) of a text's words that are in known languages, whichever; 0 without letters."""
+
+    @F.pandas_udf("double")
+    def shared(texts: pd.Series) -> pd.Series:
+        return pd.Series([share for part in _slices(texts, model) for share in mixtures(part, model)[2]], dtype=float)
+
+    return shared(text)
 
 
 def identify(text: Column, model: Languages) -> Column:
@@ -126,8 +147,8 @@ def identify(text: Column, model: Languages) -> Column:
     @F.pandas_udf(RESULT)
     def identified(texts: pd.Series) -> pd.DataFrame:
         rows = []
-        for part in ch.slices(texts, max(1 << 14, (1 << 22) // max(1, len(model.names)))):
-            shares, chosen = mixtures(part, model)
+        for part in _slices(texts, model):
+            shares, chosen, _ = mixtures(part, model)
             among = np.where(chosen, shares, 0)
             known = chosen.any(axis=1)
             top = np.where(known, among.argmax(axis=1), len(model.names)) if model.names else np.zeros(len(part), int)
