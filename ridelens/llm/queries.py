@@ -15,11 +15,13 @@ from ridelens.llm import (
     line_dedup,
     packing,
     page_text,
+    passage_dedup,
     perplexity_rules,
     piece_encoding,
     quality_ranking,
     secret_spans,
     simhash_dedup,
+    source_divergence,
     vector_dedup,
 )
 from ridelens.sources.tables import table_path
@@ -104,3 +106,14 @@ def classify_lines(spark: SparkSession, folder: str) -> DataFrame:
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """(doc_id, the counts, base_failed, log_perplexity, kept): quality rules for every document."""
     return perplexity_rules.judge(_table(spark, folder, "documents"))
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """(lang, source, part, item, value, rank): how far the sources of each language are apart, and by which terms."""
+    return source_divergence.divergence(_table(spark, folder, "documents"))
+
+
+def drop_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """(doc_id, n_words, n_removed, kept_sha256): every document without passages of 50 words that an earlier one holds."""
+    left = passage_dedup.drop_repeated_passages(_table(spark, folder, "documents"), words=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
