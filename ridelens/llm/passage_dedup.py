@@ -7,6 +7,8 @@ Windows are looked for at half that length first, and only what repeats there is
    windows have the same one, so a document files only these few, about one for every thirteen words at 50.
 2. Full windows are hashed only where their half-length window is filed by another document too.
 
+Of documents with the same text only the first is searched: nothing of the others stays, if they fill a window.
+
 Words are parted by ASCII white space and compared unchanged. A null text has no words. A document with
 fewer words than a window stays whole. Rows that repeat a doc_id hold the same text and are one document;
 a row without a doc_id is neither searched nor changed. An empty table gives an empty one.
@@ -22,10 +24,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelens.operators.joins import broadcast_if_small
 from ridelens.sources.workspace import checkpointed
 
 #: Odd factors of the two polynomial hashes that together tell full windows apart.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+#: Stands for a missing doc_id within a plan.
+NO_ID = 2**63 - 1
 
 
 def word_hashes(text: str) -> np.ndarray:
@@ -84,19 +89,39 @@ def _each_document(rows: DataFrame, find: Callable[..., dict], schema: str) -> D
     return rows.mapInPandas(in_batches, schema)
 
 
-def repeated_windows(docs: DataFrame, words: int = 50) -> DataFrame:
-    """(doc, starts): where in each document (doc_id, text) windows start that also start in one with a smaller id."""
-    docs = docs.select("doc_id", "text").dropna()
-    filed = checkpointed(_each_document(docs, lambda hashed: {"half": np.unique(smallest_halves(hashed, words)).view(np.int64)}, "doc bigint, half bigint"))
-    alive = filed.join(_in_several(filed, "half"), "half").groupBy("doc").agg(F.collect_list("half").alias("halves"))
+def later_copies(docs: DataFrame) -> DataFrame:
+    """(copy): ids of the documents whose whole text stands in one with a smaller id."""
+    texts = docs.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    return texts.join(first, "digest").filter("doc_id > first").select(F.col("doc_id").alias("copy")).distinct()
+
+
+def shared_halves(docs: DataFrame, copies: DataFrame, words: int) -> DataFrame:
+    """(doc, halves): for each document the hashes of its half-length windows that other documents file as well.
+
+    Of the documents with the same text only the first takes part.
+    """
+
+    def filed(hashed: np.ndarray) -> dict:
+        halves = np.unique(smallest_halves(hashed, words)).view(np.int64)
+        return {"halves": [halves] if len(halves) else []}
+
+    found = _each_document(docs, filed, "doc bigint, halves array<bigint>")
+    found = checkpointed(found.join(broadcast_if_small(copies), F.col("doc") == F.col("copy"), "left_anti"))
+    each = found.select("doc", F.explode("halves").alias("half"))
+    return each.join(_in_several(each, "half"), "half").groupBy("doc").agg(F.collect_list("half").alias("halves"))
+
+
+def repeated_windows(docs: DataFrame, halves: DataFrame, words: int) -> DataFrame:
+    """(doc, starts): where in each document (id, text) windows start that also start in one with a smaller id."""
 
     def extended(hashed: np.ndarray, halves: np.ndarray) -> dict:
         start = np.flatnonzero(np.isin(smallest_halves(hashed, words).view(np.int64), halves))
         a, b = (window_hashes(hashed, words, factor)[start].view(np.int64) for factor in FACTORS)
         return {"a": a, "b": b, "start": start.astype(np.int32)}
 
-    full = docs.join(alive, docs["doc_id"] == alive["doc"]).select("doc_id", "text", "halves")
-    full = checkpointed(_each_document(full, extended, "doc bigint, a bigint, b bigint, start int"))
+    full = docs.join(halves, docs["id"] == halves["doc"]).select("id", "text", "halves")
+    full = _each_document(full, extended, "doc bigint, a bigint, b bigint, start int")
     later = full.join(_in_several(full, "a", "b"), ["a", "b"]).filter("doc > first_doc")
     return later.groupBy("doc").agg(F.collect_list("start").alias("starts"))
 
@@ -111,16 +136,27 @@ def drop_repeated_passages(docs: DataFrame, words: int = 50) -> DataFrame:
     """(doc_id, text, n_words, n_removed) of every row: the words that stay, joined by single spaces, and the counts before."""
 
     @F.pandas_udf("text string, n_words bigint, n_removed bigint")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_without(text or "", at, words) for text, at in zip(texts, starts, strict=True)], columns=["text", "n_words", "n_removed"])
-
-    found = repeated_windows(docs, words)
-    out = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("doc"), "left")
-    return out.select("doc_id", cut("text", "starts").alias("left")).select("doc_id", "left.*")
-
-
-def _without(text: str, starts: np.ndarray | None, size: int) -> tuple[str, int, int]:
+    def cut(texts: pd.Series, starts: pd.Series, copies: pd.Series) -> pd.DataFrame:
+        rows = zip(texts, starts, copies, strict=True)
+        return pd.DataFrame([_without(text or "", at, copy, words) for text, at, copy in rows], columns=["text", "n_words", "n_removed"])
+
+    docs = docs.select("doc_id", "text")
+    known = docs.dropna()
+    copies = checkpointed(later_copies(known))
+    halves = checkpointed(shared_halves(known, copies, words))
+    # Texts are dealt out by id once: extending windows and cutting texts read the same exchange, as
+    # both use the same columns and no id is null.
+    dealt = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text").repartition("id")
+    found = repeated_windows(dealt, halves, words)
+    out = dealt.join(found, F.col("id") == F.col("doc"), "left").join(copies, F.col("id") == F.col("copy"), "left")
+    return out.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), cut("text", "starts", F.col("copy").isNotNull()).alias("left")).select("doc_id", "left.*")
+
+
+def _without(text: str, starts: np.ndarray | None, copy: bool, size: int) -> tuple[str, int, int]:
+    """What is left of a text without the windows from ``starts`` on, or without all windows if it is a copy."""
     words = text.encode().split()
+    if copy and len(words) >= size:
+        return "", len(words), len(words)
     if starts is None:
         return b" ".join(words).decode(), len(words), 0
     edges = np.zeros(len(words) + 1, np.int64)
