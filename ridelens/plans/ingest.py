@@ -15,7 +15,8 @@ from ridelens.operators import quality
 from ridelens.plans import jobs
 from ridelens.plans.dashboard import DAILY_COUNTS_SQL, DEFAULT_CITY, DEFAULT_DATE, _trips
 from ridelens.sources import documents
-from ridelens.sources.store import CounterTable, lookup_trips, read_stored_reports, read_trip_store, write_trip_store
+from ridelens.sources.live import LiveStore
+from ridelens.sources.store import CounterTable, lookup_trips, read_stored_reports, write_trip_store
 from ridelens.sources.tables import (
     read_arrivals,
     read_hour_counters,
@@ -59,7 +60,7 @@ def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered trips as a new trip store, rebuild both counters; return the store."""
     root = run_dir(spark, "load")
     jobs.load_trips(spark, _arrivals(spark, data_dir), root)
-    return read_trip_store(spark, jobs.StoreLayout(root).trips)
+    return LiveStore(spark, root).trips()
 
 
 _ARRIVALS_AS_TRIPS = """
@@ -134,8 +135,8 @@ SELECT 'by_day_of_week', NULL, city, NULL, day_of_week, NULL, count(*) FROM trip
 
 def import_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the document export into a trip store and quarantine; return each document's status."""
-    layout = jobs.StoreLayout(run_dir(spark, "import"))
-    return jobs.import_documents(_documents(spark, data_dir), layout.trips, layout.quarantine).documents
+    root = run_dir(spark, "import")
+    return jobs.import_documents(_documents(spark, data_dir), f"{root}/trips", f"{root}/quarantine").documents
 
 
 def quarantine_trip_documents(spark: SparkSession, data_dir: str) -> DataFrame:

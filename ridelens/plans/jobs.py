@@ -1,12 +1,7 @@
 """Batch jobs that write the trip store, its counters and its reports.
 
-A deployment keeps everything under one root folder::
-
-    <root>/trips                         trip store, laid out by city and date
-    <root>/counters/counter=by_hour      (city, date, hour) counter table
-    <root>/counters/counter=by_zone      (city, zone) counter table
-    <root>/reports/report=<name>         the five dashboard reports (JSON)
-    <root>/quarantine/import=<id>        documents one import could not read, per run
+Loads and reloads keep a deployment's tables together in a :class:`LiveStore`, where they become visible
+in one step. The other jobs write a single table to the path they are given.
 
 Each job reads its input once: the reports and both counters are each one
 grouping-sets aggregate written in one pass, one folder per table.
@@ -24,7 +19,7 @@ from pyspark.sql import functions as F
 from ridelens import schema as S
 from ridelens.functions.calendar import with_calendar
 from ridelens.functions.params import check_limit, optional_text
-from ridelens.operators.counters import BY_HOUR, BY_ZONE, COUNTER_KEYS, counter_rows
+from ridelens.operators.counters import BY_HOUR, COUNTER_KEYS, counter_rows
 from ridelens.operators.reports import (
     DEFAULT_TOP_ZONES,
     REPORT_KEYS,
@@ -40,52 +35,18 @@ from ridelens.operators.reports import (
 from ridelens.operators.rollup import tagged_rollup
 from ridelens.schema import REPORT_SCHEMAS
 from ridelens.sources.documents import accepted_trips, import_status, parse_trip_documents
+from ridelens.sources.live import LiveStore
 from ridelens.sources.store import (
     append_trip_store,
-    counter_path,
     read_stored_report,
     read_stored_reports,
-    read_trip_store,
-    write_counter_tables,
     write_reports,
-    write_trip_store,
 )
 from ridelens.sources.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class StoreLayout:
-    """Paths of one deployment's tables under ``root``."""
-
-    root: str
-
-    @property
-    def trips(self) -> str:
-        return f"{self.root.rstrip('/')}/trips"
-
-    @property
-    def counters(self) -> str:
-        return f"{self.root.rstrip('/')}/counters"
-
-    @property
-    def hour_counters(self) -> str:
-        return counter_path(self.counters, BY_HOUR)
-
-    @property
-    def zone_counters(self) -> str:
-        return counter_path(self.counters, BY_ZONE)
-
-    @property
-    def reports(self) -> str:
-        return f"{self.root.rstrip('/')}/reports"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root.rstrip('/')}/quarantine"
-
-
 def delivered_as_trips(arrivals: DataFrame) -> DataFrame:
     """Delivered trips as trip rows: their columns unchanged plus calendar columns."""
     return with_calendar(arrivals.select(*S.DELIVERED_COLUMNS)).select(*S.TRIP_COLUMNS)
@@ -103,23 +64,16 @@ def materialize_reports(trips: DataFrame, report_root: str, format: str = "json"
     return total
 
 
-def write_counters(trips: DataFrame, counters_root: str) -> int:
-    """Overwrite both counter tables from one scan of ``trips``; returns the counted rows."""
-    write_counter_tables(counter_rows(trips), counters_root)
-    hours = trips.sparkSession.read.schema(S.HOUR_COUNTERS).parquet(counter_path(counters_root, BY_HOUR))
-    return int(hours.agg(F.sum("trip_count")).first()[0] or 0)
-
-
 def load_trips(spark: SparkSession, arrivals: DataFrame, root: str) -> int:
-    """Replace the trip store with a batch of delivered trips and rebuild both counters.
+    """Replace the store under ``root`` with a batch of delivered trips and rebuild both counters.
 
     Rerunning with the same batch gives the same store and counters. Returns the
     number of loaded rows.
     """
-    layout = StoreLayout(root)
-    write_trip_store(delivered_as_trips(arrivals), layout.trips, mode="overwrite")
-    loaded = write_counters(read_trip_store(spark, layout.trips), layout.counters)
-    log.info("loaded %d trips into %s and rebuilt both counters", loaded, layout.trips)
+    store = LiveStore(spark, root)
+    store.replace(delivered_as_trips(arrivals), lambda stored: (counter_rows(stored), None))
+    loaded = int(store.counters().where(F.col("counter") == BY_HOUR).agg(F.sum("trip_count")).first()[0] or 0)
+    log.info("loaded %d trips into %s and rebuilt both counters", loaded, root)
     return loaded
 
 
@@ -139,31 +93,27 @@ RELOADED_TABLES = ("trips", "trips_by_hour", "trips_by_zone", *REPORT_KEYS)
 
 
 def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
-    """Replace the trip store, both counters and the five reports with ``trips``.
-
-    The new store is scanned once: counters and reports are groupings of one
-    rollup, checkpointed (it is small) and written as two tables. Returns
-    (table_name, row_count) for every table written. The counts come from that
-    rollup, which holds exactly the written rows (one per group of each table; the
-    store's rows are the daily report's total), so the large store is not scanned
-    again to count it.
+    """Replace the trip store, both counters and the five reports under ``root`` with ``trips``.
+
+    Readers see the old tables until all new ones are written, so ``trips`` may be read from the same store.
+
+    The new trips are scanned once: counters and reports are groupings of one rollup, checkpointed (it
+    is small) and written as two tables. Returns (table_name, row_count) for every table written; the
+    number of trips is the daily report's total, so the large store isn't scanned again to count it.
     """
-    layout = StoreLayout(root)
-    write_trip_store(trips, layout.trips, mode="overwrite")
-    stored = read_trip_store(spark, layout.trips)
-    rolled = checkpointed(tagged_rollup(stored, STORE_GROUPINGS, "table", *report_measures()))
-    reports = rolled.where(F.col("table").isin(*REPORT_KEYS)).withColumnRenamed("table", "report")
-    write_reports(report_rows(reports), layout.reports)
-    counters = rolled.where(F.col("table").isin(*COUNTER_KEYS)).withColumnRenamed("table", "counter")
-    write_counter_tables(counters, layout.counters)
+
+    def derive(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rolled = checkpointed(tagged_rollup(stored, STORE_GROUPINGS, "table", *report_measures()))
+        counters = rolled.where(F.col("table").isin(*COUNTER_KEYS)).withColumnRenamed("table", "counter")
+        return counters, report_rows(rolled.where(F.col("table").isin(*REPORT_KEYS)).withColumnRenamed("table", "report"))
+
+    store = LiveStore(spark, root)
+    store.replace(trips, derive)
     log.info("reloaded %s: store, both counters and the five reports", root)
-    table_names = F.when(F.col("table") == BY_HOUR, F.lit("trips_by_hour")).when(
-        F.col("table") == BY_ZONE, F.lit("trips_by_zone")
-    ).otherwise(F.col("table"))
-    per_table = rolled.groupBy(table_names.alias("table_name")).agg(F.count(F.lit(1)).alias("row_count"))
-    store_rows = rolled.where(F.col("table") == "daily").agg(
-        F.lit("trips").alias("table_name"), F.coalesce(F.sum("trip_count"), F.lit(0)).cast("long").alias("row_count")
-    )
+    rows = store.counters().select(F.concat(F.lit("trips_"), "counter").alias("table_name"), "trip_count")
+    rows = rows.unionByName(store.reports().select(F.col("report").alias("table_name"), "trip_count"))
+    per_table = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+    store_rows = rows.where("table_name = 'daily'").agg(F.lit("trips").alias("table_name"), F.sum("trip_count").alias("row_count"))
     # Every written table gets a row, also an empty one.
     written = spark.createDataFrame([(name,) for name in RELOADED_TABLES], "table_name string")
     counted = store_rows.unionByName(per_table)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelens import schema as S
 from ridelens.plans.ingest import LOAD_TRIPS_SQL, MATERIALIZE_REPORTS_SQL
+from ridelens.sources.live import LiveStore, tagged_counters
+from ridelens.sources.tables import read_hour_counters, read_trips, read_zone_counters, table_path
 from ridelens.sources.workspace import run_dir
 from ridelens.streaming import jobs as streaming
 
@@ -76,6 +78,19 @@ FROM trip_arrivals
 """
 
 
+def stream_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the delivered trips into the store that holds the trips table, with both stored counters; return the store."""
+    root = run_dir(spark, "stream-live")
+    stored = tagged_counters(*(read(spark, table_path(data_dir, name)) for read, name in ((read_hour_counters, "hour_counters"), (read_zone_counters, "zone_counters"))))
+    store = LiveStore(spark, f"{root}/store")
+    store.replace(read_trips(spark, table_path(data_dir, "trips")), lambda _: (stored, None))
+    streaming.stream_live_store(spark, _arrivals(data_dir), store.root, f"{root}/_checkpoint").awaitTermination()
+    return store.trips()
+
+
+STREAM_LIVE_STORE_SQL = f"SELECT * FROM trips UNION ALL {LOAD_TRIPS_SQL}"
+
+
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered trips into the five reports; return them."""
     root = run_dir(spark, "stream-reports")

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     DoubleType,
     IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -125,5 +126,7 @@ COUNTER_ROWS = _schema(
     ("trip_count", LongType()),
 )
 
-# Commit log of a versioned counter table: one row per committed version.
+# Commit log of a versioned table: one row per committed version.
 COUNTER_LOG = _schema(("version", LongType()))
+# What a version of the live store consists of: its oldest load, and the last batch of each stream.
+STORE_PROGRESS = _schema(("first_load", LongType()), ("streams", MapType(StringType(), LongType())))

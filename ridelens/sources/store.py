@@ -84,7 +84,11 @@ def lookup_trips(spark: SparkSession, path: str, city: str | None = None, date:
 
     The city prunes folders and the date is pushed to the Parquet reader.
     """
-    store = _store(spark, path)
+    return matching_trips(_store(spark, path), city, date)
+
+
+def matching_trips(store: DataFrame, city: str | None, date: str | None) -> DataFrame:
+    """The rows of a laid-out store with this exact city and date, as :func:`lookup_trips` takes them."""
     city, date = optional_text(city), optional_text(date)
     if city is not None:
         store = store.where((F.col(CITY_PART) == city_partition(F.lit(city))) & (F.col("city") == F.lit(city)))
@@ -158,8 +162,14 @@ class SnapshotTable:
     commit is simply not there: rerunning it writes the next version. A version
     may hold several named parts written together (for example counts and the
     batch ids folded into them).
+
+    The last ``HISTORY`` versions are kept: a version's folder and log entry are used again by the one
+    ``HISTORY`` commits later. So a reader can use a version for that many commits, and the log
+    has at most that many files, however long the table is in use.
     """
 
+    HISTORY = 48
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
 
@@ -167,12 +177,13 @@ class SnapshotTable:
         return f"{self.path}/_commits"
 
     def version_path(self, version: int, part: str) -> str:
-        return f"{self.path}/v{version:012d}/{part}"
+        return f"{self.path}/v{version % self.HISTORY:03d}/{part}"
 
     def latest_version(self) -> int | None:
         """The last committed version, or ``None`` for a table never committed."""
         try:
-            log = self.spark.read.schema(S.COUNTER_LOG).parquet(self._log_path())
+            # The oldest entry can be replaced while the log is read.
+            log = self.spark.read.schema(S.COUNTER_LOG).option("ignoreMissingFiles", True).parquet(self._log_path())
             row = log.agg(F.max("version").alias("v")).first()
         except AnalysisException as error:
             _raise_unless_missing(error)
@@ -194,7 +205,8 @@ class SnapshotTable:
         version = 0 if latest is None else latest + 1
         for part, write in parts.items():
             write(self.version_path(version, part))
-        self.spark.createDataFrame([(version,)], S.COUNTER_LOG).write.mode("append").parquet(self._log_path())
+        entry = self.spark.createDataFrame([(version,)], S.COUNTER_LOG).coalesce(1)
+        entry.write.mode("overwrite").parquet(f"{self._log_path()}/slot={version % self.HISTORY}")
         return version
 
 

@@ -23,6 +23,7 @@ from ridelens.functions.calendar import with_calendar
 from ridelens.functions.measures import trip_count
 from ridelens.operators.counters import counter_rows
 from ridelens.operators.reports import report_rollup, report_rows
+from ridelens.sources.live import LiveStore
 from ridelens.sources.store import SnapshotTable, read_counter_rows, read_stored_reports, write_counter_tables, write_reports
 
 # Parts of the snapshots the streams commit.
@@ -177,6 +178,29 @@ def stream_ingest_trips(
     return _run(writer, checkpoint, available_now, processing_time)
 
 
+def stream_live_store(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    file_pattern: str | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Add every delivered trip to the store under ``root`` that reports and lookups read, and to both counters.
+
+    Each micro-batch becomes visible as a whole (see :class:`LiveStore`). The store remembers the last batch of
+    each checkpoint, so a batch that is replayed after a stop isn't added twice. No state is kept in the stream.
+    """
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        LiveStore(batch.sparkSession, root).add(batch.select(*S.TRIP_COLUMNS), checkpoint, epoch)
+
+    arrivals = read_arrival_stream(spark, source, max_files_per_trigger, file_pattern)
+    return _run(arrivals.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
+
+
 def read_streamed_store(spark: SparkSession, store: str) -> DataFrame:
     """The committed rows of a store written by :func:`stream_ingest_trips`."""
     return spark.read.schema(S.STREAMED_TRIPS).parquet(store)

@@ -15,6 +15,7 @@ from ridelens import schema as S
 from ridelens.operators import counters, filters, reports
 from ridelens.plans import jobs
 from ridelens.sources import store
+from ridelens.sources.live import LiveStore
 from tests.compare import assert_same_rows, spark_rows
 from tests.fixtures import DIRTY, GOLDEN, delivered, trips
 
@@ -160,10 +161,9 @@ def test_load_is_repeatable(spark, scratch):
     arrivals = delivered(spark, GOLDEN + DIRTY)
     assert jobs.load_trips(spark, arrivals, scratch) == len(GOLDEN + DIRTY)
     assert jobs.load_trips(spark, arrivals, scratch) == len(GOLDEN + DIRTY)
-    layout = jobs.StoreLayout(scratch)
-    hours = spark.read.schema(S.HOUR_COUNTERS).parquet(layout.hour_counters)
-    assert_same_rows(spark_rows(hours), spark_rows(counters.trips_by_hour(trips(spark, GOLDEN + DIRTY))))
-    assert store.read_trip_store(spark, layout.trips).count() == len(GOLDEN + DIRTY)
+    loaded = LiveStore(spark, scratch)
+    assert_same_rows(spark_rows(loaded.counters()), spark_rows(counters.counter_rows(trips(spark, GOLDEN + DIRTY))))
+    assert loaded.trips().count() == len(GOLDEN + DIRTY)
 
 
 def test_reload_of_nothing_reports_empty_tables(spark, scratch):
@@ -228,3 +228,38 @@ def test_snapshot_hides_an_uncommitted_write(spark, scratch):
     second = trips(spark, GOLDEN + DIRTY)
     assert table.commit({"data": lambda p: second.write.mode("overwrite").parquet(p)}) == 1
     assert spark.read.parquet(table.current_path("data")).count() == len(GOLDEN + DIRTY)
+
+
+def test_history_is_bounded(spark, scratch, monkeypatch):
+    monkeypatch.setattr(store.SnapshotTable, "HISTORY", 3)
+    table = store.SnapshotTable(spark, f"{scratch}/snap")
+    for version in range(7):
+        rows = spark.range(version + 1)
+        assert table.commit({"data": lambda p, rows=rows: rows.write.mode("overwrite").parquet(p)}) == version
+        assert table.latest_version() == version and spark.read.parquet(table.current_path("data")).count() == version + 1
+    assert spark.read.parquet(table.version_path(5, "data")).count() == 6  # a reader of an earlier version
+    assert len(os.listdir(f"{scratch}/snap")) == 3 + 1 and len(glob.glob(f"{scratch}/snap/_commits/slot=*")) == 3
+
+
+def test_failed_reload_leaves_the_old_store(spark, mixed, scratch):
+    jobs.reload_store(spark, mixed, scratch).collect()
+    live = LiveStore(spark, scratch)
+    before = spark_rows(live.trips()), spark_rows(live.counters()), live.report("daily").collect()
+
+    def failing(stored):
+        raise RuntimeError("made-up failure after the trips were written")
+
+    with pytest.raises(RuntimeError):
+        live.replace(trips(spark, GOLDEN), failing)
+    assert (spark_rows(live.trips()), spark_rows(live.counters()), live.report("daily").collect()) == before
+
+
+def test_store_is_reloaded_from_itself(spark, mixed, scratch):
+    jobs.reload_store(spark, mixed, scratch).collect()
+    live = LiveStore(spark, scratch)
+    counts = dict(spark_rows(jobs.reload_store(spark, live.trips().where("city = 'Paris'"), scratch)))
+    kept = mixed.where("city = 'Paris'")
+    assert counts["trips"] == kept.count()
+    assert_same_rows(spark_rows(live.trips()), spark_rows(kept))
+    assert_same_rows(spark_rows(live.counters()), spark_rows(counters.counter_rows(kept)))
+    assert live.report("daily").collect() == reports.daily_counts(kept).collect()

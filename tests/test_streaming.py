@@ -10,9 +10,12 @@ import pytest
 
 from ridelens import schema as S
 from ridelens.operators import counters, reports
-from ridelens.plans import streams
+from ridelens.operators.filters import filter_trips
+from ridelens.plans import ingest, streams
 from ridelens.plans.jobs import delivered_as_trips
-from ridelens.sources.tables import read_arrivals, table_path
+from ridelens.sources.live import LiveStore, tagged_counters
+from ridelens.sources.store import write_trip_store
+from ridelens.sources.tables import read_arrivals, read_trips, table_path
 from ridelens.streaming import jobs as streaming
 from tests.compare import assert_same_rows, spark_rows
 
@@ -94,6 +97,41 @@ def test_ingest_stores_each_arrival_once(spark, small_dir, arrivals_file, landin
     assert_same_rows(spark_rows(got.select(*S.TRIP_COLUMNS)), spark_rows(delivered_as_trips(arrivals)))
 
 
+def test_live_store_takes_each_arrival_once(spark, small_dir, arrivals_file, landing, scratch):
+    stored = read_trips(spark, table_path(small_dir, "trips"))
+    live, ckpt = LiveStore(spark, f"{scratch}/store"), f"{scratch}/ckpt"
+    live.replace(stored, lambda trips: (counters.counter_rows(trips), None))
+    _stage(arrivals_file, landing, range(0, 60))
+    streaming.stream_live_store(spark, landing, live.root, ckpt, max_files_per_trigger=20).awaitTermination()
+    halfway, version = live.trips().count(), live.progress().version
+    assert stored.count() < halfway
+    # The last batch again, as after a stop between the store's commit and the stream's.
+    assert not live.add(stored, ckpt, live.progress().streams[ckpt])
+    assert (live.trips().count(), live.progress().version) == (halfway, version)
+    # A load that was never committed isn't seen, and the next one takes its place.
+    write_trip_store(stored, f"{live.root}/trips/load={version + 1}")
+    assert live.trips().count() == halfway
+    _stage(arrivals_file, landing, range(60, 744))
+    for _ in range(2):
+        streaming.stream_live_store(spark, landing, live.root, ckpt, max_files_per_trigger=400).awaitTermination()
+    everything = stored.unionByName(delivered_as_trips(_arrivals(spark, small_dir)))
+    assert_same_rows(spark_rows(live.trips()), spark_rows(everything))
+    assert_same_rows(spark_rows(live.counters()), spark_rows(counters.counter_rows(everything)))
+    city, date = delivered_as_trips(_arrivals(spark, small_dir)).where("city = 'Vaudrelle' AND date IS NOT NULL").select("city", "date").first()
+    found = live.lookup(city, date)
+    assert_same_rows(spark_rows(found), spark_rows(filter_trips(everything, city, date)))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(load" in plan and "EqualTo(date," in plan
+
+
+def test_live_counters_equal_merged_counters(spark, small_dir, monkeypatch):
+    made = []
+    monkeypatch.setattr(streams, "LiveStore", lambda *args: made.append(LiveStore(*args)) or made[-1])
+    streams.stream_live_store(spark, small_dir)
+    merged = tagged_counters(ingest.merge_hour_counters(spark, small_dir), ingest.merge_zone_counters(spark, small_dir))
+    assert_same_rows(spark_rows(made[0].counters()), spark_rows(merged))
+
+
 def test_reports_equal_batch_reports(spark, small_dir, arrivals_file, landing, scratch):
     root, ckpt = f"{scratch}/reports", f"{scratch}/ckpt"
     _run_in_two_parts(
