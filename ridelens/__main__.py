@@ -18,9 +18,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.plans import dashboard, ingest, requests, streams
+from ridelens.plans import dashboard, ingest, planning, requests, streams
 
-QUERY_MODULES = (dashboard, ingest, requests, streams)
+QUERY_MODULES = (dashboard, ingest, planning, requests, streams)
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -9,6 +9,7 @@ grouping-sets aggregate written in one pass, one folder per table.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from ridelens import schema as S
 from ridelens.functions.calendar import with_calendar
 from ridelens.functions.params import check_limit, optional_text
+from ridelens.operators import planning
 from ridelens.operators.counters import BY_HOUR, COUNTER_KEYS, counter_rows
 from ridelens.operators.reports import (
     DEFAULT_TOP_ZONES,
@@ -122,6 +124,19 @@ def reload_store(spark: SparkSession, trips: DataFrame, root: str) -> DataFrame:
     )
 
 
+def forecast_demand(trips: DataFrame, path: str) -> DataFrame:
+    """Write the demand forecast for the days after the latest trip to ``path``, replacing the last one.
+
+    Returns the same forecast for the latest days, learned only from what came before them, beside what happened.
+    """
+    demand = checkpointed(planning.hourly_demand(trips))
+    latest = demand.agg(F.max("day")).first()[0]
+    if latest is None:
+        return trips.sparkSession.createDataFrame([], S.DEMAND_FORECAST)
+    planning.forecast(demand, latest + dt.timedelta(days=1)).write.mode("overwrite").parquet(path)
+    return planning.backtest(demand, latest - dt.timedelta(days=planning.FORECAST_DAYS - 1))
+
+
 # Reports whose endpoint accepts a city filter; the others are always over all trips.
 CITY_FILTERED_REPORTS = ("daily", "rush_hours")
 

@@ -126,6 +126,15 @@ COUNTER_ROWS = _schema(
     ("trip_count", LongType()),
 )
 
+# Trips per city, date and hour beside the number that was forecast.
+DEMAND_FORECAST = _schema(
+    ("city", StringType()),
+    ("date", StringType()),
+    ("hour", IntegerType()),
+    ("trip_count", LongType()),
+    ("predicted_count", DoubleType()),
+)
+
 # Commit log of a versioned table: one row per committed version.
 COUNTER_LOG = _schema(("version", LongType()))
 # What a version of the live store consists of: its oldest load, and the last batch of each stream.

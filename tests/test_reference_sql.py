@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ridelens.plans import dashboard, ingest, requests, streams
+from ridelens.plans import dashboard, ingest, planning, requests, streams
 from tests.compare import assert_same_rows, duckdb_rows, spark_rows
 
 # Query functions whose name differs from their SQL constant's.
@@ -12,7 +12,7 @@ RENAMED = {"read_trips": "read_trips_table"}
 
 
 def _pairs():
-    for module in (dashboard, ingest, requests, streams):
+    for module in (dashboard, ingest, planning, requests, streams):
         for attr in sorted(vars(module)):
             if attr.endswith("_SQL") and not attr.startswith("_"):
                 name = attr[: -len("_SQL")].lower()
