@@ -126,8 +126,11 @@ class Encoder:
         self.words = WordCache(lambda words: [array("I", x).tobytes() for x in self.processor.encode(words, num_threads=1)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids without begin and end, the same as the library's."""
-        simple = [self.by_word and bool(t) and "  " not in t and t[0] != " " != t[-1] for t in texts]
+        """Ids without begin and end, the same as the library's.
+
+        Texts with several spaces in a row, or with the space mark itself, are encoded whole: pieces can hold several marks.
+        """
+        simple = [self.by_word and bool(t) and "  " not in t and "▁" not in t and t[0] != " " != t[-1] for t in texts]
         words = iter(self.words.ids([t for t, s in zip(texts, simple, strict=True) if s]))
         others = iter(self.processor.encode([t for t, s in zip(texts, simple, strict=True) if not s], num_threads=1))
         return [next(words) if s else np.array(next(others), ID) for s in simple]
@@ -165,15 +168,18 @@ def encode(text: Column, model_file: str) -> Column:
 
 
 def digest(text: Column, model_file: str) -> Column:
-    """A struct that stands for :func:`encode`'s result without carrying it: counts and SHA-256 digests."""
+    """A struct that stands for :func:`encode`'s result without carrying it: counts and SHA-256 digests.
+
+    ``spans_sha256`` covers the start and end bytes of all pieces, in turn, as little-endian 64-bit numbers.
+    """
 
-    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string, covered_bytes bigint")
+    @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string, covered_bytes bigint, spans_sha256 string")
     def digested(texts: pd.Series) -> pd.DataFrame:
         rows = [
-            (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), _covered(starts, ends))
+            (len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(), _covered(starts, ends), hashlib.sha256(np.stack([starts, ends], axis=1).astype("<i8").tobytes()).hexdigest())
             for ids, starts, ends, decoded in _whole(texts, model_file)
         ]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "covered_bytes"])
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", "covered_bytes", "spans_sha256"])
 
     return digested(text)
 

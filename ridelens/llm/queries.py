@@ -76,7 +76,7 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, n_tokens, ids_sha256, decoded_sha256, covered_bytes): digests of every document's ids and of the text they decode to."""
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256, covered_bytes, spans_sha256): digests of every document's ids, of the text they decode to and of the bytes each covers."""
     found = piece_encoding.digest(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
     return _table(spark, folder, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
