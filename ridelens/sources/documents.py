@@ -9,6 +9,8 @@ nothing is inferred from the data.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, TimestampNTZType
@@ -29,7 +31,6 @@ DECIMAL_TEXT_PATTERN = r"^[+-]?\d+\.\d+$"
 EPOCH = "1970-01-01 00:00:00"
 
 
-
 def _kind(value: Column) -> Column:
     """JSON type of a variant value: STRING, OBJECT<...>, ARRAY<...>, VOID (null), a number type..."""
     return F.schema_of_variant(value)
@@ -79,11 +80,34 @@ def _read_field(doc: Column, field: StructField) -> Column:
     raise TypeError(f"no reader for {field.dataType.simpleString()} field {field.name}")
 
 
+def read_fields(body: str | None) -> str | None:
+    """The declared fields of a JSON object, as JSON in which no key repeats; the last value counts.
+
+    ``None`` for anything but a single, complete value of strict JSON; another value than an object gives an empty array.
+    """
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} isn't JSON")
+
+    try:
+        document = json.loads(body, parse_constant=refuse)
+    except (TypeError, ValueError, RecursionError):
+        return None
+    return json.dumps({k: v for k, v in document.items() if k in TRIP_DOCUMENT.fieldNames()} if isinstance(document, dict) else [])
+
+
 def _parsed(body: Column) -> Column:
-    """The body as a variant. Where an object repeats a key, which the parser refuses, the last value counts."""
-    entries = F.map_entries(F.from_json(body, "map<string,variant>"))
-    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
-    return F.coalesce(F.try_parse_json(body), F.try_parse_json(F.to_json(F.map_from_entries(last))))
+    """The body as a variant.
+
+    Spark's parser stops after the first value, whatever follows. So the body is parsed within an array and within
+    an object: only a single value can stand in both. The parser also refuses objects that repeat a key, though
+    they are JSON; only what it refuses is read in Python.
+    """
+    within_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    within_object = F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit("}")))
+    direct = F.when(within_object.isNotNull(), F.variant_get(within_array, "$[0]", "variant"))
+    others = F.pandas_udf(lambda bodies: bodies.map(read_fields, na_action="ignore"), StringType())
+    return F.coalesce(direct, F.try_parse_json(others(F.when(direct.isNull(), body))))
 
 
 def parse_trip_documents(documents: DataFrame) -> DataFrame:

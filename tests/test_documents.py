@@ -21,6 +21,14 @@ BODIES = {
     "millis_number": '{"trip_id": "c", "timestamp": {"$date": {"$numberLong": 1735725600123}}, "zone_start": "z03"}',
     "plain": '{"timestamp": "2025-12-31 23:59:59", "trip_id": "d", "notes": "' + "x" * 5000 + '", "app_version": "1.2"}',
     "repeated_key": '{"trip_id": "x", "trip_id": "k", "city": "A", "timestamp": "2025-01-01 10:00:00"}',
+    "repeated_inside": '{"trip_id": "n", "timestamp": "2025-01-01 10:00:00", "app": {"v": 1, "v": 2}}',
+    "repeated_in_time": '{"trip_id": "o", "timestamp": {"$date": "x", "$date": "2025-01-01T10:00:00.000Z"}}',
+    "words_after": '{"trip_id": "p", "timestamp": "2025-01-01 10:00:00"} and more',
+    "two_objects": '{"trip_id": "p", "timestamp": "2025-01-01 10:00:00"} {"trip_id": "q"}',
+    "repeated_words_after": '{"trip_id": "p", "trip_id": "p", "timestamp": "2025-01-01 10:00:00"} x',
+    "single_quotes": "{'trip_id': 'p', 'timestamp': '2025-01-01 10:00:00'}",
+    "not_a_number": '{"trip_id": "p", "timestamp": "2025-01-01 10:00:00", "distance_km": NaN}',
+    "repeated_in_array": '[{"trip_id": "p", "trip_id": "q"}]',
     "iso_no_fraction": '{"trip_id": "l", "timestamp": {"$date": "2025-01-01T10:00:00Z"}}',
     "plain_fraction": '{"trip_id": "m", "timestamp": "2025-01-01 10:00:00.5"}',
     "numeric_id": '{"trip_id": 123, "timestamp": "2025-01-01 10:00:00"}',
@@ -36,6 +44,8 @@ BODIES = {
     "empty_object": "{}",
 }
 
+NOT_JSON = ("words_after", "two_objects", "repeated_words_after", "single_quotes", "not_a_number", "repeated_in_array")
+
 
 @pytest.fixture(scope="module")
 def documents(spark):
@@ -52,10 +62,11 @@ def test_forms(documents):
     assert out["millis_text"].distance_km is None
     assert out["millis_number"].timestamp == dt.datetime(2025, 1, 1, 10, 0, 0, 123000)
     assert out["plain"].timestamp == dt.datetime(2025, 12, 31, 23, 59, 59)
+    assert out["repeated_inside"].trip_id == "n" and out["repeated_in_time"].hour == 10
     assert (out["repeated_key"].trip_id, out["repeated_key"].city) == ("k", "A")
     rejected = {k for k, r in out.items() if r.status == "rejected"}
     assert rejected == {"numeric_id", "null_id", "no_id", "day_first", "null_time", "no_time", "bad_day",
-                        "iso_no_fraction", "plain_fraction", "truncated", "array", "text", "empty_object"}
+                        "iso_no_fraction", "plain_fraction", "truncated", "array", "text", "empty_object", *NOT_JSON}
     assert all(out[k].trip_id is None and out[k].timestamp is None for k in rejected)
 
 
@@ -66,7 +77,7 @@ def test_quarantine_reasons(documents):
         "day_first": "bad_timestamp", "null_time": "bad_timestamp", "no_time": "bad_timestamp",
         "iso_no_fraction": "bad_timestamp", "plain_fraction": "bad_timestamp",
         "bad_day": "bad_timestamp", "truncated": "not_json_object", "array": "not_json_object",
-        "text": "not_json_object",
+        "text": "not_json_object", **dict.fromkeys(NOT_JSON, "not_json_object"),
     }
     bodies = {r.doc_id: r.body for r in quarantine_trip_documents(documents).collect()}
     assert bodies["truncated"] == BODIES["truncated"]
