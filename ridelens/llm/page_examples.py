@@ -39,6 +39,19 @@ PAGES = [
     """<html><body main><div>T</div><div>T</div><div>t</div></body></html>""",
     """<html><body><div class="wrap"><ul class="breadcrumb"><li><a>t</a></li></ul><div class="story" main><p>T</p><p>T</p><p>T</p><h3>t</h3><p>t</p></div>
     <div class="subscribe popup"><p>T</p></div><ul class="comment-list"><li><p>T</p></li><li><p>t</p></li></ul></div></body></html>""",
+    # Lists long and short, and paragraphs that are links.
+    f"""<html><body><nav><ul>{12 * "<li><a>t</a></li>"}</ul></nav><article main><h1>t</h1><p>T</p><ul>{3 * "<li>t</li>"}</ul><ol>{10 * "<li>T</li>"}</ol></article><footer>t</footer></body></html>""",
+    """<html><body><nav><a>t</a></nav><article main><h1>t</h1><p>T</p><p><a>T</a></p></article><aside><ul><li><a>T</a></li><li><a>T</a></li></ul></aside></body></html>""",
+    """<html><body><article main><p>T</p><p><a>t</a></p><ul><li><a>t</a></li><li><a>t</a></li><li>t</li></ul></article><footer><a>t</a><a>t</a></footer></body></html>""",
+    f"""<html><body><header><h1>t</h1></header><div class="recipe" main><h2>t</h2><ul>{8 * "<li>t</li>"}</ul><ol>{5 * "<li>T</li>"}</ol></div><div class="ad">T</div>
+    <div class="menu"><ul>{8 * "<li>t</li>"}</ul></div></body></html>""",
+    # Elements without telling names.
+    """<html><body><div><div><a>t</a><a>t</a><a>t</a></div><div main><div>t</div><div>T</div><div>T</div><div>T</div></div><div><a>t</a><a>t</a></div></div></body></html>""",
+    """<html><body><nav><a>t</a><a>t</a></nav><div main><div>t</div><div>T</div><div>t</div><div>T</div></div><footer>t</footer></body></html>""",
+    """<html><body><header>t</header><div><div main><p>T</p><div>T</div></div></div><footer><ul><li><a>t</a></li></ul></footer></body></html>""",
+    """<html><body><div><div main><div><div>T</div><div>T</div></div><div><div>T</div><div>t</div></div></div></div></body></html>""",
+    f"""<html><body><div class="content" main><p>T</p><div class="ad" other><p>T</p></div><p>T</p><table>{9 * "<tr><td>t</td><td>t</td></tr>"}</table></div>
+    <div class="comments">{6 * "<div><p>T</p></div>"}</div></body></html>""",
 ]
 
 PARAGRAPH = "Words of a sentence that goes on for a while, as the sentences of a paragraph do, before it comes to its end. "

@@ -1,9 +1,10 @@
 """The main text of web pages, by a graphical model over the tree of page elements.
 
 Each block element is main text or not. The model has a potential for what an element looks like
-(its tag, its names, how much of it is links, how long it is) and one for how an element's state
-follows from its parent's; both are counted from labelled pages. Sum-product messages, first up and
-then down the tree, give the probability of every element given the whole page.
+(its tag, its names and those of the elements around it, how much of it is links, how long it is) and one
+for how an element's state follows from its parent's. They are fitted together to labelled pages, so that looks that
+come together, or many like elements in a list, don't count as evidence many times over. Sum-product messages,
+first up and then down the tree, give the probability of every element given the whole page.
 
 The text of elements that are probably main text is returned in page order, a line for each block,
 with white space inside a block turned into single spaces. Scripts, styles and markup never are
@@ -13,6 +14,8 @@ text. A null or empty page, or one without main text, gives an empty text; nothi
 from __future__ import annotations
 
 import functools
+import math
+import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -49,11 +52,15 @@ NAMES = {
     "main": ("article", "content", "post", "entry", "story", "main", "body"),
     "menu": ("nav", "menu", "breadcrumb", "pagination", "sidebar", "header", "footer", "contentinfo", "copyright", "logo", "search", "widget"),
     "comment": ("comment", "disqus", "reply", "replies"),
-    "advert": ("advert", "promo", "sponsor", "banner", "related", "share", "social", "subscribe", "newsletter"),
+    "advert": ("advert", "adbox", "adslot", "adunit", "adsense", "promo", "sponsor", "banner", "related", "share", "social", "subscribe", "newsletter"),
     "notice": ("cookie", "consent", "notice", "alert", "popup", "modal", "gdpr"),
 }
 #: Names that count only as a whole word.
 WORDS = {"ad": "advert", "ads": "advert"}
+#: Looks that say little about the elements within.
+COMMON = {"tag other", "tag text", "tag heading", "tag list", "tag table"}
+#: A tag that the page's end cuts off.
+UNFINISHED = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 KEEPS_OPEN = {"ul", "ol", "dl", "table", "menu", "select"}
 
@@ -67,6 +74,7 @@ class Node:
     chars: int = 0
     linked: int = 0
     looks: list[str] = field(default_factory=list)
+    within: frozenset[str] = frozenset()
 
 
 class Tree(HTMLParser):
@@ -76,7 +84,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes, self.texts = [Node("html", -1)], []
         self.open, self.silent, self.links = [0], [], 0
-        self.feed(page)
+        self.feed(UNFINISHED.sub("", page))
         self.close()
         for node in reversed(self.nodes[1:]):
             self.nodes[node.parent].chars += node.chars
@@ -84,7 +92,14 @@ class Tree(HTMLParser):
         for node in self.nodes:
             share = 0 if 4 * node.linked < node.chars else 1 if 4 * node.linked < 3 * node.chars else 2
             size = 0 if node.chars < 60 else 1
-            node.looks = [f"tag {GROUP.get(node.tag, 'other')}", *(f"named {n}" for n in node.names), f"links {share}", f"size {size}"]
+            group = GROUP.get(node.tag, "other")
+            node.looks = [f"tag {group}", *(f"named {n}" for n in node.names), f"links {share}", f"size {size}", f"links {share} size {size}"]
+            if node.parent >= 0:
+                above = self.nodes[node.parent]
+                node.within = above.within | {look for look in above.looks if look.startswith(("tag", "named"))} - COMMON
+            node.looks += [f"within {look}" for look in sorted(node.within)]
+            if node.parent >= 0 and not node.names and not node.within and f"tag {group}" in COMMON:
+                node.looks.append(f"plain, links {share} size {size}")
 
     def handle_starttag(self, tag, attrs):
         if tag not in IN_HEAD:
@@ -155,19 +170,33 @@ class Model:
     first: tuple[float, float]
 
 
-def fit(pages: list[str]) -> Model:
-    """Potentials counted from pages whose elements are labelled, as in ``page_examples``."""
-    looks, follows, n = Counter(), Counter(), Counter()
-    for tree in map(Tree, pages):
-        for node in tree.nodes:
-            n[node.label] += 1
-            looks.update((look, node.label) for look in node.looks)
-            if node.parent >= 0:
-                follows[tree.nodes[node.parent].label, node.label] += 1
-    known = {look for look, _ in looks}
-    likely = {look: tuple((looks[look, s] + 0.5) / (n[s] + 1) for s in (False, True)) for look in known}
-    after = tuple(tuple((follows[p, s] + 0.5) / (follows[p, False] + follows[p, True] + 1) for s in (False, True)) for p in (False, True))
-    return Model(likely, after, (0.5, 0.5))
+def fit(pages: list[str], rounds: int = 150, rate: float = 0.3, decay: float = 0.02) -> Model:
+    """The potentials under which the labels of ``pages``, marked as in ``page_examples``, are likeliest.
+
+    Each round compares how often looks and pairs of states occur among the labels with how often the model
+    expects them, and moves their weights by the difference.
+    """
+    trees, weights, moved = list(map(Tree, pages)), Counter(), Counter()
+    for _ in range(rounds):
+        model, change = _potentials(weights), Counter({key: -decay * w for key, w in weights.items()})
+        for tree in trees:
+            main, agree = marginals(tree, model)
+            for node, p, same in zip(tree.nodes, main, agree, strict=True):
+                for look in node.looks:
+                    change[look] += node.label - p
+                if node.parent >= 0:
+                    above = tree.nodes[node.parent].label
+                    for state in (False, True):
+                        change[state] += (above == node.label == state) - same[state]
+        for key, step in change.items():
+            moved[key] += step**2
+            weights[key] += rate * step / math.sqrt(moved[key] + 1e-9)
+    return _potentials(weights)
+
+
+def _potentials(weights: Counter) -> Model:
+    looks = {look: (1.0, math.exp(w)) for look, w in weights.items() if isinstance(look, str)}
+    return Model(looks, ((math.exp(weights[False]), 1.0), (1.0, math.exp(weights[True]))), (0.5, 0.5))
 
 
 @functools.cache
@@ -175,8 +204,8 @@ def default_model() -> Model:
     return fit(labelled_pages())
 
 
-def marginals(tree: Tree, model: Model) -> list[float]:
-    """The probability of every element to be main text."""
+def marginals(tree: Tree, model: Model) -> tuple[list[float], list[tuple[float, float]]]:
+    """For every element the probability to be main text, and those to share the state other or main with its parent."""
     nodes, follows = tree.nodes, model.follows
     up = []
     for node in nodes:
@@ -194,7 +223,7 @@ def marginals(tree: Tree, model: Model) -> list[float]:
         above[0], above[1] = above[0] * message[0], above[1] * message[1]
         total = above[0] + above[1]
         above[0], above[1] = above[0] / total, above[1] / total
-    belief = [(0.0, 0.0)] * len(nodes)
+    belief, agree = [(0.0, 0.0)] * len(nodes), [(0.0, 0.0)] * len(nodes)
     for i, node in enumerate(nodes):
         if i:
             # What the parent knows without this element's own message.
@@ -204,12 +233,14 @@ def marginals(tree: Tree, model: Model) -> list[float]:
             down = model.first
         other, main = up[i][0] * down[0], up[i][1] * down[1]
         belief[i] = other / (other + main), main / (other + main)
-    return [main for _, main in belief]
+        if i:
+            agree[i] = a * follows[0][0] * up[i][0] / (other + main), b * follows[1][1] * up[i][1] / (other + main)
+    return [main for _, main in belief], agree
 
 
 def main_text(page: str, model: Model) -> str:
     tree = Tree(page)
-    main = marginals(tree, model)
+    main, _ = marginals(tree, model)
     blocks, held, last = [], [], None
     for at, text in [*tree.texts, (None, "")]:
         if at != last:
@@ -222,9 +253,10 @@ def main_text(page: str, model: Model) -> str:
 
 def extract(html: Column, model: Model | None = None) -> Column:
     """The main text of a column of whole pages."""
+    model = model or default_model()
 
     @F.pandas_udf("string")
     def extracted(pages: pd.Series) -> pd.Series:
-        return pd.Series([main_text(page or "", model or default_model()) for page in pages], dtype=object)
+        return pd.Series([main_text(page or "", model) for page in pages], dtype=object)
 
     return extracted(html)

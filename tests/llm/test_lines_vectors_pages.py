@@ -106,6 +106,25 @@ def test_main_text_of_an_unseen_page():
     assert [page_text.main_text(x, model) for x in ("", "<div", "<p></p>")] == ["", "", ""]
 
 
+LONG = "A sentence of an article that goes on long enough to be read as text, and then ends."
+CONTENT = {
+    "a linked paragraph": (f"<article><p>{LONG}</p><p><a>{LONG}</a></p></article>", [LONG, LONG]),
+    "a short link": (f"<article><h1>Title</h1><p>{LONG}</p><p><a>More here</a></p></article>", ["Title", LONG, "More here"]),
+    "three short items": (f"<article><h1>Cake</h1><p>{LONG}</p><ul><li>Flour</li><li>Two eggs</li><li>Milk</li></ul></article>", ["Cake", LONG, "Flour", "Two eggs", "Milk"]),
+    "ten long items": (f"<article><h1>Cake</h1><p>{LONG}</p><ol>{10 * f'<li>{LONG}</li>'}</ol></article>", ["Cake", LONG, *[LONG] * 10]),
+    "forty short items": (f"<main><p>{LONG}</p><ul>{40 * '<li>One step</li>'}</ul></main>", [LONG, *["One step"] * 40]),
+    "plain boxes": (f"<div class='x1'><div class='q'>Title</div><div class='q7'>{LONG}</div><div class='q7'>{LONG}</div></div>", ["Title", LONG, LONG]),
+    "an advert": (f"<article><p>{LONG}</p><div class='adbox'>{LONG} Buy.</div><p>{LONG}</p></article>", [LONG, LONG]),
+}
+
+
+@pytest.mark.parametrize("case", CONTENT)
+@pytest.mark.parametrize("around", ["{}", "<nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav>{}<footer>&copy; us</footer>"])
+def test_content_of_any_shape_is_kept(case, around):
+    page, expected = CONTENT[case]
+    assert page_text.main_text(f"<html><body>{around.format(page)}</body></html>", page_text.default_model()).split("\n") == expected
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<body class='x'><div>", "Words before. "])
 def test_a_head_without_an_end_tag_ends_where_the_page_starts(start):
     page = f"<html><head><meta charset='utf-8'><title>no</title><style>p {{}}</style>\n{start}<article><h1>Title</h1><p>First words of the article, which are long enough to be text.</p></article>"
