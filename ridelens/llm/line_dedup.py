@@ -10,7 +10,7 @@ least one segment stands unchanged in the other, shifted by no more than the edi
 line is filed under its segments, and looks up only the substrings of each possible length and place.
 Pairs that meet are verified, for characters by a bit-parallel automaton over the band of allowed shifts.
 
-Linked lines form classes; the first line of a class, by document and place, stays. Lines are
+Linked lines form classes, each connected by some of its links rather than all; the first line of a class, by document and place, stays. Lines are
 compared without white space around them, and blank lines stay. Everything is done by Spark's own
 expressions. A null text has no lines; rows that repeat a doc_id count as one document.
 """
@@ -40,54 +40,103 @@ def lines(docs: DataFrame) -> DataFrame:
 
 
 def line_classes(docs: DataFrame, max_edits: int = 2, min_chars: int = 30, words_per_edit: int = 10) -> DataFrame:
-    """(doc_id, line_no, n_links, first_doc_id, first_line_no, kept) of every line that isn't blank.
+    """(doc_id, line_no, near, first_doc_id, first_line_no, kept) of every line that isn't blank.
 
-    ``n_links`` counts the different lines that are linked directly; the first line is the one that stays.
+    ``near`` tells whether another text is in the line's class; the first line is the one that stays.
     """
     every = lines(docs)
     first = every.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"))
-    links = checkpointed(edit_links(every, max_edits, min_chars, words_per_edit))
-    degree = links.select(F.explode(F.array("a", "b")).alias("key")).groupBy("key").agg(F.count("*").alias("n_links"))
-    groups = components(links).select(F.col("node").alias("key"), "component")
-    linked = first.join(degree.join(groups, "key"), "key")
+    groups = components(class_links(every, max_edits, min_chars, words_per_edit)).select(F.col("node").alias("key"), "component")
+    linked = first.join(groups, "key")
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    near = linked.join(leaders, "component").select("key", F.col("leader").alias("first"), "n_links")
-    repeated = first.filter("copies > 1").join(near, "key", "left_anti").select("key", "first", F.lit(0).cast("bigint").alias("n_links"))
+    near = linked.join(leaders, "component").select("key", F.col("leader").alias("first"), F.lit(True).alias("near"))
+    repeated = first.filter("copies > 1").join(near, "key", "left_anti").select("key", "first", F.lit(False).alias("near"))
     out = every.select("doc_id", "line_no", "key").join(near.unionByName(repeated), "key", "left")
     own = F.struct("doc_id", "line_no")
-    out = out.select("doc_id", F.col("line_no").cast("bigint").alias("line_no"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("first", own).alias("first"), F.coalesce(F.col("first") == own, F.lit(True)).alias("kept"))
-    return out.select("doc_id", "line_no", "n_links", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").cast("bigint").alias("first_line_no"), "kept")
+    out = out.select("doc_id", F.col("line_no").cast("bigint").alias("line_no"), F.coalesce("near", F.lit(False)).alias("near"), F.coalesce("first", own).alias("first"), F.coalesce(F.col("first") == own, F.lit(True)).alias("kept"))
+    return out.select("doc_id", "line_no", "near", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").cast("bigint").alias("first_line_no"), "kept")
+
+
+def class_links(every: DataFrame, max_edits: int, min_chars: int, words_per_edit: int = 10) -> DataFrame:
+    """(a, b): near lines of ``every`` (line, key), enough of them to connect every class.
+
+    First the lines that share a segment are compared with one of them only. Most of a large group of near
+    copies is then in one class, and just lines of different classes are compared with each other.
+    """
+    long = checkpointed(comparable(every, max_edits, min_chars, words_per_edit))
+    found = checkpointed(_near(long, _leading(long, max_edits, words_per_edit), max_edits, words_per_edit))
+    classes = checkpointed(components(found).select(F.col("node").alias("key"), "component"))
+    return found.unionByName(_near(long, _meeting(long, max_edits, words_per_edit, classes), max_edits, words_per_edit))
 
 
 def edit_links(every: DataFrame, max_edits: int, min_chars: int, words_per_edit: int = 10) -> DataFrame:
-    """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are few edits of characters or words apart.
+    """(a, b) for all different keys a < b of ``every`` (line, key) whose lines are few edits of characters or words apart."""
+    long = checkpointed(comparable(every, max_edits, min_chars, words_per_edit))
+    return _near(long, _meeting(long, max_edits, words_per_edit), max_edits, words_per_edit)
+
+
+def comparable(every: DataFrame, max_edits: int, min_chars: int, words_per_edit: int) -> DataFrame:
+    """(key, line, words): lines of at least ``min_chars`` characters that can be near another one.
 
-    Different lines that share a segment are compared pairwise: being near isn't transitive, so none can stand for another.
+    An edit takes at most one of a line's different words away, or two if it changes a character. So of the words
+    in any fixed order, near lines share one among the first few: one more than edits can take away. The longest
+    words come first, as these are rare. Lines whose words can all be taken away are kept.
     """
-    long = every.filter(F.length("line") >= min_chars).groupBy("key").agg(F.min("line").alias("line"))
-    long = long.select("key", "line", F.split("line", BETWEEN_WORDS).alias("words"))
-    met = _sharing_characters(long, max_edits, words_per_edit).unionByName(_sharing_words(long, words_per_edit))
+    words = F.array_distinct(F.split("line", BETWEEN_WORDS))
+    long = every.filter(F.length("line") >= min_chars).select("key", words.alias("words"), F.size(F.split("line", BETWEEN_WORDS)).alias("n"))
+    at_risk = F.greatest(F.floor(F.col("n") / words_per_edit), F.lit(2 * max_edits)).cast("int")
+    ordered = F.array_sort(F.transform("words", lambda w: F.struct((-F.length(w)).alias("length"), F.xxhash64(w).alias("word"))))
+    marked = long.select("key", F.explode(F.slice(ordered, F.lit(1), at_risk + 1)["word"]).alias("word"))
+    shared = marked.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high").select("word")
+    able = marked.join(shared, "word", "left_semi").select("key").unionByName(long.filter(F.size("words") <= at_risk).select("key")).distinct()
+    texts = every.join(broadcast_if_small(checkpointed(able)), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
+    return texts.select("key", "line", F.split("line", BETWEEN_WORDS).alias("words"))
+
+
+def _near(long: DataFrame, met: DataFrame, max_edits: int, words_per_edit: int) -> DataFrame:
+    """(a, b) with a < b: the pairs (f, s) of keys whose lines are near."""
     pairs = checkpointed(met.select(F.least("f", "s").alias("a"), F.greatest("f", "s").alias("b")).distinct())
-    wanted = broadcast_if_small(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    texts = every.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
-    a, b = (texts.select(F.col("key").alias(k), F.col("line").alias(f"line_{k}")) for k in "ab")
+    a, b = (long.select(F.col("key").alias(k), F.col("line").alias(f"line_{k}")) for k in "ab")
     near = within(F.col("line_a"), F.col("line_b"), max_edits) | within_words(F.col("line_a"), F.col("line_b"), words_per_edit)
     return pairs.join(a, "a").join(b, "b").filter(near).select("a", "b")
 
 
-def _sharing_characters(long: DataFrame, max_edits: int, words_per_edit: int) -> DataFrame:
-    """(f, s): keys of lines that can be ``max_edits`` characters apart.
+def _leading(long: DataFrame, max_edits: int, words_per_edit: int) -> DataFrame:
+    """(f, s): for each segment its shortest line, with every line that looks the segment up."""
+    found = []
+    for filed, sought, fits in (_by_characters(long, max_edits, words_per_edit), _by_words(long, words_per_edit)):
+        columns = [c for c in filed.columns if c != "part"]
+        first = filed.groupBy("part").agg(F.min(F.struct(*columns)).alias("first")).select("part", "first.*")
+        found.append(first.join(sought, "part").filter((F.col("f") != F.col("s")) & fits).select("f", "s"))
+    return found[0].unionByName(found[1])
+
+
+def _meeting(long: DataFrame, max_edits: int, words_per_edit: int, classes: DataFrame | None = None) -> DataFrame:
+    """(f, s): lines that share a segment, but for those in the same of the ``classes`` (key, component)."""
+    found = []
+    for filed, sought, fits in (_by_characters(long, max_edits, words_per_edit), _by_words(long, words_per_edit)):
+        if classes is not None:
+            filed, sought = (side.join(classes.select(F.col("key").alias(k), F.col("component").alias(f"{k}_class")), k, "left").withColumn(f"{k}_class", F.coalesce(f"{k}_class", k)) for side, k in ((filed, "f"), (sought, "s")))
+            # Every line looks up its own segments too.
+            mixed = sought.groupBy("part").agg(F.min("s_class").alias("low"), F.max("s_class").alias("high")).filter("low < high").select("part")
+            sought, fits = sought.join(mixed, "part", "left_semi"), fits & (F.col("f_class") != F.col("s_class"))
+        found.append(filed.join(sought, "part").filter((F.col("f") != F.col("s")) & fits).select("f", "s"))
+    return found[0].unionByName(found[1])
+
+
+def _by_characters(long: DataFrame, max_edits: int, words_per_edit: int) -> tuple[DataFrame, DataFrame, Column]:
+    """(f, part), (s, part), and which pairs count, for lines that can be ``max_edits`` characters apart.
 
     An edit of a character changes at most two words and adds at most one. So lines with enough words
     for twice as many edits are found by their words.
     """
     short = long.filter(F.size("words") < (2 * words_per_edit + 1) * max_edits).withColumn("size", F.length("line"))
     filed, sought = (short.select(F.col("key").alias(k), F.explode(_parts(places, max_edits)).alias("part")) for k, places in (("f", _segments(max_edits)), ("s", _substrings(max_edits))))
-    return filed.join(sought.distinct(), "part").filter("f <> s").select("f", "s")
+    return filed, sought.distinct(), F.lit(True)
 
 
-def _sharing_words(long: DataFrame, words_per_edit: int) -> DataFrame:
-    """(f, s): keys of lines of which the second, no shorter one can be as many words from the first as that allows.
+def _by_words(long: DataFrame, words_per_edit: int) -> tuple[DataFrame, DataFrame, Column]:
+    """The same for lines of which the second, no shorter one can be as many words from the first as that allows.
 
     With k edits allowed, the first k + 1 segments of a line have the same length, which depends on k
     only. The first segment before which, counted with it, there are no more edits than segments is
@@ -111,12 +160,11 @@ def _sharing_words(long: DataFrame, words_per_edit: int) -> DataFrame:
     # The fewest edits that a line can allow which is short of this one by no more words than that.
     fewest = F.greatest(F.floor((F.col("n") + 1) / (each + 1)).cast("int"), F.lit(1))
     substrings = F.flatten(F.transform(F.sequence(length(fewest), length(edits)), reachable))
-    filed = lines.select(F.col("key").alias("f"), F.col("n").alias("f_n"), F.explode(segments).alias("at")).select("f", "f_n", "at.part", F.col("at.start").alias("f_start"), "at.size")
+    filed = lines.select(F.col("n").alias("f_n"), F.col("key").alias("f"), F.explode(segments).alias("at")).select("f_n", "f", "at.part", F.col("at.start").alias("f_start"), "at.size")
     sought = lines.select(F.col("key").alias("s"), F.col("n").alias("s_n"), F.explode(substrings).alias("at")).select("s", "s_n", "at.part", F.col("at.start").alias("s_start"))
     before, allowed = F.floor(F.col("f_start") / F.col("size")), F.floor(F.col("f_n") / each)
     shift, more = F.col("s_start") - F.col("f_start"), F.col("s_n") - F.col("f_n")
-    fits = more.between(0, allowed) & (F.abs(shift) <= before) & (F.abs(more - shift) <= allowed - before)
-    return filed.join(sought, "part").filter((F.col("f") != F.col("s")) & fits).select("f", "s")
+    return filed, sought, more.between(0, allowed) & (F.abs(shift) <= before) & (F.abs(more - shift) <= allowed - before)
 
 
 def _segments(max_edits: int) -> list[tuple[int, int, int]]:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ridelens.llm import line_dedup, page_text, vector_dedup
@@ -54,6 +55,27 @@ def test_lines_with_few_changed_words_are_linked(spark):
     assert found == {frozenset((" ".join(a), " ".join(b))) for a, b in pairs if edits(a, b) <= min(len(a), len(b)) // 10}
 
 
+def test_classes_of_many_near_copies_equal_brute_force(spark):
+    rng = random.Random(9)
+    base = [letter * 6 for letter in "abcdefghijklmnopqrstuvwxyz"]
+    texts = []
+    for _ in range(150):  # copies with up to six of 26 words changed, so not all are near each other
+        changed = list(base)
+        for place in rng.sample(range(26), rng.choice([1, 1, 2, 3, 6])):
+            changed[place] = rng.choice(base)[:5] + str(rng.randrange(9))
+        texts.append(changed)
+    texts += [rng.choices(base, k=26) for _ in range(30)]
+    every = line_dedup.lines(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string"))
+    pairs = [(i, j) for i, a in enumerate(texts) for j, b in enumerate(texts[:i]) if edits(a, b) <= 2]
+    label = list(range(len(texts)))
+    for _ in texts:
+        for i, j in pairs:
+            label[i] = label[j] = min(label[i], label[j])
+    found = line_dedup.line_classes(every.select("doc_id", F.col("line").alias("text"))).collect()
+    assert {r.doc_id: r.first_doc_id for r in found} == dict(enumerate(label))
+    assert len(set(label)) > 20 and line_dedup.class_links(every, 2, 30).count() < len(pairs) / 3
+
+
 def test_a_changed_word_without_spaces_is_linked(spark):
     text = "".join(map(chr, range(0x4E00, 0x4E00 + 60)))
     docs = spark.createDataFrame([(1, text), (2, text[:20] + "日本語" + text[23:]), (3, text[:40] + "日本語日本語日本" + text[48:])], "doc_id bigint, text string")
