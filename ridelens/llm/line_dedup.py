@@ -28,13 +28,26 @@ from ridelens.llm.components import components
 from ridelens.operators.joins import broadcast_if_small
 from ridelens.sources.workspace import checkpointed
 
-#: What parts words: white space, and the place before each character of a script written without spaces.
-BETWEEN_WORDS = r"\s+|(?=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])(?<=\S)"
+#: Characters of scripts written without spaces.
+WITHOUT_SPACES = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: What parts words: white space, and the place before each such character.
+BETWEEN_WORDS = rf"\s+|(?={WITHOUT_SPACES})(?<=\S)"
+
+
+def words_of(line: Column | str) -> Column:
+    """The words of a line; most lines need only the simple and much faster split at white space."""
+    line = F.col(line) if isinstance(line, str) else line
+    return F.when(line.rlike(WITHOUT_SPACES), F.split(line, BETWEEN_WORDS)).otherwise(F.split(line, r"\s+"))
+
+
+
+# Arrays are exploded by the outer forms throughout: for the others Spark adds a filter on the array's size,
+# which computes the whole array a second time.
 
 
 def lines(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no from 0, line, key) of every line that isn't blank."""
-    split = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
+    split = docs.select("doc_id", F.posexplode_outer(F.split("text", "\n", -1)).alias("line_no", "line"))
     trimmed = split.withColumn("line", F.btrim("line", F.lit(" \t\r\x0b\x0c")))
     return trimmed.filter("line <> ''").withColumn("key", F.xxhash64("line"))
 
@@ -79,18 +92,20 @@ def comparable(every: DataFrame, max_edits: int, min_chars: int, words_per_edit:
     """(key, line, words): lines of at least ``min_chars`` characters that can be near another one.
 
     An edit takes at most one of a line's different words away, or two if it changes a character. So of the words
-    in any fixed order, near lines share one among the first few: one more than edits can take away. The longest
-    words come first, as these are rare. Lines whose words can all be taken away are kept.
+    in any fixed order, near lines share two among the first few: two more than edits can take away. The longest
+    words come first, as these are rare. Lines with fewer words are kept.
     """
-    words = F.array_distinct(F.split("line", BETWEEN_WORDS))
-    long = every.filter(F.length("line") >= min_chars).select("key", words.alias("words"), F.size(F.split("line", BETWEEN_WORDS)).alias("n"))
-    at_risk = F.greatest(F.floor(F.col("n") / words_per_edit), F.lit(2 * max_edits)).cast("int")
+    split = every.filter(F.length("line") >= min_chars).select("key", words_of("line").alias("all"))
+    long = split.select("key", F.array_distinct("all").alias("words"), F.greatest(F.floor(F.size("all") / words_per_edit), F.lit(2 * max_edits)).cast("int").alias("at_risk"))
     ordered = F.array_sort(F.transform("words", lambda w: F.struct((-F.length(w)).alias("length"), F.xxhash64(w).alias("word"))))
-    marked = long.select("key", F.explode(F.slice(ordered, F.lit(1), at_risk + 1)["word"]).alias("word"))
-    shared = marked.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high").select("word")
-    able = marked.join(shared, "word", "left_semi").select("key").unionByName(long.filter(F.size("words") <= at_risk).select("key")).distinct()
-    texts = every.join(broadcast_if_small(checkpointed(able)), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
-    return texts.select("key", "line", F.split("line", BETWEEN_WORDS).alias("words"))
+    first = long.select("key", F.slice(ordered, F.lit(1), F.col("at_risk") + 2)["word"].alias("first"), "at_risk")
+    two = F.flatten(F.transform("first", lambda x, i: F.transform(F.slice("first", i + 2, F.size("first")), lambda y: F.xxhash64(x, y))))
+    always = F.when(F.size("first") < F.col("at_risk") + 2, F.array(F.lit(0).cast("bigint"))).otherwise(F.array().cast("array<bigint>"))
+    marked = first.select("key", F.explode_outer(F.concat(two, always)).alias("two"))
+    shared = marked.groupBy("two").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low < high").select("two")
+    able = checkpointed(marked.join(shared, "two", "left_semi").select("key").distinct())
+    texts = every.join(broadcast_if_small(able), "key", "left_semi").groupBy("key").agg(F.min("line").alias("line"))
+    return texts.select("key", "line", words_of("line").alias("words"))
 
 
 def _near(long: DataFrame, met: DataFrame, max_edits: int, words_per_edit: int) -> DataFrame:
@@ -131,7 +146,7 @@ def _by_characters(long: DataFrame, max_edits: int, words_per_edit: int) -> tupl
     for twice as many edits are found by their words.
     """
     short = long.filter(F.size("words") < (2 * words_per_edit + 1) * max_edits).withColumn("size", F.length("line"))
-    filed, sought = (short.select(F.col("key").alias(k), F.explode(_parts(places, max_edits)).alias("part")) for k, places in (("f", _segments(max_edits)), ("s", _substrings(max_edits))))
+    filed, sought = (short.select(F.col("key").alias(k), F.explode_outer(_parts(places, max_edits)).alias("part")) for k, places in (("f", _segments(max_edits)), ("s", _substrings(max_edits))))
     return filed, sought.distinct(), F.lit(True)
 
 
@@ -160,8 +175,8 @@ def _by_words(long: DataFrame, words_per_edit: int) -> tuple[DataFrame, DataFram
     # The fewest edits that a line can allow which is short of this one by no more words than that.
     fewest = F.greatest(F.floor((F.col("n") + 1) / (each + 1)).cast("int"), F.lit(1))
     substrings = F.flatten(F.transform(F.sequence(length(fewest), length(edits)), reachable))
-    filed = lines.select(F.col("n").alias("f_n"), F.col("key").alias("f"), F.explode(segments).alias("at")).select("f_n", "f", "at.part", F.col("at.start").alias("f_start"), "at.size")
-    sought = lines.select(F.col("key").alias("s"), F.col("n").alias("s_n"), F.explode(substrings).alias("at")).select("s", "s_n", "at.part", F.col("at.start").alias("s_start"))
+    filed = lines.select(F.col("n").alias("f_n"), F.col("key").alias("f"), F.explode_outer(segments).alias("at")).select("f_n", "f", "at.part", F.col("at.start").alias("f_start"), "at.size")
+    sought = lines.select(F.col("key").alias("s"), F.col("n").alias("s_n"), F.explode_outer(substrings).alias("at")).select("s", "s_n", "at.part", F.col("at.start").alias("s_start"))
     before, allowed = F.floor(F.col("f_start") / F.col("size")), F.floor(F.col("f_n") / each)
     shift, more = F.col("s_start") - F.col("f_start"), F.col("s_n") - F.col("f_n")
     return filed, sought, more.between(0, allowed) & (F.abs(shift) <= before) & (F.abs(more - shift) <= allowed - before)
@@ -231,7 +246,7 @@ def within_words(a: Column, b: Column, words_per_edit: int) -> Column:
         codes = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(known, word) + 0xFFFF), 8, "0"))
         return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
-    return _let(F.struct(F.split(a, BETWEEN_WORDS).alias("a"), F.split(b, BETWEEN_WORDS).alias("b")), compared)
+    return _let(F.struct(words_of(a).alias("a"), words_of(b).alias("b")), compared)
 
 
 def _can_be_near(a: Column, b: Column, max_edits: int) -> Column:
