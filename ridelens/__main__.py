@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable
 
@@ -53,6 +54,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         return 0
     if args.query not in queries:
         parser.error(f"unknown query {args.query!r}; see 'python -m ridelens list'")
+    # Jobs report what they loaded, stored and refused.
+    logging.basicConfig()
+    logging.getLogger("ridelens").setLevel(logging.INFO)
     session = spark or SparkSession.builder.appName(f"ridelens-{args.query}").getOrCreate()
     result = queries[args.query](session, args.data_dir)
     if args.out:

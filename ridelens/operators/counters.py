@@ -54,16 +54,6 @@ def merge_counts(existing: DataFrame, delta: DataFrame, keys: tuple[str, ...]) -
     )
 
 
-def merge_hour_counters(existing: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Stored (city, date, hour) counters plus a batch of delivered trips."""
-    return merge_counts(existing, arrivals_by_hour(arrivals), HOUR_KEYS)
-
-
-def merge_zone_counters(existing: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Stored (city, zone) counters plus a batch of delivered trips."""
-    return merge_counts(existing, trips_by_zone(arrivals), ZONE_KEYS)
-
-
 def reconcile_counts(stored: DataFrame, counted: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Keys whose stored count differs from the counted one, over keys of either side.
 
