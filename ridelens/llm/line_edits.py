@@ -1,0 +1,225 @@
+"""Segments of lines and edit distances between lines, for many lines at once as numpy arrays.
+
+A line is a sequence of units: its characters, or its words. In scripts written without spaces
+every character counts as a word.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import regex
+
+from ridelens.llm import characters as ch
+
+#: Scripts that don't put spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+#: Units compared at a time, which bounds the memory of a comparison.
+UNITS_AT_ONCE = 1 << 22
+
+
+@functools.cache
+def _unspaced() -> np.ndarray:
+    table = np.zeros(0x110000, bool)
+    letters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    table[[ord(c) for c in regex.findall(UNSPACED, letters)]] = True
+    return table
+
+
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(29))
+
+
+class Runs:
+    """Hashes of any runs of units, each in constant time."""
+
+    def __init__(self, units: np.ndarray):
+        n = len(units)
+        steps = np.ones(n + 1, np.uint64)
+        steps[1:] = BASE
+        self.before = np.zeros(n + 1, np.uint64)
+        np.cumsum(_mixed(units.astype(np.uint64) + np.uint64(1)) * np.cumprod(steps)[:-1], out=self.before[1:])
+        steps[1:] = INVERSE
+        self.back = np.cumprod(steps)
+
+    def hashed(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return _mixed((self.before[end] - self.before[start]) * self.back[start])
+
+
+@dataclass(frozen=True)
+class Lines:
+    """The units of many lines, one after the other: where each line starts, and its number of units."""
+
+    units: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+    def rows(self, which: np.ndarray, width: int, before: int, filler: int) -> np.ndarray:
+        """The units of some lines as rows of ``width``, after ``before`` places; other places hold ``filler``."""
+        place = np.arange(width) - before
+        inside = (place >= 0) & (place < self.size[which, None])
+        at = np.where(inside, self.start[which, None] + place, 0)
+        return np.where(inside, self.units[at], np.uint64(filler))
+
+
+def read(texts: list[str]) -> tuple[Lines, Lines]:
+    """The characters and the words of lines; a word is held as its hash."""
+    codes, starts = ch.joined(texts)
+    ends = np.append(starts[1:], len(codes)) - 1
+    space = (codes == 32) | ((codes >= 9) & (codes <= 13))
+    alone = _unspaced()[codes]
+    after_space = np.append(True, space[:-1])
+    first = np.flatnonzero(~space & (after_space | alone))
+    # A word ends at the next word's start or at white space, whichever comes first.
+    spaces = np.flatnonzero(space)
+    last = np.minimum(np.append(first[1:], len(codes)), spaces[np.searchsorted(spaces, first)]) if len(first) else first
+    words = Runs(codes).hashed(first, last) >> np.uint64(1)
+    begin = np.searchsorted(first, starts)
+    return Lines(codes.astype(np.uint64), starts, ends - starts), Lines(words, begin, np.searchsorted(first, ends) - begin)
+
+
+def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row its number as often as counted, and the places 0, 1, ... within it."""
+    row = np.repeat(np.arange(len(counts)), counts)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def segments(texts: list[str], max_edits: int, words_per_edit: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """(numbers of lines, hashes, filed): the segments under which lines are filed, and the other runs they look up.
+
+    Of two lines near each other, the longer one looks up or is filed under a segment of the shorter one.
+    """
+    letters, words = read(texts)
+    # An edit of a character changes at most two words and adds at most one. Lines with enough words for twice as many
+    # edits are found by their words.
+    few = np.flatnonzero(words.size < (2 * words_per_edit + 1) * max_edits)
+    if len(few):
+        runs = Runs(letters.units)
+        n = letters.size[few]
+        for less in range(max_edits + 1):
+            size = (n - less) // (max_edits + 1)
+            # Lines a little shorter that have segments of the same size are looked up once, with all their shifts.
+            new = (size > 0) & ((less == 0) | (size != (n - less + 1) // (max_edits + 1)))
+            most = np.minimum(n - size * (max_edits + 1), max_edits)
+            yield from _placed(runs, letters, few[new], size[new], np.full(new.sum(), max_edits), less, most[new], 1)
+    many = np.flatnonzero(words.size >= words_per_edit)
+    if not len(many):
+        return
+    runs = Runs(words.units)
+    n = words.size[many]
+    edits = n // words_per_edit
+    # From so many edits on, all segments have the same size.
+    same = words_per_edit - 1
+    for allowed in range(1, min(same, int(edits.max()) + 1)):
+        # Lengths of the shorter lines that allow so many edits, as differences from this line's.
+        most = np.minimum(n - allowed * words_per_edit, allowed)
+        least = np.maximum(n - (allowed + 1) * words_per_edit + 1, 0)
+        fits = most >= least
+        size = np.full(fits.sum(), words_per_edit * allowed // (allowed + 1))
+        yield from _placed(runs, words, many[fits], size, np.full(fits.sum(), allowed), least[fits], most[fits], 2 + allowed)
+    long = many[edits >= same]
+    if len(long):
+        row, place = _repeated(words.size[long] - same + 1)
+        filed = (place % same == 0) & (place // same <= words.size[long][row] // words_per_edit)
+        start = words.start[long][row] + place
+        hashed = runs.hashed(start, start + same)
+        yield long[row[filed]], hashed[filed].view(np.int64), True
+        yield long[row[~filed]], hashed[~filed].view(np.int64), False
+
+
+def _placed(runs: Runs, lines: Lines, which: np.ndarray, size: np.ndarray, allowed: np.ndarray, least: int | np.ndarray, most: np.ndarray, kind: int):
+    """Runs of ``size`` units where a segment can stand of a line shorter by ``least`` to ``most`` units.
+
+    The first segment before which, counted with it, there are no more edits than segments is unchanged,
+    and has one edit before it for each segment there. That bounds its shift from either end.
+    """
+    for i in range(int(allowed.max(initial=-1)) + 1):
+        low = np.maximum(-i, least - (allowed - i))
+        high = np.minimum(i, most + (allowed - i))
+        row, place = _repeated(np.maximum(high - low + 1, 0))
+        shift = (np.broadcast_to(low, which.shape)[row]) + place
+        at = i * size[row] + shift
+        inside = (at >= 0) & (at + size[row] <= lines.size[which][row])
+        row, shift, at = row[inside], shift[inside], at[inside]
+        start = lines.start[which][row] + at
+        hashed = _mixed(runs.hashed(start, start + size[row]) + (size[row] * 4096 + kind * 64 + i).astype(np.uint64)).view(np.int64)
+        filed = (shift == 0) & (np.broadcast_to(least, which.shape)[row] == 0)
+        yield which[row[filed]], hashed[filed], True
+        yield which[row[~filed]], hashed[~filed], False
+
+
+def near(a: list[str], b: list[str], max_edits: int, words_per_edit: int) -> np.ndarray:
+    """Whether the lines of each pair are few edits of characters or of words apart."""
+    (letters, words), n = read(a + b), len(a)
+    first, second = np.arange(n), np.arange(n, 2 * n)
+    shorter = np.minimum(words.size[first], words.size[second])
+    found = _within(words, first, second, shorter // words_per_edit)
+    rest = np.flatnonzero(~found & (shorter < (2 * words_per_edit + 1) * max_edits))
+    found[rest] = _within(letters, first[rest], second[rest], np.full(len(rest), max_edits))
+    return found
+
+
+def _within(lines: Lines, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """Whether at most ``allowed`` edits turn one line of each pair into the other."""
+    found = np.zeros(len(a), bool)
+    possible = np.flatnonzero(np.abs(lines.size[a] - lines.size[b]) <= allowed)
+    order = possible[np.lexsort((lines.size[a[possible]], allowed[possible]))]
+    start = 0
+    while start < len(order):
+        k = int(allowed[order[start]])
+        alike = np.searchsorted(allowed[order], k, side="right")
+        # Rows are as wide as the longest line among them, and lines are in order of length.
+        wide = np.arange(1, alike - start + 1) * (lines.size[a[order[start:alike]]] + 3 * k + 1)
+        end = start + max(1, int(np.searchsorted(wide, UNITS_AT_ONCE, side="right")))
+        part = order[start:end]
+        found[part] = distances(lines, a[part], b[part], k) <= k
+        start = end
+    return found
+
+
+def distances(lines: Lines, a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
+    """Edit distances of pairs of lines, right up to ``k``, bit-parallel within a band around the diagonal.
+
+    The bits of a number are the rows of the band, from k above the diagonal to k below it. They tell
+    where distances go up or down from row to row. The band moves down one row with each column.
+    """
+    n, m = lines.size[a], lines.size[b]
+    band = 2 * k + 1
+    # Numbers of any length, if the band doesn't fit in a machine word.
+    kind = np.uint64 if band < 64 else object
+    one, full = (np.uint64(1), np.uint64((1 << band) - 1)) if band < 64 else (1, (1 << band) - 1)
+    columns = int(m.max(initial=0))
+    rows = lines.rows(a, columns + band, k, (1 << 64) - 1)
+    letters = lines.rows(b, columns, 0, (1 << 64) - 2)
+    up = np.full(len(a), ((1 << (k + 1)) - 1) << k, kind)
+    down = np.zeros(len(a), kind) if kind is not object else np.full(len(a), 0, object)
+    distance = np.minimum(n, k).astype(np.int64)
+    for j in range(columns):
+        equal = _numbers(rows[:, j : j + band] == letters[:, j, None], kind)
+        level = ((((equal & up) + up) ^ up) | equal | down) & full
+        right_up, right_down = down | (full ^ (level | up)), level & up
+        diagonal = j < n - k
+        bit = np.clip(n - (j + 1) + k, 0, 2 * k).astype(kind)
+        along = ((right_up >> bit) & one).astype(np.int64) - ((right_down >> bit) & one).astype(np.int64)
+        step = np.where(diagonal, 1 - ((level >> (one * 2 * k if kind is object else np.uint64(2 * k))) & one).astype(np.int64), along)
+        distance += np.where(j < m, step, 0)
+        up, down = right_down | (full ^ ((level >> one) | right_up)), (level >> one) & right_up
+    return distance
+
+
+def _numbers(bits: np.ndarray, kind: type) -> np.ndarray:
+    """Rows of bits as numbers, the lowest bit first."""
+    packed = np.packbits(bits, axis=1, bitorder="little")
+    if kind is object:
+        out = np.empty(len(bits), object)
+        out[:] = [int.from_bytes(row.tobytes(), "little") for row in packed]
+        return out
+    whole = np.zeros((len(bits), 8), np.uint8)
+    whole[:, : packed.shape[1]] = packed
+    return whole.view("<u8")[:, 0]

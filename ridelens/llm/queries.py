@@ -99,7 +99,7 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """(doc_id, line_no, n_links, first_doc_id, first_line_no, kept): repeated and nearly repeated lines of all documents."""
+    """(doc_id, line_no, first_doc_id, first_line_no, kept): repeated and nearly repeated lines of all documents."""
     return line_dedup.line_classes(_table(spark, folder, "documents"))
 
 
