@@ -20,7 +20,7 @@ as one document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,10 +31,14 @@ from ridelens.llm import line_edits
 from ridelens.llm.characters import slices
 from ridelens.llm.components import components
 from ridelens.operators.joins import broadcast_if_small
-from ridelens.sources.workspace import checkpointed
+from ridelens.sources.workspace import checkpointed, run_dir
 
 #: Pairs for each line of a shared segment that are compared without looking for links through one line first.
 PAIRS_A_LINE = 4
+#: Bits that tell which segments lines are filed under: 16 MB on every worker.
+SLOTS = 1 << 27
+#: Bits that are put together at a time.
+PIECE = 1 << 20
 
 
 def lines(docs: DataFrame) -> DataFrame:
@@ -90,18 +94,22 @@ def edit_links(every: DataFrame, max_edits: int, min_chars: int, words_per_edit:
 def _meetings(every: DataFrame, max_edits: int, min_chars: int, words_per_edit: int) -> tuple[DataFrame, DataFrame]:
     """(part, key, filed) of the segments that different lines share, and (key, line) of these lines."""
 
-    def cut(frames):
-        for frame in frames:
-            frame = frame.drop_duplicates("key")
-            begin = 0
-            for texts in slices(frame["line"].tolist()):
-                keys = frame["key"].to_numpy()[begin : begin + len(texts)]
-                begin += len(texts)
-                for which, part, filed in line_edits.segments(texts, max_edits, words_per_edit):
-                    yield pd.DataFrame({"part": part, "key": keys[which], "filed": filed})
-
     long = every.filter(F.length("line") >= min_chars).select("key", "line")
-    parts = long.mapInPandas(cut, "part bigint, key bigint, filed boolean")
+    spark = every.sparkSession
+    filed = spark.sparkContext.broadcast(_filed_slots(long, max_edits, words_per_edit))
+
+    def cut(frames):
+        for keys, texts in _different(frames):
+            for which, part, is_filed in line_edits.segments(texts, max_edits, words_per_edit):
+                if not is_filed:
+                    slot = part & (SLOTS - 1)
+                    likely = (filed.value[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+                    which, part = which[likely], part[likely]
+                yield pd.DataFrame({"part": part, "key": keys[which], "filed": is_filed})
+
+    written = f"{run_dir(spark, 'line-segments')}/parts"
+    long.mapInPandas(cut, "part bigint, key bigint, filed boolean").write.parquet(written)
+    parts = spark.read.parquet(written)
     shared = parts.groupBy("part").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.max("filed").alias("filed"))
     shared = broadcast_if_small(checkpointed(shared.filter("filed AND low <> high").select("part")))
     met = checkpointed(parts.join(shared, "part").groupBy("part", "key").agg(F.max("filed").alias("filed")))
@@ -109,6 +117,44 @@ def _meetings(every: DataFrame, max_edits: int, min_chars: int, words_per_edit:
     return met, checkpointed(long.join(keys, "key", "left_semi").dropDuplicates(["key"]))
 
 
+def _different(frames) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """(keys, lines) in parts of bounded size, without the repeated lines of a frame."""
+    for frame in frames:
+        frame = frame.drop_duplicates("key")
+        begin = 0
+        for texts in slices(frame["line"].tolist()):
+            yield frame["key"].to_numpy()[begin : begin + len(texts)], texts
+            begin += len(texts)
+
+
+def _filed_slots(long: DataFrame, max_edits: int, words_per_edit: int) -> np.ndarray:
+    """Bits that are set where a line is filed under a segment with such a hash, so that most other runs need no join.
+
+    The array has the same size for any input. On more lines than it has room for, more runs pass.
+    """
+
+    def slots(frames):
+        for _, texts in _different(frames):
+            found = [part & (SLOTS - 1) for _, part, _ in line_edits.segments(texts, max_edits, words_per_edit, sought=False)]
+            used = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+            pieces, first = np.unique(used // PIECE, return_index=True)
+            yield pd.DataFrame({"piece": pieces, "slots": [(x % PIECE).astype("<u4").tobytes() for x in np.split(used, first[1:])][: len(pieces)]})
+
+    def merged(frames):
+        bits: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for piece, used in zip(frame["piece"], frame["slots"], strict=True):
+                bits.setdefault(piece, np.zeros(PIECE, bool))[np.frombuffer(used, "<u4")] = True
+        for piece, those in bits.items():
+            yield pd.DataFrame({"piece": [piece], "bits": [np.packbits(those, bitorder="little").tobytes()]})
+
+    pieces = long.mapInPandas(slots, "piece bigint, slots binary").repartition("piece").mapInPandas(merged, "piece bigint, bits binary")
+    out = np.zeros(SLOTS // 8, np.uint8)
+    for row in pieces.toLocalIterator():
+        out[row.piece * PIECE // 8 : (row.piece + 1) * PIECE // 8] = np.frombuffer(row.bits, np.uint8)
+    return out
+
+
 def _with_leader(placed: DataFrame) -> DataFrame:
     """(a, b): each line of a segment with the segment's leader."""
     return placed.filter("component <> leads").select(F.col("leader").alias("a"), F.col("key").alias("b"))
@@ -127,7 +173,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, max_edits: int, words_per_edit:
     def verified(frames):
         for frame in frames:
             begin = 0
-            for part in slices((frame["line_a"] + frame["line_b"]).tolist()):
+            for part in slices((frame["line_a"] + frame["line_b"]).tolist(), 1 << 22):
                 some = frame.iloc[begin : begin + len(part)]
                 begin += len(part)
                 found = line_edits.near(some["line_a"].tolist(), some["line_b"].tolist(), max_edits, words_per_edit)

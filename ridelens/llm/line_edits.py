@@ -65,11 +65,11 @@ class Lines:
         place = np.arange(width) - before
         inside = (place >= 0) & (place < self.size[which, None])
         at = np.where(inside, self.start[which, None] + place, 0)
-        return np.where(inside, self.units[at], np.uint64(filler))
+        return np.where(inside, self.units[at].astype(np.uint64), np.uint64(filler))
 
 
-def read(texts: list[str]) -> tuple[Lines, Lines]:
-    """The characters and the words of lines; a word is held as its hash."""
+def read(texts: list[str]) -> tuple[Lines, Lines, Runs]:
+    """The characters and the words of lines, and hashes of runs of characters; a word is held as its hash."""
     codes, starts = ch.joined(texts)
     ends = np.append(starts[1:], len(codes)) - 1
     space = (codes == 32) | ((codes >= 9) & (codes <= 13))
@@ -79,9 +79,10 @@ def read(texts: list[str]) -> tuple[Lines, Lines]:
     # A word ends at the next word's start or at white space, whichever comes first.
     spaces = np.flatnonzero(space)
     last = np.minimum(np.append(first[1:], len(codes)), spaces[np.searchsorted(spaces, first)]) if len(first) else first
-    words = Runs(codes).hashed(first, last) >> np.uint64(1)
+    runs = Runs(codes)
+    words = runs.hashed(first, last) >> np.uint64(1)
     begin = np.searchsorted(first, starts)
-    return Lines(codes.astype(np.uint64), starts, ends - starts), Lines(words, begin, np.searchsorted(first, ends) - begin)
+    return Lines(codes, starts, ends - starts), Lines(words, begin, np.searchsorted(first, ends) - begin), runs
 
 
 def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,24 +91,23 @@ def _repeated(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def segments(texts: list[str], max_edits: int, words_per_edit: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """(numbers of lines, hashes, filed): the segments under which lines are filed, and the other runs they look up.
+def segments(texts: list[str], max_edits: int, words_per_edit: int, sought: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """(numbers of lines, hashes, filed): the segments under which lines are filed, and, if ``sought``, the other runs they look up.
 
     Of two lines near each other, the longer one looks up or is filed under a segment of the shorter one.
     """
-    letters, words = read(texts)
+    letters, words, runs = read(texts)
     # An edit of a character changes at most two words and adds at most one. Lines with enough words for twice as many
     # edits are found by their words.
     few = np.flatnonzero(words.size < (2 * words_per_edit + 1) * max_edits)
     if len(few):
-        runs = Runs(letters.units)
         n = letters.size[few]
-        for less in range(max_edits + 1):
+        for less in range(max_edits + 1 if sought else 1):
             size = (n - less) // (max_edits + 1)
             # Lines a little shorter that have segments of the same size are looked up once, with all their shifts.
             new = (size > 0) & ((less == 0) | (size != (n - less + 1) // (max_edits + 1)))
             most = np.minimum(n - size * (max_edits + 1), max_edits)
-            yield from _placed(runs, letters, few[new], size[new], np.full(new.sum(), max_edits), less, most[new], 1)
+            yield from _placed(runs, letters, few[new], size[new], np.full(new.sum(), max_edits), less, most[new], 1, sought)
     many = np.flatnonzero(words.size >= words_per_edit)
     if not len(many):
         return
@@ -120,9 +120,9 @@ def segments(texts: list[str], max_edits: int, words_per_edit: int) -> Iterator[
         # Lengths of the shorter lines that allow so many edits, as differences from this line's.
         most = np.minimum(n - allowed * words_per_edit, allowed)
         least = np.maximum(n - (allowed + 1) * words_per_edit + 1, 0)
-        fits = most >= least
+        fits = (most >= least) & (sought | (least == 0))
         size = np.full(fits.sum(), words_per_edit * allowed // (allowed + 1))
-        yield from _placed(runs, words, many[fits], size, np.full(fits.sum(), allowed), least[fits], most[fits], 2 + allowed)
+        yield from _placed(runs, words, many[fits], size, np.full(fits.sum(), allowed), least[fits], most[fits], 2 + allowed, sought)
     long = many[edits >= same]
     if len(long):
         row, place = _repeated(words.size[long] - same + 1)
@@ -130,18 +130,19 @@ def segments(texts: list[str], max_edits: int, words_per_edit: int) -> Iterator[
         start = words.start[long][row] + place
         hashed = runs.hashed(start, start + same)
         yield long[row[filed]], hashed[filed].view(np.int64), True
-        yield long[row[~filed]], hashed[~filed].view(np.int64), False
+        if sought:
+            yield long[row[~filed]], hashed[~filed].view(np.int64), False
 
 
-def _placed(runs: Runs, lines: Lines, which: np.ndarray, size: np.ndarray, allowed: np.ndarray, least: int | np.ndarray, most: np.ndarray, kind: int):
+def _placed(runs: Runs, lines: Lines, which: np.ndarray, size: np.ndarray, allowed: np.ndarray, least: int | np.ndarray, most: np.ndarray, kind: int, sought: bool):
     """Runs of ``size`` units where a segment can stand of a line shorter by ``least`` to ``most`` units.
 
     The first segment before which, counted with it, there are no more edits than segments is unchanged,
     and has one edit before it for each segment there. That bounds its shift from either end.
     """
     for i in range(int(allowed.max(initial=-1)) + 1):
-        low = np.maximum(-i, least - (allowed - i))
-        high = np.minimum(i, most + (allowed - i))
+        low = np.maximum(-i, least - (allowed - i)) if sought else np.zeros(len(which), int)
+        high = np.minimum(i, most + (allowed - i)) if sought else np.where(i <= allowed, 0, -1)
         row, place = _repeated(np.maximum(high - low + 1, 0))
         shift = (np.broadcast_to(low, which.shape)[row]) + place
         at = i * size[row] + shift
@@ -151,12 +152,13 @@ def _placed(runs: Runs, lines: Lines, which: np.ndarray, size: np.ndarray, allow
         hashed = _mixed(runs.hashed(start, start + size[row]) + (size[row] * 4096 + kind * 64 + i).astype(np.uint64)).view(np.int64)
         filed = (shift == 0) & (np.broadcast_to(least, which.shape)[row] == 0)
         yield which[row[filed]], hashed[filed], True
-        yield which[row[~filed]], hashed[~filed], False
+        if sought:
+            yield which[row[~filed]], hashed[~filed], False
 
 
 def near(a: list[str], b: list[str], max_edits: int, words_per_edit: int) -> np.ndarray:
     """Whether the lines of each pair are few edits of characters or of words apart."""
-    (letters, words), n = read(a + b), len(a)
+    (letters, words, _), n = read(a + b), len(a)
     first, second = np.arange(n), np.arange(n, 2 * n)
     shorter = np.minimum(words.size[first], words.size[second])
     found = _within(words, first, second, shorter // words_per_edit)
@@ -169,20 +171,34 @@ def _within(lines: Lines, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) ->
     """Whether at most ``allowed`` edits turn one line of each pair into the other."""
     found = np.zeros(len(a), bool)
     possible = np.flatnonzero(np.abs(lines.size[a] - lines.size[b]) <= allowed)
-    order = possible[np.lexsort((lines.size[a[possible]], allowed[possible]))]
+    # Pairs with similar bands are compared together, in the widest of them.
+    band = (2 << np.ceil(np.log2(allowed + 1)).astype(int)) // 2 - 1
+    order = possible[np.lexsort((lines.size[a[possible]], band[possible]))]
     start = 0
     while start < len(order):
-        k = int(allowed[order[start]])
-        alike = np.searchsorted(allowed[order], k, side="right")
+        k = int(band[order[start]])
+        alike = np.searchsorted(band[order], k, side="right")
         # Rows are as wide as the longest line among them, and lines are in order of length.
         wide = np.arange(1, alike - start + 1) * (lines.size[a[order[start:alike]]] + 3 * k + 1)
         end = start + max(1, int(np.searchsorted(wide, UNITS_AT_ONCE, side="right")))
         part = order[start:end]
-        found[part] = distances(lines, a[part], b[part], k) <= k
+        part = part[_unmatched(lines, a[part], b[part], k) <= allowed[part]]
+        if len(part):
+            found[part] = distances(lines, a[part], b[part], k) <= allowed[part]
         start = end
     return found
 
 
+def _unmatched(lines: Lines, a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
+    """Units of the first line of each pair that don't stand within ``k`` places in the second: each needs an edit."""
+    width = int(lines.size[a].max(initial=0))
+    rows, others = lines.rows(a, width, 0, (1 << 64) - 1), lines.rows(b, width + 2 * k, k, (1 << 64) - 2)
+    matched = np.zeros(rows.shape, bool)
+    for shift in range(2 * k + 1):
+        matched |= rows == others[:, shift : shift + width]
+    return lines.size[a] - matched.sum(axis=1)
+
+
 def distances(lines: Lines, a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
     """Edit distances of pairs of lines, right up to ``k``, bit-parallel within a band around the diagonal.
 
