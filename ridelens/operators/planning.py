@@ -1,4 +1,4 @@
-"""Figures for planning lines, fares and vehicles: zone flows, revenue and a demand forecast."""
+"""Figures for planning lines, fares and vehicles: zone flows, revenue, vehicles needed, unusual days and a demand forecast."""
 
 from __future__ import annotations
 
@@ -16,6 +16,8 @@ FORECAST_DAYS = 28
 HISTORY_DAYS = 56
 # Trips' worth of belief that all weekdays are alike, so that a few trips don't make a pattern.
 WEEKDAY_PRIOR = 50.0
+# Weeks before and after a day that tell what is usual for it.
+USUAL_WEEKS = 4
 
 
 def zone_flows(trips: DataFrame) -> DataFrame:
@@ -42,6 +44,54 @@ def revenue_report(trips: DataFrame) -> DataFrame:
     return levels[0].unionByName(levels[1]).unionByName(levels[2])
 
 
+def vehicle_placement(trips: DataFrame) -> DataFrame:
+    """(city, date, zone, departures, arrivals, vehicles_needed): vehicles that must stand in a zone when the day starts.
+
+    A day's trips in a city happen one after another, by time and trip_id; each takes a vehicle from one zone
+    and leaves it in the other. Trips without a time or a zone are left out; rows sharing a trip_id count once.
+
+    A zone lacks most vehicles where its departures are furthest ahead of its arrivals. That is found per hour and
+    carried over the hours, so a busy zone's day is spread over tasks.
+    """
+    whole = trips.where("timestamp IS NOT NULL AND zone_start IS NOT NULL AND zone_end IS NOT NULL")
+    once = whole.select("trip_id", "city", "timestamp", "zone_start", "zone_end").distinct()
+    ends = F.array(F.struct(F.col("zone_start").alias("zone"), F.lit(1).alias("taken")), F.struct(F.col("zone_end").alias("zone"), F.lit(-1).alias("taken")))
+    day = F.to_date("timestamp").cast("string")
+    moves = once.select("city", day.alias("date"), F.hour("timestamp").alias("hour"), "timestamp", "trip_id", F.inline(ends))
+    within_hour = Window.partitionBy("city", "date", "zone", "hour").orderBy("timestamp", "trip_id", F.desc("taken")).rowsBetween(Window.unboundedPreceding, 0)
+    hours = moves.withColumn("lacking", F.sum("taken").over(within_hour)).groupBy("city", "date", "zone", "hour").agg(
+        F.count_if(F.col("taken") == 1).alias("departures"), F.count_if(F.col("taken") == -1).alias("arrivals"), F.max("lacking").alias("lacking")
+    )
+    earlier = Window.partitionBy("city", "date", "zone").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum(F.col("departures") - F.col("arrivals")).over(earlier), F.lit(0))
+    return hours.withColumn("lacking", F.col("lacking") + carried).groupBy("city", "date", "zone").agg(
+        F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"), F.greatest(F.max("lacking"), F.lit(0)).alias("vehicles_needed")
+    )
+
+
+def unusual_days(trips: DataFrame, factor: float = 4.0) -> DataFrame:
+    """(city, date, trip_count, usual_count, unusual) for each date from a city's first one to the latest of any city.
+
+    What is usual is the median of the same weekday in the weeks around. A day is unusual if it is further from
+    that than ``factor`` times its square root, which is about how far chance takes a count. Every row counts,
+    repeated ones included, so that a load that ran twice shows.
+    """
+    timed = trips.where("timestamp IS NOT NULL")
+    counts = checkpointed(timed.groupBy("city", F.to_date("timestamp").alias("day")).agg(trip_count()))
+    last = counts.agg(F.max("day")).scalar()
+    dates = counts.groupBy("city").agg(F.min("day").alias("first")).select("city", F.explode(F.sequence("first", last)).alias("day"))
+    # Grouping matches null cities too, which a join by equality wouldn't.
+    every = counts.unionByName(dates.withColumn("trip_count", F.lit(0).cast("long"))).groupBy("city", "day").agg(F.sum("trip_count").alias("trip_count"))
+    weekday = Window.partitionBy("city", F.weekday("day")).orderBy("day")
+    weeks = [shifted("trip_count", n).over(weekday) for shifted in (F.lag, F.lead) for n in range(1, USUAL_WEEKS + 1)]
+    around = every.withColumn("around", F.array_sort(F.array_compact(F.array(*weeks))))
+    size = F.size("around")
+    middle = (F.get("around", F.floor((size - 1) / 2).cast("int")) + F.get("around", F.floor(size / 2).cast("int"))) / 2
+    out = around.withColumn("usual_count", F.when(size > 0, middle))
+    far = F.abs(F.col("trip_count") - F.col("usual_count")) > factor * F.sqrt(F.greatest("usual_count", F.lit(1.0)))
+    return out.select("city", F.col("day").cast("string").alias("date"), "trip_count", "usual_count", F.coalesce(far, F.lit(False)).alias("unusual"))
+
+
 def hourly_demand(trips: DataFrame) -> DataFrame:
     """(city, day, hour, trip_count) of the trips with a time, by that time."""
     timed = trips.where("timestamp IS NOT NULL")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ridelens import schema as S
 from ridelens.functions.calendar import with_calendar
 from ridelens.functions.params import check_limit, optional_text
-from ridelens.operators import planning
+from ridelens.operators import planning, riders
 from ridelens.operators.counters import BY_HOUR, COUNTER_KEYS, counter_rows
 from ridelens.operators.reports import (
     DEFAULT_TOP_ZONES,
@@ -137,6 +137,19 @@ def forecast_demand(trips: DataFrame, path: str) -> DataFrame:
     return planning.backtest(demand, latest - dt.timedelta(days=planning.FORECAST_DAYS - 1))
 
 
+def archive_trips(spark: SparkSession, root: str, now: dt.datetime | None, days: int = 365) -> bool:
+    """Keep the store under ``root`` at the latest ``days`` before ``now`` by moving older trips to its archive.
+
+    Returns whether any were moved; without ``now`` none are.
+    """
+    return now is not None and LiveStore(spark, root).archive_until(now - dt.timedelta(days=days))
+
+
+def publish_open_data(trips: DataFrame, path: str, min_riders: int = 5) -> None:
+    """Write the trip flows that at least ``min_riders`` riders share to ``path``, without trip or rider ids."""
+    riders.open_flows(trips, min_riders).write.mode("overwrite").parquet(path)
+
+
 # Reports whose endpoint accepts a city filter; the others are always over all trips.
 CITY_FILTERED_REPORTS = ("daily", "rush_hours")
 

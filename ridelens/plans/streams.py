@@ -7,12 +7,17 @@ files; in production it is the landing folder that delivery files arrive in.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens import schema as S
+from ridelens.operators.counters import counter_rows
+from ridelens.plans import jobs
 from ridelens.plans.ingest import LOAD_TRIPS_SQL, MATERIALIZE_REPORTS_SQL
 from ridelens.sources.live import LiveStore, tagged_counters
-from ridelens.sources.tables import read_hour_counters, read_trips, read_zone_counters, table_path
+from ridelens.sources.tables import read_arrivals, read_hour_counters, read_trips, read_zone_counters, table_path
 from ridelens.sources.workspace import run_dir
 from ridelens.streaming import jobs as streaming
 
@@ -91,6 +96,29 @@ def stream_live_store(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LIVE_STORE_SQL = f"SELECT * FROM trips UNION ALL {LOAD_TRIPS_SQL}"
 
 
+def archive_trips(spark: SparkSession, data_dir: str, now: dt.datetime | None = None) -> DataFrame:
+    """Stream the delivered trips into the live store, then archive those over 365 days old; return both, tagged by ``store``.
+
+    ``now`` is the latest delivery's time unless given.
+    """
+    root = run_dir(spark, "archive")
+    store = LiveStore(spark, f"{root}/store")
+    store.replace(read_trips(spark, table_path(data_dir, "trips")), lambda trips: (counter_rows(trips), None))
+    streaming.stream_live_store(spark, _arrivals(data_dir), store.root, f"{root}/_checkpoint").awaitTermination()
+    now = now or read_arrivals(spark, table_path(data_dir, "trip_arrivals")).agg(F.max("arrived_at")).first()[0]
+    if jobs.archive_trips(spark, store.root, now):
+        # Nobody else reads this run's own store.
+        store.empty_replaced()
+    parts = [trips.select(F.lit(name).alias("store"), "*") for name, trips in (("live", store.trips()), ("archive", store.archive()))]
+    return parts[0].unionByName(parts[1])
+
+
+ARCHIVE_TRIPS_SQL = f"""
+SELECT CASE WHEN "timestamp" <= (SELECT max(arrived_at) FROM trip_arrivals) - INTERVAL 365 DAY THEN 'archive' ELSE 'live' END AS store, *
+FROM ({STREAM_LIVE_STORE_SQL})
+"""
+
+
 def stream_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered trips into the five reports; return them."""
     root = run_dir(spark, "stream-reports")

@@ -8,6 +8,7 @@ schemas, so nothing is inferred from files.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -138,4 +139,9 @@ DEMAND_FORECAST = _schema(
 # Commit log of a versioned table: one row per committed version.
 COUNTER_LOG = _schema(("version", LongType()))
 # What a version of the live store consists of: its oldest load, and the last batch of each stream.
-STORE_PROGRESS = _schema(("first_load", LongType()), ("streams", MapType(StringType(), LongType())))
+STORE_PROGRESS = _schema(
+    ("first_load", LongType()),
+    ("streams", MapType(StringType(), LongType())),
+    ("replaced", ArrayType(LongType())),
+    ("archived", ArrayType(LongType())),
+)
