@@ -30,6 +30,8 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 #: Labelled documents of each language used for fitting, at most.
 MAX_PER_LANGUAGE = 2_000
+#: Parts in which the documents of a language are ranked before the whole.
+PARTS = 256
 RESULT = "lang_pred string, score double, languages array<string>"
 
 
@@ -52,10 +54,15 @@ def _trigrams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sample_labelled(docs: DataFrame, rows: int = MAX_PER_LANGUAGE) -> DataFrame:
-    """(text, lang) of at most ``rows`` documents of each language, picked by the hash of their id."""
-    ids = docs.select("doc_id", "lang").dropna()
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = ids.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= rows)
+    """(text, lang) of at most ``rows`` documents of each language, picked by the hash of their id.
+
+    They are picked in parts of each language first, so that no task sorts all documents of a large one.
+    """
+    ids = docs.select("doc_id", "lang", F.xxhash64("doc_id").alias("hash")).dropna()
+    picked = ids.withColumn("part", F.pmod("hash", F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        first = Window.partitionBy(*group).orderBy("hash", "doc_id")
+        picked = picked.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= rows)
     picked = broadcast_if_small(checkpointed(picked.select("doc_id", "lang")))
     return docs.select("doc_id", "text").join(picked, "doc_id").select("text", "lang")
 
