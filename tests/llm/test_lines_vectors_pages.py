@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ridelens.llm import line_dedup, page_text, vector_dedup
+from ridelens.llm import line_dedup, line_segments, page_text, vector_dedup
 from ridelens.llm.components import components
 
 
@@ -76,6 +76,28 @@ def test_classes_of_many_near_copies_equal_brute_force(spark):
     assert len(set(label)) > 20
 
 
+def test_connections_make_the_classes_of_all_links(spark):
+    rng = random.Random(3)
+    # Made-up words; a third of the lines are near copies of earlier ones, some by characters only.
+    words = ["".join(rng.choices("abcdefgh", k=rng.randrange(1, 9))) for _ in range(60)] + ["日本", "語"]
+    texts = [" ".join(rng.choices(words, k=rng.choice([4, 9, 12, 25, 31, 40, 70, 130]))) for _ in range(150)]
+    for _ in range(250):
+        text = rng.choice(texts)
+        if rng.random() < 0.5:
+            for _ in range(rng.randrange(1, 4)):
+                at = rng.randrange(len(text))
+                text = text[:at] + rng.choice(["", " ", "x", "語"]) + text[at + rng.randrange(2) :]
+        else:
+            changed = text.split(" ")
+            for _ in range(rng.randrange(1, len(changed) // 8 + 2)):
+                changed[rng.randrange(len(changed))] = rng.choice(words)
+            text = " ".join(changed)
+        texts.append(text)
+    every = line_dedup.lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    found, expected = ({tuple(r) for r in components(links).collect()} for links in (line_segments.connections(every, 2, 30, 10), line_dedup.edit_links(every, 2, 30)))
+    assert found == expected and len(found) > 200
+
+
 def test_a_changed_word_without_spaces_is_linked(spark):
     text = "".join(map(chr, range(0x4E00, 0x4E00 + 60)))
     docs = spark.createDataFrame([(1, text), (2, text[:20] + "日本語" + text[23:]), (3, text[:40] + "日本語日本語日本" + text[48:])], "doc_id bigint, text string")
