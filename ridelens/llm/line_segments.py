@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,8 @@ SCHEMA = "most int, bucket int, rows binary"
 ID = 0xFFFFFFFF
 #: Most texts of lines that are sent to every executor whole.
 BROADCAST_LINES = 30_000
+#: Characters of the pairs of lines that are compared at once.
+PAIR_CHARS = 1 << 19
 
 
 def connections(every: DataFrame, max_edits: int, min_chars: int, words_per_edit: int) -> DataFrame:
@@ -262,7 +265,17 @@ def meeting(key: tuple, table: pa.Table) -> pa.Table:
 
 
 def near(a: list[str], b: list[str], max_edits: int, words_per_edit: int) -> np.ndarray:
-    """Whether the texts of each pair are few edits of characters, or of whole words, apart."""
+    """Whether the texts of each pair are few edits of characters, or of whole words, apart.
+
+    Pairs are compared in parts of about ``PAIR_CHARS`` characters, so that arrays over their texts stay small.
+    """
+    size = np.cumsum([len(x) + len(y) for x, y in zip(a, b, strict=True)], dtype=np.int64)
+    ends = np.flatnonzero(np.diff(size // PAIR_CHARS, append=-1)) + 1
+    found = [_near(a[i:j], b[i:j], max_edits, words_per_edit) for i, j in pairwise([0, *ends.tolist()])]
+    return np.concatenate([np.empty(0, bool), *found])
+
+
+def _near(a: list[str], b: list[str], max_edits: int, words_per_edit: int) -> np.ndarray:
     place = {text: i for i, text in enumerate(dict.fromkeys([*a, *b]))}
     words = hashed_words(list(place))
     a, b = (np.fromiter(map(place.get, x), np.int64, len(x)) for x in (a, b))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -98,6 +99,18 @@ def test_connections_make_the_classes_of_all_links(spark):
     assert found == expected and len(found) > 200
 
 
+def test_many_long_lines_are_compared_in_little_memory():
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["one", "word", "after", "another"], k=400)) for _ in range(3000)]
+    changed = [t + " more" if i % 3 else t[::-1] for i, t in enumerate(texts)]
+    tracemalloc.start()
+    found = line_segments.near(texts, changed, 2, 10)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.tolist() == [i % 3 > 0 for i in range(3000)] and most < 150e6
+    assert line_segments.near([], [], 2, 10).tolist() == []
+
+
 def test_a_changed_word_without_spaces_is_linked(spark):
     text = "".join(map(chr, range(0x4E00, 0x4E00 + 60)))
     docs = spark.createDataFrame([(1, text), (2, text[:20] + "日本語" + text[23:]), (3, text[:40] + "日本語日本語日本" + text[48:])], "doc_id bigint, text string")
