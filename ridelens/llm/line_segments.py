@@ -1,29 +1,20 @@
-"""Classes of near lines without all their links, by a segment join on numpy arrays of hashed words.
+"""Near lines told apart in a task's memory, on numpy arrays of hashed words.
 
-Near lines are those that :func:`ridelens.llm.line_dedup.edit_links` links. They share a segment: deal the
-words of a line by their hash to more segments than the allowed edits can touch, and at least one has the
-same words in both lines, wherever they moved. Short lines are also cut by characters. Of the lines that
-meet, a few bits of their words tell most others apart; the texts of the rest are compared, but not of
-those that are known to be in one class.
+:func:`near` compares given pairs of texts. Which lines to compare, and which of them are connected, is found
+by :mod:`ridelens.llm.near_lines` with Spark's own expressions.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ridelens.llm.characters import joined, slices
-from ridelens.llm.components import components
-from ridelens.operators.joins import broadcast_if_small
-from ridelens.sources.workspace import checkpointed
+from ridelens.llm.characters import joined
+from ridelens.llm import near_lines
 
 #: Code points, first and last, of Han, kana, Thai, Lao, Khmer and Myanmar, which are written without spaces.
 UNSPACED = """e01-e3a e40-e5b e81-e82 e84-e84 e86-e8a e8c-ea3 ea5-ea5 ea7-ebd ec0-ec4 ec6-ec6 ec8-ecd ed0-ed9 edc-edf 1000-109f
@@ -32,46 +23,13 @@ UNSPACED = """e01-e3a e40-e5b e81-e82 e84-e84 e86-e8a e8c-ea3 ea5-ea5 ea7-ebd ec
 16ff0-16ff1 1b000-1b11e 1b150-1b152 1b164-1b167 1f200-1f200 20000-2a6dd 2a700-2b734 2b740-2b81d 2b820-2cea1 2ceb0-2ebe0 2f800-2fa1d
 30000-3134a"""
 ODD = 0x9E3779B97F4A7C15
-BUCKETS = 32
-SCHEMA = "most int, bucket int, rows binary"
-#: The lower half of a key, by which lines meet.
-ID = 0xFFFFFFFF
-#: Most texts of lines that are sent to every executor whole.
-BROADCAST_LINES = 30_000
 #: Characters of the pairs of lines that are compared at once.
 PAIR_CHARS = 1 << 19
 
 
 def connections(every: DataFrame, max_edits: int, min_chars: int, words_per_edit: int) -> DataFrame:
     """(a, b): links between keys of ``every`` (line, key) that connect the same lines as all links of near lines do."""
-    long = every.filter(F.length("line") >= min_chars).select("key", "line")
-    cut = long.mapInArrow(lambda batches: segments(batches, max_edits, words_per_edit), SCHEMA)
-    met = checkpointed(cut.groupBy("most", "bucket").applyInArrow(meeting, "pair bigint").distinct())
-    ids = met.select(F.shiftrightunsigned("pair", 32).alias("id_a"), F.col("pair").bitwiseAND(ID).alias("id_b"))
-    wanted = broadcast_if_small(ids.select("id_a").distinct().union(ids.select("id_b").distinct()).distinct().toDF("id"))
-    texts = long.withColumn("id", F.col("key").bitwiseAND(ID)).join(wanted, "id", "left_semi")
-    texts = broadcast_if_small(checkpointed(texts.groupBy("id", "key").agg(F.min("line").alias("line"))), BROADCAST_LINES)
-    a, b = (texts.select(F.col("id").alias(f"id_{k}"), F.col("key").alias(k)) for k in "ab")
-    keys = ids.join(a, "id_a").join(b, "id_b").filter("a <> b")
-    pairs = checkpointed(keys.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-
-    @F.pandas_udf("boolean")
-    def are_near(line_a: pd.Series, line_b: pd.Series) -> pd.Series:
-        return pd.Series(near(line_a.tolist(), line_b.tolist(), max_edits, words_per_edit))
-
-    def compared(some: DataFrame) -> DataFrame:
-        a, b = (texts.select(F.col("key").alias(k), F.col("line").alias(f"line_{k}")) for k in "ab")
-        return checkpointed(some.join(a, "a").join(b, "b").filter(are_near("line_a", "line_b")).select("a", "b"))
-
-    # Each line is compared with one other first; pairs within the classes found so far need no more.
-    links = compared(pairs.groupBy("b").agg(F.min("a").alias("a")))
-    for nearest in (F.max("a").alias("a"), None):
-        groups = components(links)
-        of_a, of_b = (groups.select(F.col("node").alias(k), F.col("component").alias(f"class_{k}")) for k in "ab")
-        apart = F.coalesce("class_a", "a") != F.coalesce("class_b", "b")
-        pairs = checkpointed(pairs.join(of_a, "a", "left").join(of_b, "b", "left").filter(apart).select("a", "b"))
-        links = links.unionByName(compared(pairs if nearest is None else pairs.groupBy("b").agg(nearest)))
-    return links
+    return near_lines.connections(every, max_edits, min_chars, words_per_edit)
 
 
 class Words(NamedTuple):
@@ -132,138 +90,6 @@ def hashed_words(texts: list[str]) -> Words:
     return Words(chars, starts, sums, _spans(sums, begin, end), first, np.diff(np.append(first, len(begin))))
 
 
-def _each(first: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The places from each ``first`` on, ``n`` of them, one after another."""
-    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-
-
-def _numbered(words: Words) -> np.ndarray:
-    """The hashes with repeats in a text told apart: its first "the" differs from its second."""
-    own = words.hashes ^ np.repeat(mixed(np.arange(len(words.n), dtype=np.uint64)), words.n)
-    order = np.argsort(own)
-    place = np.arange(len(own))
-    new = np.concatenate(([True], own[order[1:]] != own[order[:-1]]))
-    repeat = np.empty(len(own), np.uint64)
-    repeat[order] = place - np.maximum.accumulate(np.where(new, place, 0))
-    return mixed(words.hashes + repeat * np.uint64(ODD))
-
-
-def _mark_size(most: int) -> int:
-    """How many 64-bit numbers tell lines apart that differ in over ``most`` words."""
-    return min(max(-(-most // 16), 1), 4)
-
-
-def _marks(hashes: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
-    """Bits of each line, of which a word more or less changes one."""
-    bit = np.uint64(1) << ((hashes >> np.uint64(32)) & np.uint64(63))
-    which = (hashes >> np.uint64(38)) % np.uint64(size)
-    first = np.cumsum(n) - n
-    return np.stack([np.bitwise_xor.reduceat(np.where(which == i, bit, np.uint64(0)), first) for i in range(size)], axis=1)
-
-
-def _word_segments(hashes: np.ndarray, n: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """(line, segment hash): the words of each line dealt by their hash to ``most`` + 2 segments, without the smallest.
-
-    ``most`` words more or less leave two segments as they are. One of these is the smallest of neither line.
-    """
-    parts = most + 2
-    slot = np.repeat(np.arange(len(n)) * parts, n) + (((hashes & np.uint64(0xFFFFFFFF)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
-    content = np.zeros(len(n) * parts, np.uint64)
-    np.add.at(content, slot, mixed(hashes))
-    size = np.bincount(slot, minlength=len(content)).reshape(-1, parts)
-    kept = np.ones(size.shape, bool)
-    kept[np.arange(len(n)), size.argmin(axis=1)] = False
-    segment = mixed(content.reshape(-1, parts) + np.arange(1, parts + 1, dtype=np.uint64) * np.uint64(ODD))
-    return np.repeat(np.arange(len(n)), parts - 1), segment[kept]
-
-
-def _character_segments(words: Words, lines: np.ndarray, max_edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """(line, segment hash) of all substrings that can be a segment of a line ``max_edits`` characters away, no longer one.
-
-    A line is cut into segments of the same length, but for one character more in the last ones. Of the
-    edits, those before a segment bound its shift from the left end, those after it the shift from the right.
-    """
-    n, found = max_edits + 1, []
-    start, size = words.starts[lines], np.diff(np.append(words.starts, len(words.chars)))[lines] - 1
-    for less in range(n):
-        length = size - less
-        short, first_longer = length // n, n - length % n
-        for i in range(n):
-            at, width = short * i + np.maximum(i - first_longer, 0), short + (i >= first_longer)
-            for shift in range(max(-i, less - max_edits + i), min(i, less + max_edits - i) + 1):
-                inside = np.flatnonzero((length >= 0) & (at + shift >= 0) & (at + shift + width <= size))
-                begin = (start + at + shift)[inside]
-                spans = _spans(words.sums, begin, begin + width[inside])
-                found.append((inside, mixed(spans + (length[inside] * n + i).astype(np.uint64) * np.uint64(ODD))))
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-
-
-def segments(batches: Iterator[pa.RecordBatch], max_edits: int, words_per_edit: int) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SCHEMA`` for lines (key, line): segments with the ids and marks of their lines, packed by bucket.
-
-    Lines of about the same number of words are cut alike, for the ``most`` words that can be in one near
-    line only. One edit of a character changes at most three; lines too short for that are also cut by characters.
-    """
-    by_words = words_per_edit * -(-3 * max_edits // 2)
-    for batch in batches:
-        keys, done = batch.column(0).to_numpy(zero_copy_only=False), 0
-        for texts in slices(batch.column(1).to_pylist(), 1 << 19):
-            own, at = np.unique(keys[done : done + len(texts)], return_index=True)
-            done += len(texts)
-            words = hashed_words([texts[i] for i in at])
-            hashes, ids = _numbered(words), own.view(np.uint64).astype(np.uint32)
-            packed: list[tuple[int, int, bytes]] = []
-
-            def pack(lines, most, cut, hashes=hashes, words=words, ids=ids, packed=packed):
-                n = words.n[lines]
-                chosen = hashes[_each(words.first[lines], n)]
-                line, segment = cut(chosen, n)
-                marks = _marks(chosen, n, _mark_size(most)).view(np.uint32)
-                order = np.argsort(segment)
-                line, segment = line[order], segment[order]
-                rows = np.column_stack((segment.astype(np.uint32), ids[lines][line], marks[line]))
-                ends = np.searchsorted(segment >> np.uint64(59), np.arange(BUCKETS + 1))
-                packed.extend((most, i, rows[a:b].tobytes()) for i, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if a < b)
-
-            short = np.flatnonzero(words.n < by_words + max_edits)
-            if len(short):
-                pack(short, 3 * max_edits, lambda chosen, n, words=words, short=short: _character_segments(words, short, max_edits))
-            fewest = 0
-            while fewest * words_per_edit <= words.n.max():
-                edits = max(fewest, fewest * 5 // 4 - 1)
-                longest = (edits + 1) * words_per_edit - 1
-                alike = np.flatnonzero((words.n >= fewest * words_per_edit) & (words.n <= longest + edits))
-                if len(alike):
-                    pack(alike, 2 * edits, lambda chosen, n, most=2 * edits: _word_segments(chosen, n, most))
-                fewest = edits + 1
-            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*packed, strict=True), (pa.int32(), pa.int32(), pa.binary()), strict=True)], ["most", "bucket", "rows"])
-
-
-def meeting(key: tuple, table: pa.Table) -> pa.Table:
-    """(pair): the two ids, in one number, of lines that share a segment and differ in no more marks than near lines can."""
-    most = key[0].as_py()
-    rows = np.frombuffer(b"".join(table["rows"].to_pylist()), np.uint32).reshape(-1, 2 + 2 * _mark_size(most))
-    both = (rows[:, 0].astype(np.uint64) << np.uint64(32)) | rows[:, 1]
-    order = np.argsort(both)
-    both, marks = both[order], np.ascontiguousarray(rows[order, 2:]).view(np.uint64)
-    new = np.concatenate(([True], (both[1:] != both[:-1]) | (marks[1:] != marks[:-1]).any(axis=1)))
-    both, marks = both[new], marks[new]
-    segment, ids = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
-    end = np.searchsorted(segment, segment, side="right")
-    found, held, a, step = [np.empty(0, np.uint64)], 0, np.arange(len(both)), 1
-    while len(a := a[a + step < end[a]]):
-        b = a + step
-        apart = sum(np.bitwise_count(marks[a, i] ^ marks[b, i]).astype(np.int32) for i in range(marks.shape[1]))
-        near = (apart <= most) & ((ids[a] != ids[b]) | (apart > 0))
-        x, y = ids[a[near]], ids[b[near]]
-        found.append((np.minimum(x, y) << np.uint64(32)) | np.maximum(x, y))
-        held += len(x)
-        if held > 1 << 22:
-            found, held = [np.unique(np.concatenate(found))], 0
-        step += 1
-    return pa.table({"pair": np.unique(np.concatenate(found)).view(np.int64)})
-
-
 def near(a: list[str], b: list[str], max_edits: int, words_per_edit: int) -> np.ndarray:
     """Whether the texts of each pair are few edits of characters, or of whole words, apart.
 
